@@ -424,8 +424,8 @@ def merge_map_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_maintain(spark: SparkSession, folder: str, name: str):
     run = new_run_dir(spark, name)
-    return maintain.maintain_stats(spark, os.path.join(folder, "match_logs.parquet"),
-                                   os.path.join(run, "store"), os.path.join(run, "checkpoint"))
+    return maintain.maintain_stats(spark, folder, os.path.join(run, "store"),
+                                   os.path.join(run, "checkpoint"), pattern="match_logs.parquet")
 
 
 def maintain_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,9 +444,8 @@ def stream_player_names(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pending_ids(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "pending-stream")
     planner = maintain.stream_pending_ids(
-        spark, os.path.join(folder, "listings.parquet"),
-        match_logs.read_match_logs(spark, folder).select("id", "time"),
-        os.path.join(run, "store"), os.path.join(run, "checkpoint"))
+        spark, folder, match_logs.read_match_logs(spark, folder).select("id", "time"),
+        os.path.join(run, "store"), os.path.join(run, "checkpoint"), pattern="listings.parquet")
     pending = planner.store.read("pending", "response_id bigint, id bigint")
     return pending if pending is not None else spark.createDataFrame(
         [], "response_id bigint, id bigint")
@@ -455,8 +454,8 @@ def stream_pending_ids(spark: SparkSession, folder: str) -> DataFrame:
 def stream_extract_archives(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "extract-stream")
     extractor = maintain.stream_extract_archives(
-        spark, os.path.join(folder, "log_archives.parquet"), os.path.join(run, "store"),
-        os.path.join(run, "checkpoint"))
+        spark, folder, os.path.join(run, "store"), os.path.join(run, "checkpoint"),
+        pattern="log_archives.parquet")
     return extractor.result()
 
 

@@ -12,12 +12,19 @@ import io
 import zipfile
 from collections.abc import Iterator
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.schema import SHARD_LEAF, SHARD_PARENT
 
+# The unzip functions run in Python workers; shipping them by value means executors need
+# only the standard library and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARCHIVE_NAME = r"log_(\d+)\.log\.zip$"
 
 MEMBER_SCHEMA = "path string, id bigint, member string, content binary, error string"

@@ -97,15 +97,25 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | None
         query.awaitTermination()
 
 
-def maintain_stats(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, trigger: str | None = None
-                   ) -> StatsMaintainer:
-    """Stream landed match-log Parquet files at ``source`` into the store at ``store_root``."""
-    reader = spark.readStream.schema(MATCH_LOG_SCHEMA)
+def file_stream(spark: SparkSession, source: str, schema: str, pattern: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in the folder ``source``, oldest first;
+    ``pattern`` keeps only file names matching a glob."""
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def maintain_stats(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                   pattern: str | None = None, max_files_per_trigger: int | None = None,
+                   trigger: str | None = None) -> StatsMaintainer:
+    """Stream landed match-log Parquet files in ``source`` into the store at ``store_root``."""
     maintainer = StatsMaintainer(spark, store_root)
-    run_stream(reader.parquet(source), maintainer.apply, checkpoint, trigger)
+    stream = file_stream(spark, source, MATCH_LOG_SCHEMA, pattern, max_files_per_trigger)
+    run_stream(stream, maintainer.apply, checkpoint, trigger)
     return maintainer
 
 
@@ -132,13 +142,13 @@ class PendingIdPlanner:
 
 
 def stream_pending_ids(spark: SparkSession, source: str, logs: DataFrame, store_root: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None,
+                       checkpoint: str, pattern: str | None = None,
+                       max_files_per_trigger: int | None = None,
                        trigger: str | None = None) -> PendingIdPlanner:
-    reader = spark.readStream.schema(LISTING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """Stream landed listing-response files in ``source``; ``logs`` is the archive."""
     planner = PendingIdPlanner(spark, store_root, logs)
-    run_stream(reader.parquet(source), planner.apply, checkpoint, trigger)
+    stream = file_stream(spark, source, LISTING_SCHEMA, pattern, max_files_per_trigger)
+    run_stream(stream, planner.apply, checkpoint, trigger)
     return planner
 
 
@@ -190,11 +200,10 @@ class ArchiveExtractor:
 
 
 def stream_extract_archives(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None,
+                            pattern: str | None = None, max_files_per_trigger: int | None = None,
                             trigger: str | None = None) -> ArchiveExtractor:
-    reader = spark.readStream.schema(ARCHIVE_FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """Stream landed zip-file tables in ``source`` into the sharded text layout."""
     extractor = ArchiveExtractor(spark, store_root)
-    run_stream(reader.parquet(source), extractor.apply, checkpoint, trigger)
+    stream = file_stream(spark, source, ARCHIVE_FILE_SCHEMA, pattern, max_files_per_trigger)
+    run_stream(stream, extractor.apply, checkpoint, trigger)
     return extractor
