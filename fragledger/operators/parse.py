@@ -70,22 +70,24 @@ def _events(round_v: Column) -> Column:
 
 
 def _player_entry(key: Column, val: Column) -> Column:
-    drops_v = F.try_variant_get(val, "$.drops", "variant")
-    ubers_v = F.try_variant_get(val, "$.ubers", "variant")
-    heal_v = F.try_variant_get(val, "$.heal", "variant")
+    """A players entry as a struct of typed counters and capped class statistics;
+    ``n_present`` counts the counters present, to spot one that is not an integer."""
     stats = F.try_variant_get(val, "$.class_stats", "array<variant>")
     class_stats = F.transform(stats, lambda c: F.struct(
         F.try_variant_get(c, "$.type", "string").alias("type"),
         _capped(F.try_variant_get(c, "$.kills", "string"), 3).alias("kills"),
         _capped(F.try_variant_get(c, "$.deaths", "string"), 3).alias("deaths"),
         _capped(F.try_variant_get(c, "$.dmg", "string"), 5).alias("dmg")))
+    fields = [F.try_variant_get(val, f"$.{f}", "variant") for f in ("drops", "ubers", "heal")]
+    values = [_int_value(x) for x in fields]
+    present = [_present(x) for x in fields]
     return key_sort_struct(
         key,
         ("steam_id", normalize_steam_id(key)),
-        ("drops", _int_value(drops_v)),
-        ("ubers", _int_value(ubers_v)),
-        ("heal", _int_value(heal_v)),
-        ("bad", _bad_int(drops_v) | _bad_int(ubers_v) | _bad_int(heal_v)),
+        ("drops", values[0]),
+        ("ubers", values[1]),
+        ("heal", values[2]),
+        ("n_present", sum((p.cast("int") for p in present), F.lit(0))),
         ("class_stats", class_stats),
     )
 
@@ -97,6 +99,12 @@ def _capped(text: Column, max_len: int) -> Column:
     return F.when(F.length(text) < max_len, text.try_cast("bigint"))
 
 
+def _has_bad_counter(p: Column) -> Column:
+    # A counter that is present but did not read as an integer.
+    valid = sum((p[f].isNotNull().cast("int") for f in ("drops", "ubers", "heal")), F.lit(0))
+    return p["n_present"] > valid
+
+
 def _is_medic_row(p: Column) -> Column:
     # drops > 0 OR (ubers > 0 AND drops < 15); a missing drops makes both false.
     return (p["drops"] > 0) | ((p["ubers"] > 0) & (p["drops"] < 15))
@@ -106,12 +114,13 @@ def _carried_charge(p: Column) -> Column:
     return (p["drops"] > 0) | (p["ubers"] > 0)
 
 
-def _class_adder(cls: str, field: str):
-    zero = F.lit(0).cast("bigint")
+def _is_class(cls: str):
+    return lambda c: c["type"] == cls
 
-    def add(acc: Column, c: Column) -> Column:
-        return acc + F.when(c["type"] == cls, F.coalesce(c[field], zero)).otherwise(zero)
-    return add
+
+def _summer(field: str):
+    zero = F.lit(0).cast("bigint")
+    return lambda acc, c: acc + F.coalesce(c[field], zero)
 
 
 def type_documents(archived: DataFrame) -> DataFrame:
@@ -182,7 +191,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
     medic_ids = F.transform(medics, lambda p: p["steam_id"])
     reason = (
         F.when(F.col("_not_json"), "not_json")
-        .when(F.col("_bad_top") | F.exists(players, lambda p: p["bad"]), "bad_shape")
+        .when(F.col("_bad_top") | F.exists(players, _has_bad_counter), "bad_shape")
         .when(F.exists(medics, lambda p: p["key"].startswith("STEAM") & p["steam_id"].isNull()),
               "bad_steam_id")
         .when(F.exists(medics, lambda p: p["heal"].isNull() | p["ubers"].isNull())
@@ -192,14 +201,18 @@ def type_documents(archived: DataFrame) -> DataFrame:
               & F.col("total_length").isNull(), "missing_length")
     )
 
-    # Class statistics of every player, flattened once, then summed per class.
+    # Class statistics of every player, flattened once; per class, the matching elements
+    # are selected once and their three measures summed.
     all_stats = F.flatten(F.transform(players, lambda p: F.coalesce(p["class_stats"], F.array())))
-    class_cols = []
-    for measure, field in (("kills", "kills"), ("deaths", "deaths"), ("damage", "dmg")):
-        for cls in CLASSES:
-            total = F.aggregate(all_stats, F.lit(0).cast("bigint"), _class_adder(cls, field))
-            class_cols.append(F.coalesce(total, F.lit(0).cast("bigint"))
-                              .alias(f"{CLASS_PREFIX[cls]}_{measure}"))
+    zero = F.lit(0).cast("bigint")
+    per_class = {}
+    for cls in CLASSES:
+        chosen = F.filter(all_stats, _is_class(cls))
+        for measure, field in (("kills", "kills"), ("deaths", "deaths"), ("damage", "dmg")):
+            per_class[f"{CLASS_PREFIX[cls]}_{measure}"] = F.coalesce(
+                F.aggregate(chosen, zero, _summer(field)), zero)
+    class_cols = [per_class[f"{CLASS_PREFIX[c]}_{m}"].alias(f"{CLASS_PREFIX[c]}_{m}")
+                  for m in ("kills", "deaths", "damage") for c in CLASSES]
 
     stage3 = stage2.select(
         "id", "time", "json", reason.alias("reason"),
