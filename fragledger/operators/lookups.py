@@ -176,3 +176,29 @@ def player_profile(names: DataFrame, display: DataFrame, medic: DataFrame,
             .select("steam_id", "name",
                     F.coalesce("names_used", F.lit(0).cast("bigint")).alias("names_used"),
                     "games", "drops", "ubers", "medic_time", "vanity_url"))
+
+
+# Reference SQL (DuckDB) over views named profile_requests and vanity_urls.
+RESOLVE_VANITY_URLS_SQL = """
+WITH claims AS (
+    SELECT CASE WHEN starts_with(steam_id, 'STEAM') THEN
+                CASE WHEN TRY_CAST(substr(steam_id, 9, 1) AS BIGINT) IS NOT NULL
+                      AND TRY_CAST(substr(steam_id, 11) AS BIGINT) IS NOT NULL
+                     THEN '[U:1:' || CAST(TRY_CAST(substr(steam_id, 9, 1) AS BIGINT)
+                                          + 2 * TRY_CAST(substr(steam_id, 11) AS BIGINT) AS VARCHAR) || ']'
+                END
+                ELSE steam_id END AS steam_id, url, time
+    FROM vanity_urls),
+current_urls AS (
+    SELECT steam_id, url, time FROM (
+        SELECT steam_id, url, time,
+               row_number() OVER (PARTITION BY steam_id ORDER BY time DESC, url DESC) AS rn
+        FROM claims WHERE steam_id IS NOT NULL) WHERE rn = 1),
+owners AS (
+    SELECT url, steam_id FROM (
+        SELECT url, steam_id,
+               row_number() OVER (PARTITION BY url ORDER BY time DESC, steam_id ASC) AS rn
+        FROM current_urls) WHERE rn = 1)
+SELECT r.request_id, r.url, o.steam_id
+FROM profile_requests r LEFT JOIN owners o ON o.url = r.url
+"""

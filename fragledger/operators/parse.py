@@ -263,3 +263,94 @@ def parsed_summary(typed: DataFrame) -> DataFrame:
         "id", "success", "map", "total_length", "ad_scoring",
         F.col("raw_red_score").alias("red_score"), F.col("raw_blue_score").alias("blue_score"),
         F.col("n_players").alias("players"), F.col("n_names").alias("names"), "has_rounds")
+
+
+# Reference SQL (DuckDB) for the archive's validation, over a view named match_logs. It
+# states the rules with DuckDB's own JSON functions, independently of the code above, and
+# is the prefix of the reference SQL of every query over accepted documents.
+ACCEPTED_DOCS_SQL = r"""
+WITH ordered AS (
+    SELECT id, json, time,
+           row_number() OVER (PARTITION BY id ORDER BY time, json) AS rn
+    FROM match_logs),
+archived AS (
+    SELECT id, json, time,
+           CASE WHEN json_valid(json) THEN json_type(json) = 'OBJECT' ELSE false END AS is_obj
+    FROM ordered WHERE rn = 1),
+doc_fields AS (
+    SELECT id, time, json, is_obj,
+           CASE WHEN is_obj THEN json_type(json, '$.players') END AS t_players,
+           CASE WHEN is_obj THEN json_type(json, '$.teams') END AS t_teams,
+           CASE WHEN is_obj THEN json_type(json, '$.info') END AS t_info,
+           CASE WHEN is_obj THEN json_type(json, '$.info.total_length') END AS t_len,
+           CASE WHEN is_obj THEN json_extract_string(json, '$.info.total_length') END AS s_len,
+           CASE WHEN is_obj THEN json_type(json, '$.teams.Red.score') END AS t_red,
+           CASE WHEN is_obj THEN json_extract_string(json, '$.teams.Red.score') END AS s_red,
+           CASE WHEN is_obj THEN json_type(json, '$.teams.Blue.score') END AS t_blue,
+           CASE WHEN is_obj THEN json_extract_string(json, '$.teams.Blue.score') END AS s_blue,
+           CASE WHEN is_obj THEN json_extract_string(json, '$.info.map') END AS map
+    FROM archived),
+doc_typed AS (
+    SELECT *,
+           CASE WHEN t_len IN ('UBIGINT', 'BIGINT') THEN CAST(s_len AS BIGINT) END AS total_length,
+           CASE WHEN t_red IN ('UBIGINT', 'BIGINT') THEN CAST(s_red AS BIGINT) END AS red_score,
+           CASE WHEN t_blue IN ('UBIGINT', 'BIGINT') THEN CAST(s_blue AS BIGINT) END AS blue_score,
+           (coalesce(t_players NOT IN ('OBJECT', 'NULL'), false)
+            OR coalesce(t_teams NOT IN ('OBJECT', 'NULL'), false)
+            OR coalesce(t_info NOT IN ('OBJECT', 'NULL'), false)
+            OR coalesce(t_len NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)
+            OR coalesce(t_red NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)
+            OR coalesce(t_blue NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)) AS bad_top,
+           regexp_replace(map, '(_(a|b|beta|u|r|v|rc|final|comptf|ugc)?[0-9]*[a-z]?\z)|([0-9]+[a-z]?\z)', '') AS clean_map
+    FROM doc_fields),
+entries AS (
+    SELECT d.id, p.key,
+           json_type(p.value, '$.drops') AS t_drops, json_extract_string(p.value, '$.drops') AS s_drops,
+           json_type(p.value, '$.ubers') AS t_ubers, json_extract_string(p.value, '$.ubers') AS s_ubers,
+           json_type(p.value, '$.heal') AS t_heal, json_extract_string(p.value, '$.heal') AS s_heal
+    FROM doc_typed d, json_each(d.json, '$.players') p
+    WHERE d.t_players = 'OBJECT'),
+players AS (
+    SELECT id, key,
+           CASE WHEN starts_with(key, 'STEAM') THEN
+                CASE WHEN TRY_CAST(substr(key, 9, 1) AS BIGINT) IS NOT NULL
+                      AND TRY_CAST(substr(key, 11) AS BIGINT) IS NOT NULL
+                     THEN '[U:1:' || CAST(TRY_CAST(substr(key, 9, 1) AS BIGINT)
+                                          + 2 * TRY_CAST(substr(key, 11) AS BIGINT) AS VARCHAR) || ']'
+                END
+                ELSE key END AS steam_id,
+           CASE WHEN t_drops IN ('UBIGINT', 'BIGINT') THEN CAST(s_drops AS BIGINT) END AS drops,
+           CASE WHEN t_ubers IN ('UBIGINT', 'BIGINT') THEN CAST(s_ubers AS BIGINT) END AS ubers,
+           CASE WHEN t_heal IN ('UBIGINT', 'BIGINT') THEN CAST(s_heal AS BIGINT) END AS heal,
+           (coalesce(t_drops NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)
+            OR coalesce(t_ubers NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)
+            OR coalesce(t_heal NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)) AS bad
+    FROM entries),
+medic_rows AS (
+    SELECT * FROM players WHERE coalesce(drops > 0 OR (ubers > 0 AND drops < 15), false)),
+per_doc AS (
+    SELECT d.id,
+           coalesce(bool_or(p.bad), false) AS any_bad
+    FROM doc_typed d LEFT JOIN players p ON p.id = d.id GROUP BY d.id),
+per_doc_medic AS (
+    SELECT id, count(*) AS n_medics, count(DISTINCT steam_id) AS n_ids,
+           bool_or(starts_with(key, 'STEAM') AND steam_id IS NULL) AS bad_id,
+           bool_or(heal IS NULL OR ubers IS NULL) AS missing
+    FROM medic_rows GROUP BY id),
+checked AS (
+    SELECT d.*,
+           CASE WHEN NOT d.is_obj THEN 'not_json'
+                WHEN d.bad_top OR pd.any_bad THEN 'bad_shape'
+                WHEN coalesce(m.bad_id, false) THEN 'bad_steam_id'
+                WHEN coalesce(m.missing, false)
+                     OR (coalesce(m.n_medics, 0) > 0 AND d.total_length IS NULL) THEN 'missing_counter'
+                WHEN coalesce(m.n_medics, 0) > coalesce(m.n_ids, 0) THEN 'duplicate_medic'
+                WHEN coalesce(d.clean_map, '') <> '' AND d.total_length IS NULL THEN 'missing_length'
+           END AS reason
+    FROM doc_typed d JOIN per_doc pd ON pd.id = d.id LEFT JOIN per_doc_medic m ON m.id = d.id),
+accepted AS (SELECT * FROM checked WHERE reason IS NULL)
+"""
+
+REJECT_MATCH_LOGS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT id, time, reason FROM checked WHERE reason IS NOT NULL
+"""

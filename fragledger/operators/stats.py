@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from fragledger.functions.scoring import dpx
 from fragledger.operators.parse import accepted
 from fragledger.operators.ranking import rank_desc
-from fragledger.operators.views import log_map_stats, log_medic_stats
+from fragledger.operators.parse import ACCEPTED_DOCS_SQL
+from fragledger.operators.views import (LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE, log_map_stats,
+                                        log_medic_stats)
 from fragledger.schema import (CLASS_COLUMNS, MAP_STATS_COLUMNS, MEDIC_STATS_COLUMNS,
                                MIN_LEADERBOARD_DROPS, MIN_MEDIC_NAME_COUNT,
                                RANKED_MEDIC_STATS_COLUMNS)
@@ -139,3 +141,59 @@ def approx_distinct_players_per_map(typed: DataFrame, rsd: float = 0.0125) -> Da
             .select(F.col("clean_map").alias("map"), F.explode_outer("player_ids").alias("steam_id")))
     return rows.groupBy("map").agg(
         F.approx_count_distinct("steam_id", rsd).cast("double").alias("players"))
+
+
+# Reference SQL (DuckDB) over a view named match_logs: blocks of common table expressions
+# following operators.parse.ACCEPTED_DOCS_SQL and the views' blocks.
+MEDIC_STATS_CTE = """
+, ms AS (
+    SELECT steamid AS steam_id, count(*) AS games, sum(heals) AS heals, sum(drops) AS drops,
+           sum(ubers) AS ubers, sum(length) AS medic_time,
+           CASE WHEN sum(ubers) = 0 THEN 0.0 ELSE sum(drops) / sum(ubers) END AS dpu,
+           CASE WHEN sum(length) = 0 THEN 0.0 ELSE sum(drops) / sum(length) END AS dps,
+           sum(drops) / count(*) AS dpg
+    FROM lms GROUP BY steamid)
+"""
+
+PLAYER_NAMES_CTE = """
+, pn AS (
+    SELECT steam_id, name, count(*) AS count, sum(length) AS use_time
+    FROM (SELECT DISTINCT id, steam_id, name, length FROM lpn
+          WHERE steam_id IS NOT NULL AND name IS NOT NULL AND length IS NOT NULL)
+    GROUP BY steam_id, name)
+"""
+
+USER_NAMES_CTE = """
+, un AS (
+    SELECT steam_id, name FROM (
+        SELECT steam_id, name,
+               row_number() OVER (PARTITION BY steam_id ORDER BY count DESC, name DESC) AS rn
+        FROM pn) WHERE rn = 1)
+"""
+
+_MEDICS = ACCEPTED_DOCS_SQL + LOG_MEDIC_STATS_CTE + MEDIC_STATS_CTE
+_NAMES = LOG_PLAYER_NAMES_CTE + PLAYER_NAMES_CTE
+
+MEDIC_STATS_SQL = _MEDICS + "SELECT * FROM ms\n"
+PLAYER_NAMES_SQL = ACCEPTED_DOCS_SQL + _NAMES + "SELECT * FROM pn\n"
+USER_NAMES_SQL = ACCEPTED_DOCS_SQL + _NAMES + USER_NAMES_CTE + "SELECT * FROM un\n"
+GLOBAL_STATS_SQL = _MEDICS + """
+SELECT sum(drops) AS drops, sum(ubers) AS ubers, sum(games) AS games,
+       sum(medic_time) AS medic_time
+FROM ms
+"""
+MEDIC_NAMES_SQL = _MEDICS + _NAMES + """
+SELECT steam_id, name, count, use_time FROM pn
+WHERE count > 10 AND steam_id IN (SELECT steam_id FROM ms)
+"""
+RANKED_MEDIC_STATS_SQL = _MEDICS + _NAMES + USER_NAMES_CTE + """
+, kept AS (
+    SELECT ms.*, un.name FROM ms JOIN un USING (steam_id)
+    WHERE NOT starts_with(ms.steam_id, 'BOT') AND ms.drops > 100)
+SELECT steam_id, name, games, ubers, drops, medic_time, dps, dpu, dpg,
+       rank() OVER (ORDER BY drops DESC) AS drops_rank,
+       rank() OVER (ORDER BY dpu DESC) AS dpu_rank,
+       rank() OVER (ORDER BY dps DESC) AS dps_rank,
+       rank() OVER (ORDER BY dpg DESC) AS dpg_rank
+FROM kept
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.maps import is_stopwatch_map
-from fragledger.operators.parse import accepted
+from fragledger.operators.parse import ACCEPTED_DOCS_SQL, accepted
 from fragledger.schema import CLASS_COLUMNS, CLASS_PREFIX, CLASSES
 
 
@@ -143,3 +143,36 @@ def log_map_stats(typed: DataFrame, corrected: bool = False) -> DataFrame:
         F.col(f"red_wins{sfx}").alias("red_wins"), F.col(f"blue_wins{sfx}").alias("blue_wins"),
         "midfight_red", "midfight_blue", *CLASS_COLUMNS,
         F.col("total_length").alias("length"))
+
+
+# Reference SQL (DuckDB): blocks of common table expressions that follow
+# operators.parse.ACCEPTED_DOCS_SQL, and the queries built from them.
+LOG_MEDIC_STATS_CTE = """
+, lms AS (
+    SELECT p.id, p.steam_id AS steamid, p.drops, p.heal AS heals, p.ubers,
+           a.total_length AS length
+    FROM medic_rows p JOIN accepted a ON a.id = p.id)
+"""
+
+LOG_PLAYER_NAMES_CTE = """
+, name_entries AS (
+    SELECT a.id, n.key, n.value, a.total_length
+    FROM accepted a, json_each(a.json, '$.names') n
+    WHERE json_type(a.json, '$.names') = 'OBJECT')
+, lpn AS (
+    SELECT id,
+           CASE WHEN starts_with(key, 'STEAM') THEN
+                CASE WHEN TRY_CAST(substr(key, 9, 1) AS BIGINT) IS NOT NULL
+                      AND TRY_CAST(substr(key, 11) AS BIGINT) IS NOT NULL
+                     THEN '[U:1:' || CAST(TRY_CAST(substr(key, 9, 1) AS BIGINT)
+                                          + 2 * TRY_CAST(substr(key, 11) AS BIGINT) AS VARCHAR) || ']'
+                END
+                ELSE key END AS steam_id,
+           CASE WHEN json_type(value) = 'NULL' THEN NULL
+                ELSE json_extract_string(value, '$') END AS name,
+           TRY_CAST(total_length AS INTEGER) AS length
+    FROM name_entries)
+"""
+
+LOG_MEDIC_STATS_SQL = ACCEPTED_DOCS_SQL + LOG_MEDIC_STATS_CTE + "SELECT * FROM lms\n"
+LOG_PLAYER_NAMES_SQL = ACCEPTED_DOCS_SQL + LOG_PLAYER_NAMES_CTE + "SELECT * FROM lpn\n"

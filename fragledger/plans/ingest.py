@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fragledger.schema import SETTLE_SECONDS
 from fragledger.sources.archives import ARCHIVE_NAME, archive_id, list_log_archives, shard
-from fragledger.sources.listings import read_listing
+from fragledger.sources.listings import USABLE_LISTINGS_CTE, read_listing
 from fragledger.sources.match_logs import first_fetches
 
 # Ids per generated chunk when expanding id ranges, so no row ever holds a huge array.
@@ -147,3 +147,48 @@ def missing_log_text(logs: DataFrame, archives: DataFrame) -> DataFrame:
 __all__ = ["archive_gaps", "append_new_logs", "archive_id", "archive_marks", "archive_text_status",
            "backfill_plan", "expand_ranges", "missing_log_text", "pending_log_ids",
            "settled_log_ids"]
+
+
+# Reference SQL (DuckDB) over views named listings, match_logs and log_archives.
+SETTLED_CTE = """
+, settled AS (
+    SELECT u.response_id, u.fetched_at,
+           (SELECT e.id FROM entries e
+            WHERE e.response_id = u.response_id
+              AND epoch_us(e.date) < epoch_us(u.fetched_at) - 3600000000
+            ORDER BY e.pos LIMIT 1) AS settled_id
+    FROM usable u)
+"""
+
+SETTLED_LOG_IDS_SQL = USABLE_LISTINGS_CTE + SETTLED_CTE + "SELECT * FROM settled\n"
+
+_PENDING = USABLE_LISTINGS_CTE + SETTLED_CTE + """
+, marks AS (
+    SELECT s.response_id, s.settled_id,
+           coalesce((SELECT max(m.id) FROM match_logs m WHERE m.time < s.fetched_at), 0) AS mark
+    FROM settled s WHERE s.settled_id IS NOT NULL)
+SELECT response_id, g.id
+FROM marks, LATERAL (SELECT unnest(generate_series(mark + 1, settled_id + {extra})) AS id) g
+"""
+PENDING_LOG_IDS_SQL = _PENDING.format(extra=1)
+PENDING_LOG_IDS_CORRECTED_SQL = _PENDING.format(extra=0)
+
+ARCHIVE_GAPS_SQL = USABLE_LISTINGS_CTE + """
+SELECT id, min(fetched_at) AS first_listed, count(DISTINCT response_id) AS times_listed
+FROM entries WHERE id NOT IN (SELECT id FROM match_logs)
+GROUP BY id
+"""
+
+BACKFILL_PLAN_SQL = r"""
+WITH named AS (
+    SELECT TRY_CAST(regexp_extract(path, 'log_(\d+)\.log\.zip$', 1) AS BIGINT) AS id,
+           regexp_extract(path, '/(log_\d+\.log\.zip)$', 1) AS zip_name
+    FROM log_archives),
+bounds AS (SELECT min(id) AS lo, max(id) AS hi FROM named),
+ids AS (SELECT unnest(generate_series(lo, hi)) AS id FROM bounds)
+SELECT id, 'log_' || CAST(id AS VARCHAR) || '.log.zip' AS zip_name,
+       lpad(CAST(id - id % 1000000 AS VARCHAR), 7, '0') || '/'
+           || lpad(CAST(id - id % 1000 AS VARCHAR), 7, '0') AS shard,
+       ('log_' || CAST(id AS VARCHAR) || '.log.zip') IN (SELECT zip_name FROM named) AS has_archive
+FROM ids
+"""

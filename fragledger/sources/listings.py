@@ -50,3 +50,29 @@ def read_listing(responses: DataFrame, outer: bool = False) -> DataFrame:
         F.try_variant_get(F.col("e"), "$.id", "bigint").alias("id"),
         F.timestamp_seconds(F.try_variant_get(F.col("e"), "$.date", "bigint")).alias("date"),
         *extra)
+
+
+# Reference SQL (DuckDB) over a view named listings.
+USABLE_LISTINGS_CTE = """
+WITH checked AS (
+    SELECT response_id, fetched_at, body,
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj
+    FROM listings),
+usable AS (
+    SELECT response_id, fetched_at, body FROM checked
+    WHERE is_obj AND json_type(body, '$.success') = 'BOOLEAN'
+      AND json_extract_string(body, '$.success') = 'true'),
+entries AS (
+    SELECT u.response_id, u.fetched_at, CAST(r.i AS INTEGER) AS pos,
+           CAST(json_extract_string(u.body, '$.logs[' || r.i || '].id') AS BIGINT) AS id,
+           make_timestamp(CAST(json_extract_string(u.body, '$.logs[' || r.i || '].date') AS BIGINT)
+                          * 1000000) AS date
+    FROM usable u, range(CAST(coalesce(json_array_length(u.body, '$.logs'), 0) AS BIGINT)) r(i))
+"""
+
+READ_LISTING_SQL = USABLE_LISTINGS_CTE + "SELECT response_id, pos, id, date FROM entries\n"
+
+LISTING_ERRORS_SQL = USABLE_LISTINGS_CTE + """
+SELECT response_id, fetched_at, CASE WHEN NOT is_obj THEN 'not_json' ELSE 'not_success' END AS reason
+FROM checked WHERE response_id NOT IN (SELECT response_id FROM usable)
+"""

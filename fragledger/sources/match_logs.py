@@ -73,3 +73,19 @@ def edited_logs(logs: DataFrame) -> DataFrame:
 def last_archived_id(logs: DataFrame) -> DataFrame:
     """High-water mark: the greatest id, or 0 for an empty archive."""
     return logs.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint")).alias("last_id"))
+
+
+# Reference SQL (DuckDB) over a view named match_logs.
+ARCHIVED_LOGS_SQL = """
+SELECT id, json, time FROM (
+    SELECT id, json, time, row_number() OVER (PARTITION BY id ORDER BY time, json) AS rn
+    FROM match_logs) WHERE rn = 1
+"""
+
+EDITED_LOGS_SQL = """
+SELECT id, count(*) AS copies, count(DISTINCT json) AS versions, min(time) AS first_time,
+       max(time) AS last_time
+FROM match_logs GROUP BY id HAVING count(DISTINCT json) >= 2
+"""
+
+LAST_ARCHIVED_ID_SQL = "SELECT coalesce(max(id), 0) AS last_id FROM match_logs"
