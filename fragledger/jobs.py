@@ -142,6 +142,11 @@ def medic_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.medic_stats(typed_logs(spark, folder))
 
 
+def medic_stats_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Medic statistics with the 15-drop cap applied to both branches of the medic rule."""
+    return stats.medic_stats(typed_logs(spark, folder), corrected=True)
+
+
 def player_names(spark: SparkSession, folder: str) -> DataFrame:
     return stats.player_names(typed_logs(spark, folder))
 
@@ -262,6 +267,16 @@ def similar_names(spark: SparkSession, folder: str) -> DataFrame:
     return search.similar_names(player_names(spark, folder), _first_search_text(spark, folder))
 
 
+def search_medic_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Substring search of the medic name table for the first stored search text."""
+    return search.search_names(medic_names(spark, folder), _first_search_text(spark, folder))
+
+
+def similar_medic_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Trigram search of the medic name table for the first stored search text."""
+    return search.similar_names(medic_names(spark, folder), _first_search_text(spark, folder))
+
+
 def batch_name_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.batch_name_search(read_table(spark, folder, "name_searches"),
                                     player_names(spark, folder))

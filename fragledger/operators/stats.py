@@ -40,10 +40,10 @@ def medic_sums(rows: DataFrame) -> DataFrame:
         F.sum("length").alias("medic_time"))
 
 
-def medic_stats(typed: DataFrame) -> DataFrame:
+def medic_stats(typed: DataFrame, corrected: bool = False) -> DataFrame:
     """Per player: games, heals, drops, ubers, medic_time (sum of match length), dpu, dps,
-    dpg. Bots included."""
-    return with_ratios(medic_sums(log_medic_stats(typed)))
+    dpg. Bots included. ``corrected`` counts only rows under the 15-drop cap."""
+    return with_ratios(medic_sums(log_medic_stats(typed, corrected=corrected)))
 
 
 def player_name_uses(typed: DataFrame) -> DataFrame:
