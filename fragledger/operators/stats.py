@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fragledger.functions.scoring import dpx
 from fragledger.operators.parse import accepted
 from fragledger.operators.ranking import rank_desc
+from fragledger.session import cut_lineage
 from fragledger.operators.parse import ACCEPTED_DOCS_SQL
 from fragledger.operators.views import (LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE, log_map_stats,
                                         log_medic_stats)
@@ -118,10 +119,12 @@ def ranked_medic_stats(medic: DataFrame, display: DataFrame,
                        min_drops: int = MIN_LEADERBOARD_DROPS) -> DataFrame:
     """The leaderboard: named, non-bot players with drops > min_drops, ranked descending by
     drops, dpu, dps and dpg (ties share a rank and leave gaps)."""
-    kept = (medic.join(display, "steam_id")
-            .where(~F.col("steam_id").startswith("BOT") & (F.col("drops") > min_drops)))
+    kept = cut_lineage(medic.join(display, "steam_id")
+                       .where(~F.col("steam_id").startswith("BOT") & (F.col("drops") > min_drops)))
+    # Each rank reads its input twice (rows and per-range counts); materializing between
+    # measures keeps the plan linear instead of doubling it per measure.
     for metric in ("drops", "dpu", "dps", "dpg"):
-        kept = rank_desc(kept, metric, f"{metric}_rank")
+        kept = cut_lineage(rank_desc(kept, metric, f"{metric}_rank"))
     return kept.select(*RANKED_MEDIC_STATS_COLUMNS)
 
 
