@@ -39,7 +39,8 @@ def typed_logs(spark: SparkSession, folder: str, latest: bool = False) -> DataFr
     if key not in _TYPED:
         logs = match_logs.read_match_logs(spark, folder)
         archived = match_logs.latest_fetches(logs) if latest else match_logs.first_fetches(logs)
-        _TYPED[key] = cut_lineage(parse.type_documents(archived))
+        # The raw JSON stays in the archive; the typed copy holds only typed columns.
+        _TYPED[key] = cut_lineage(parse.type_documents(archived).drop("json"))
     return _TYPED[key]
 
 
@@ -232,8 +233,8 @@ def logs_with_players(spark: SparkSession, folder: str) -> DataFrame:
 def player_stat_history(spark: SparkSession, folder: str) -> DataFrame:
     """Drops of the most active player in every log they played."""
     player = _frequent_players(spark, folder, 1)
-    return lookups.player_stat_history(typed_logs(spark, folder), player[0] if player else "",
-                                       "drops")
+    return lookups.player_stat_history(typed_logs(spark, folder), archived_logs(spark, folder),
+                                       player[0] if player else "", "drops")
 
 
 def logs_with_medics(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,18 +48,28 @@ def _numeric_type(x: Column) -> Column:
     return (typ == "BIGINT") | typ.startswith("DECIMAL") | (typ == "DOUBLE") | (typ == "FLOAT")
 
 
-def player_stat_history(typed: DataFrame, player: str, stat: str = "drops") -> DataFrame:
+def _with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Attach the archived JSON to the few rows a lookup selected. The semi-join on the
+    selected ids is pushed below the archive's one-per-id reduction, so only those
+    documents are read back and parsed."""
+    docs = documents.select("id", "json").join(rows.select("id"), "id", "left_semi")
+    return rows.join(docs, "id")
+
+
+def player_stat_history(typed: DataFrame, documents: DataFrame, player: str,
+                        stat: str = "drops") -> DataFrame:
     """(id, raw_key, value): the player's ``stat`` in each accepted log they played.
 
-    The narrow normalized-id list picks the logs; only those documents are read again to
-    fetch the requested field, so any field of a players entry can be asked for.
+    The typed normalized-id lists pick the logs; only those archived documents
+    (``documents``: id, json) are parsed again to read the requested field, so any field
+    of a players entry can be asked for.
     """
     path = _field_path(stat)
     rows = (accepted(typed)
             .where(F.array_contains("player_ids", player))
-            .select("id", "json",
-                    F.get(F.filter("players", lambda p: p["steam_id"] == player), 0)["key"]
+            .select("id", F.get(F.filter("players", lambda p: p["steam_id"] == player), 0)["key"]
                     .alias("raw_key")))
+    rows = _with_documents(rows, documents)
     x = F.try_variant_get(_player_entry(F.col("json"), F.col("raw_key")), path, "variant")
     typ = F.schema_of_variant(x)
     integral = (typ == "BIGINT") | typ.rlike(r"^DECIMAL\(\d+,0\)$")
@@ -67,11 +77,15 @@ def player_stat_history(typed: DataFrame, player: str, stat: str = "drops") -> D
                        F.when(integral, F.try_variant_get(x, "$", "bigint")).alias("value"))
 
 
-def logs_with_player_entry(typed: DataFrame, key: str,
-                           stats: Mapping[str, int] | None = None) -> DataFrame:
-    """Ids of accepted logs with ``key`` in players whose entry holds each given number."""
-    rows = accepted(typed).where(F.exists("players", lambda p: p["key"] == key))
+def logs_with_player_entry(typed: DataFrame, key: str, stats: Mapping[str, int] | None = None,
+                           documents: DataFrame | None = None) -> DataFrame:
+    """Ids of accepted logs with ``key`` in players whose entry holds each given number.
+    Field tests read the archived documents (``documents``: id, json) of matching logs."""
+    rows = accepted(typed).where(F.exists("players", lambda p: p["key"] == key)).select("id")
     if stats:
+        if documents is None:
+            raise ValueError("field tests need the archived documents")
+        rows = _with_documents(rows, documents)
         entry = _player_entry(F.col("json"), F.lit(key))
         for field, value in stats.items():
             x = F.try_variant_get(entry, _field_path(field), "variant")

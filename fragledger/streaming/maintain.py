@@ -63,7 +63,8 @@ class StatsMaintainer:
 
         appended["archive"].append(self.store.write("archive", number, new))
         archived = self.spark.read.schema(MATCH_LOG_SCHEMA).parquet(appended["archive"][-1])
-        appended["typed"].append(self.store.write("typed", number, parse.type_documents(archived)))
+        appended["typed"].append(
+            self.store.write("typed", number, parse.type_documents(archived).drop("json")))
         typed = self.spark.read.parquet(appended["typed"][-1])
         appended["rejects"].append(self.store.write("rejects", number, parse.rejected(typed)))
 
