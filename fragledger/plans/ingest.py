@@ -23,8 +23,11 @@ def expand_ranges(df: DataFrame, lo: str, hi: str, out: str = "id") -> DataFrame
     """One row per integer in [lo, hi] of each row (none when lo > hi), generated in
     bounded chunks so a wide range becomes many small rows rather than one huge array."""
     chunk_starts = F.sequence(F.col(lo), F.col(hi), F.lit(RANGE_CHUNK).cast("bigint"))
+    # Chunks are spread over tasks before expansion, so one wide range is generated by
+    # many tasks instead of the one that held its row.
     chunks = (df.where(F.col(lo) <= F.col(hi))
-              .select("*", F.explode(chunk_starts).alias("_c")))
+              .select("*", F.explode(chunk_starts).alias("_c"))
+              .hint("rebalance", "_c"))
     ids = F.sequence(F.col("_c"), F.least(F.col("_c") + (RANGE_CHUNK - 1), F.col(hi)))
     return chunks.select("*", F.explode(ids).alias(out)).drop("_c")
 

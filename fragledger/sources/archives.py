@@ -148,13 +148,14 @@ def write_sharded(members: DataFrame, root: str) -> None:
 
     Only the shard folders present in ``members`` are replaced (dynamic partition
     overwrite), so rewriting a set of whole leaf folders never duplicates a member and
-    never touches other folders.
+    never touches other folders. Rows are rebalanced by folder: each folder is written by
+    one task, except that adaptive execution splits a folder holding an outsized share.
     """
     ok = members.where(F.col("error").isNull() & F.col("id").isNotNull())
     parent, leaf = shard_parts("id")
     (ok.select("id", "member", "path", "content",
                parent.alias("shard_parent"), leaf.alias("shard_leaf"))
-     .repartition("shard_parent", "shard_leaf")
+     .hint("rebalance", "shard_parent", "shard_leaf")
      .sortWithinPartitions("id", "member")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard_parent", "shard_leaf").parquet(root))
