@@ -60,25 +60,27 @@ def _not_object(x: Column) -> Column:
     return _present(x) & F.try_variant_get(x, "$", "map<string,variant>").isNull()
 
 
-def _events(round_v: Column) -> Column:
-    evs = F.try_variant_get(round_v, "$.events", "array<variant>")
-    return F.transform(evs, lambda e: F.struct(
-        F.try_variant_get(e, "$.type", "string").alias("type"),
-        F.try_variant_get(e, "$.team", "string").alias("team"),
-        F.try_variant_get(e, "$.point", "bigint").alias("point"),
-        F.try_variant_get(e, "$.time", "bigint").alias("time")))
+# Shape of a rounds array, cast in one step; event point and time are read as integers.
+ROUNDS_TYPE = ("array<struct<winner:string,firstcap:string,"
+               "events:array<struct<type:string,team:string,point:bigint,time:bigint>>>>")
+
+
+# Shape the players object is cast to in one step. Counters stay VARIANT so their JSON type
+# can be checked; class statistics are read as text, a number's literal or a string's content.
+# An entry or field of another shape becomes NULL on its own, leaving the rest intact.
+PLAYERS_TYPE = ("map<string,struct<drops:variant,ubers:variant,heal:variant,"
+                "class_stats:array<struct<type:string,kills:string,deaths:string,dmg:string>>>>")
 
 
 def _player_entry(key: Column, val: Column) -> Column:
     """A players entry as a struct of typed counters and capped class statistics;
     ``n_present`` counts the counters present, to spot one that is not an integer."""
-    stats = F.try_variant_get(val, "$.class_stats", "array<variant>")
-    class_stats = F.transform(stats, lambda c: F.struct(
-        F.try_variant_get(c, "$.type", "string").alias("type"),
-        _capped(F.try_variant_get(c, "$.kills", "string"), 3).alias("kills"),
-        _capped(F.try_variant_get(c, "$.deaths", "string"), 3).alias("deaths"),
-        _capped(F.try_variant_get(c, "$.dmg", "string"), 5).alias("dmg")))
-    fields = [F.try_variant_get(val, f"$.{f}", "variant") for f in ("drops", "ubers", "heal")]
+    class_stats = F.transform(val["class_stats"], lambda c: F.struct(
+        c["type"].alias("type"),
+        _capped(c["kills"], 3).alias("kills"),
+        _capped(c["deaths"], 3).alias("deaths"),
+        _capped(c["dmg"], 5).alias("dmg")))
+    fields = [val[f] for f in ("drops", "ubers", "heal")]
     values = [_int_value(x) for x in fields]
     present = [_present(x) for x in fields]
     return key_sort_struct(
@@ -148,19 +150,18 @@ def type_documents(archived: DataFrame) -> DataFrame:
     length_v = F.try_variant_get(v, "$.info.total_length", "variant")
     red_v = F.try_variant_get(v, "$.teams.Red.score", "variant")
     blue_v = F.try_variant_get(v, "$.teams.Blue.score", "variant")
-    pmap = F.try_variant_get(v, "$.players", "map<string,variant>")
-    nmap = F.try_variant_get(v, "$.names", "map<string,variant>")
+    pmap = F.try_variant_get(v, "$.players", PLAYERS_TYPE)
+    nmap = F.try_variant_get(v, "$.names", "map<string,string>")
     has_rounds = F.try_variant_get(v, "$.rounds", "variant").isNotNull()
-    top_rounds = F.try_variant_get(v, "$.rounds", "array<variant>")
+    top_rounds = F.try_variant_get(v, "$.rounds", ROUNDS_TYPE)
     rounds = F.when(has_rounds, top_rounds).otherwise(
-        F.try_variant_get(v, "$.info.rounds", "array<variant>"))
-    firstcaps = F.transform(F.coalesce(top_rounds, F.array()),
-                            lambda r: F.try_variant_get(r, "$.firstcap", "string"))
+        F.try_variant_get(v, "$.info.rounds", ROUNDS_TYPE))
+    firstcaps = F.transform(F.coalesce(top_rounds, F.array()), lambda r: r["firstcap"])
 
     stage2 = stage1.select(
         "id", "time", "json",
         v.isNull().alias("_not_json"),
-        (_not_object(players_v) | _not_object(teams_v) | _not_object(info_v)
+        ((_present(players_v) & pmap.isNull()) | _not_object(teams_v) | _not_object(info_v)
          | _bad_int(length_v) | _bad_int(red_v) | _bad_int(blue_v)).alias("_bad_top"),
         _text(F.try_variant_get(v, "$.success", "variant")).alias("success"),
         _text(F.try_variant_get(v, "$.info.map", "variant")).alias("map"),
@@ -177,11 +178,11 @@ def type_documents(archived: DataFrame) -> DataFrame:
         F.sort_array(F.coalesce(
             F.transform(F.map_entries(nmap), lambda e: key_sort_struct(
                 e["key"], ("steam_id", normalize_steam_id(e["key"])),
-                ("name", _text(e["value"])))),
+                ("name", e["value"]))),
             F.array())).alias("names"),
-        _events(F.get(rounds, 0)).alias("_r0"),
-        _events(F.get(rounds, 1)).alias("_r1"),
-        F.try_variant_get(F.get(rounds, 1), "$.winner", "string").alias("_r1_winner"),
+        F.get(rounds, 0)["events"].alias("_r0"),
+        F.get(rounds, 1)["events"].alias("_r1"),
+        F.get(rounds, 1)["winner"].alias("_r1_winner"),
         F.size(F.filter(firstcaps, lambda x: x == "Red")).cast("bigint").alias("midfight_red"),
         F.size(F.filter(firstcaps, lambda x: x == "Blue")).cast("bigint").alias("midfight_blue"),
     )

@@ -201,3 +201,21 @@ def test_first_fetch_wins(spark):
         "id", "json", F.col("t").cast("timestamp_ntz").alias("time"))
     got = {r.id: r.json for r in first_fetches(df).collect()}
     assert got == {7: "a", 8: "x"}
+
+
+def test_odd_shapes_degrade_per_element(spark):
+    # A made-up document with entries and fields of unexpected shapes.
+    doc = {"info": {"total_length": 60, "map": "pl_x"},
+           "players": {"a": 5, "b": {"drops": 0, "ubers": 0, "heal": 1, "class_stats": "oops"},
+                       "c": {"drops": 0, "class_stats": [5, {"type": "scout", "kills": "7"}]}},
+           "names": {"a": None, "b": 5, "c": {"x": 1}},
+           "rounds": [{"events": [{"type": "pointcap", "point": "2", "time": "100"}]},
+                      {"events": "bad", "winner": 7}]}
+    typed = _typed(spark, [json.dumps(doc)])
+    row = typed.first()
+    assert row.reason is None
+    assert row.player_ids == ["a", "b", "c"]
+    assert row.scout_kills == 7
+    assert {n.key: n.name for n in row.names} == {"a": None, "b": "5", "c": '{"x":1}'}
+    assert row.winner == "Blue"
+    assert row.n_players == 3
