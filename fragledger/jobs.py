@@ -44,21 +44,35 @@ def typed_logs(spark: SparkSession, folder: str, latest: bool = False) -> DataFr
     return _TYPED[key]
 
 
+def store_table(spark: SparkSession, name: str, df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as the table ``name`` (to ``path``, or to a fresh folder under the
+    shared store) and return the stored table, so later jobs read it instead of
+    recomputing."""
+    path = path or os.path.join(new_run_dir(spark, name), name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Archive and validation ---------------------------------------------------------------
 
-def archived_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """One stored document per match id: its first fetch."""
+def _archive(spark: SparkSession, folder: str) -> DataFrame:
     return match_logs.first_fetches(match_logs.read_match_logs(spark, folder))
 
 
+def archived_logs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return the archive: one stored document per match id, its first fetch."""
+    return store_table(spark, "archive", _archive(spark, folder), store)
+
+
 def parse_match_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed scalar fields of every accepted document."""
     return parse.parsed_summary(typed_logs(spark, folder))
 
 
-def reject_match_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Refused documents with the first reason that applies."""
-    return parse.rejected(typed_logs(spark, folder))
+def reject_match_logs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return the quarantine: refused documents with the first reason that
+    applies."""
+    return store_table(spark, "quarantine", parse.rejected(typed_logs(spark, folder)), store)
 
 
 def edited_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,21 +153,37 @@ def log_map_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # All-time statistics -------------------------------------------------------------------
 
-def medic_stats(spark: SparkSession, folder: str) -> DataFrame:
+def _medic(spark: SparkSession, folder: str) -> DataFrame:
     return stats.medic_stats(typed_logs(spark, folder))
 
 
+def _names(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.player_names(typed_logs(spark, folder))
+
+
+def _display(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.user_names(_names(spark, folder))
+
+
+def medic_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return all-time medic statistics per player, the state later merges
+    add to."""
+    return store_table(spark, "medic_stats", _medic(spark, folder), store)
+
+
 def medic_stats_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Medic statistics with the 15-drop cap applied to both branches of the medic rule."""
     return stats.medic_stats(typed_logs(spark, folder), corrected=True)
 
 
-def player_names(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.player_names(typed_logs(spark, folder))
+def player_names(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return all-time name use per player."""
+    return store_table(spark, "player_names", _names(spark, folder), store)
 
 
-def map_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.map_stats(typed_logs(spark, folder))
+def map_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return all-time totals per clean map."""
+    return store_table(spark, "map_stats", stats.map_stats(typed_logs(spark, folder)), store)
 
 
 def map_stats_corrected(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,24 +191,38 @@ def map_stats_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.global_stats(medic_stats(spark, folder))
+    return stats.global_stats(_medic(spark, folder))
 
 
-def user_names(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.user_names(player_names(spark, folder))
+def user_names(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return each player's display name."""
+    return store_table(spark, "user_names", _display(spark, folder), store)
 
 
-def medic_names(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.medic_names(player_names(spark, folder), medic_stats(spark, folder))
+def medic_names(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return the frequently used names of medics, for name search."""
+    return store_table(spark, "medic_names",
+                       stats.medic_names(_names(spark, folder), _medic(spark, folder)), store)
 
 
-def ranked_medic_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.ranked_medic_stats(medic_stats(spark, folder), user_names(spark, folder))
+def ranked_medic_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return the medic leaderboard."""
+    board = stats.ranked_medic_stats(_medic(spark, folder), _display(spark, folder))
+    return store_table(spark, "ranked_medic_stats", board, store)
 
 
-def rebuild_stats_after_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Medic statistics counting each match once in its latest fetched version."""
-    return stats.medic_stats(typed_logs(spark, folder, latest=True))
+def rebuild_stats_after_edits(spark: SparkSession, folder: str, store: str | None = None
+                              ) -> DataFrame:
+    """Recount with each match in its latest fetched version, so edited logs replace
+    rather than add: the medic, map and name totals are rewritten under ``store`` (or a
+    fresh folder) and the medic statistics returned."""
+    root = store or new_run_dir(spark, "rebuild")
+    typed = typed_logs(spark, folder, latest=True)
+    store_table(spark, "map_stats", stats.map_stats(typed), os.path.join(root, "map_stats"))
+    store_table(spark, "player_names", stats.player_names(typed),
+                os.path.join(root, "player_names"))
+    return store_table(spark, "medic_stats", stats.medic_stats(typed),
+                       os.path.join(root, "medic_stats"))
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +277,7 @@ def logs_with_players(spark: SparkSession, folder: str) -> DataFrame:
 def player_stat_history(spark: SparkSession, folder: str) -> DataFrame:
     """Drops of the most active player in every log they played."""
     player = _frequent_players(spark, folder, 1)
-    return lookups.player_stat_history(typed_logs(spark, folder), archived_logs(spark, folder),
+    return lookups.player_stat_history(typed_logs(spark, folder), _archive(spark, folder),
                                        player[0] if player else "", "drops")
 
 
@@ -260,57 +304,58 @@ def filter_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_names(spark: SparkSession, folder: str) -> DataFrame:
     """Substring search of all players' names for the first stored search text."""
-    return search.search_names(player_names(spark, folder), _first_search_text(spark, folder))
+    return search.search_names(_names(spark, folder), _first_search_text(spark, folder))
 
 
 def similar_names(spark: SparkSession, folder: str) -> DataFrame:
     """Trigram search of all players' names for the first stored search text."""
-    return search.similar_names(player_names(spark, folder), _first_search_text(spark, folder))
+    return search.similar_names(_names(spark, folder), _first_search_text(spark, folder))
 
 
 def search_medic_names(spark: SparkSession, folder: str) -> DataFrame:
     """Substring search of the medic name table for the first stored search text."""
-    return search.search_names(medic_names(spark, folder), _first_search_text(spark, folder))
+    names = stats.medic_names(_names(spark, folder), _medic(spark, folder))
+    return search.search_names(names, _first_search_text(spark, folder))
 
 
 def similar_medic_names(spark: SparkSession, folder: str) -> DataFrame:
     """Trigram search of the medic name table for the first stored search text."""
-    return search.similar_names(medic_names(spark, folder), _first_search_text(spark, folder))
+    names = stats.medic_names(_names(spark, folder), _medic(spark, folder))
+    return search.similar_names(names, _first_search_text(spark, folder))
 
 
 def batch_name_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.batch_name_search(read_table(spark, folder, "name_searches"),
-                                    player_names(spark, folder))
+                                    _names(spark, folder))
 
 
 def batch_similar_names(spark: SparkSession, folder: str) -> DataFrame:
     return search.batch_similar_names(read_table(spark, folder, "name_searches"),
-                                      player_names(spark, folder))
+                                      _names(spark, folder))
 
 
 def top_medics(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.top_medics(medic_stats(spark, folder), "drops", 10)
+    return lookups.top_medics(_medic(spark, folder), "drops", 10)
 
 
 def top_maps(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.top_maps(map_stats(spark, folder), 10)
+    return lookups.top_maps(stats.map_stats(typed_logs(spark, folder)), 10)
 
 
 def top_names(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.top_names(player_names(spark, folder), 10)
+    return lookups.top_names(_names(spark, folder), 10)
 
 
 def lookup_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every player who has claimed a vanity URL."""
     claimed = vanity.read_vanity_urls(spark, folder).select(
         lookups.normalize_steam_id("steam_id").alias("steam_id"))
-    return lookups.lookup_player_stats(medic_stats(spark, folder), user_names(spark, folder),
-                                       claimed)
+    return lookups.lookup_player_stats(_medic(spark, folder), _display(spark, folder), claimed)
 
 
 def player_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.player_profile(player_names(spark, folder), user_names(spark, folder),
-                                  medic_stats(spark, folder), vanity.read_vanity_urls(spark, folder))
+    return lookups.player_profile(_names(spark, folder), _display(spark, folder),
+                                  _medic(spark, folder), vanity.read_vanity_urls(spark, folder))
 
 
 def resolve_vanity_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,12 +393,17 @@ def archive_gaps(spark: SparkSession, folder: str) -> DataFrame:
                                match_logs.read_match_logs(spark, folder).select("id"))
 
 
-def append_new_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetches at or after the median fetch time, appended to the archive before it."""
+def append_new_logs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fetches at or after the median fetch time, appended to an archive holding the
+    fetches before it; returns the rows appended. The archive lives in ``store`` (or a
+    fresh folder); appending the same batch again adds nothing."""
     logs = match_logs.read_match_logs(spark, folder)
     cutoff = logs.agg(F.percentile_approx("time", 0.5)).first()[0]
-    return ingest.append_new_logs(logs.where(F.col("time") < F.lit(cutoff)),
-                                  logs.where(F.col("time") >= F.lit(cutoff)))
+    archive = TableStore(spark, store or new_run_dir(spark, "append"))
+    maintain.append_to_archive(archive, logs.where(F.col("time") < F.lit(cutoff)),
+                               f"before {cutoff}")
+    return maintain.append_to_archive(archive, logs.where(F.col("time") >= F.lit(cutoff)),
+                                      f"from {cutoff}")
 
 
 def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,8 +423,13 @@ def extract_log_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.extract_log_archives(read_table(spark, folder, "log_archives"))
 
 
-def log_text_paths(spark: SparkSession, folder: str) -> DataFrame:
-    return archives.log_text_paths(extract_log_archives(spark, folder))
+def log_text_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Extract every landed zip once, write the members under their shard folders in
+    ``target`` (or a fresh folder) and return where each member went."""
+    target = target or os.path.join(new_run_dir(spark, "texts"), "texts")
+    members = cut_lineage(extract_log_archives(spark, folder))
+    archives.write_sharded(members, target)
+    return archives.log_text_paths(members)
 
 
 def backfill_log_archives(spark: SparkSession, folder: str, lo: int | None = None,
@@ -485,8 +540,8 @@ def refresh_views(spark: SparkSession, folder: str, store_root: str | None = Non
     names = store.read("player_names")
     tables = dict((last or {}).get("tables", {}))
     if medic is None or names is None:
-        tables["medic_stats"] = store.write("medic_stats", number, medic_stats(spark, folder))
-        tables["player_names"] = store.write("player_names", number, player_names(spark, folder))
+        tables["medic_stats"] = store.write("medic_stats", number, _medic(spark, folder))
+        tables["player_names"] = store.write("player_names", number, _names(spark, folder))
         medic = spark.read.parquet(tables["medic_stats"])
         names = spark.read.parquet(tables["player_names"])
     tables["user_names"] = store.write("user_names", number, stats.user_names(names))

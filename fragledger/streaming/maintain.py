@@ -87,6 +87,26 @@ class StatsMaintainer:
         return self.store.read(name)
 
 
+def append_to_archive(store: TableStore, batch: DataFrame, batch_key: str) -> DataFrame:
+    """Append a batch of fetches to the archive table of ``store``: the first fetch of each
+    id not yet archived. The commit records ``batch_key``, so appending the same batch
+    again adds nothing. Returns the rows this call appended."""
+    spark = batch.sparkSession
+    last = store.last_commit()
+    keys = list((last or {}).get("batch_keys", []))
+    empty = spark.createDataFrame([], MATCH_LOG_SCHEMA)
+    if batch_key in keys:
+        return empty
+    number = 0 if last is None else last["number"] + 1
+    folders = list((last or {}).get("appended", {}).get("archive", []))
+    archive = store.read("archive", MATCH_LOG_SCHEMA)
+    new = first_fetches(batch) if archive is None else ingest.append_new_logs(archive, batch)
+    folders.append(store.write("archive", number, new))
+    store.commit(number, dict((last or {}).get("tables", {})), {"archive": folders},
+                 {"batch_keys": keys + [batch_key]})
+    return spark.read.schema(MATCH_LOG_SCHEMA).parquet(folders[-1])
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | None = None) -> None:
     """Run ``handler(batch_df, batch_id)`` over ``stream``. With ``trigger=None`` the query
     processes everything available and stops; otherwise it runs every ``trigger``

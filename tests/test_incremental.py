@@ -129,3 +129,18 @@ def test_replayed_and_failed_batches(spark):
     m.apply(batches[2], 2)
     assert calls == [1]
     _check(spark, m)
+
+
+def test_append_is_idempotent(spark):
+    from fragledger.streaming.store import TableStore
+    folder = data_dir("odd")
+    logs = jobs.archived_logs(spark, folder)
+    cutoff = sorted(r.time for r in logs.select("time").collect())[len(logs.collect()) // 2]
+    raw = spark.read.parquet(folder + "/match_logs.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="append-"))
+    maintain.append_to_archive(store, raw.where(F.col("time") < F.lit(cutoff)), "a")
+    added = maintain.append_to_archive(store, raw.where(F.col("time") >= F.lit(cutoff)), "b")
+    assert maintain.append_to_archive(store, raw.where(F.col("time") >= F.lit(cutoff)), "b").count() == 0
+    earlier = {r.id for r in raw.where(F.col("time") < F.lit(cutoff)).select("id").collect()}
+    assert not {r.id for r in added.collect()} & earlier
+    assert _as_set(store.read("archive"), ["id"]) == _as_set(logs, ["id"])
