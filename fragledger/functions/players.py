@@ -6,29 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def normalize_steam_id_sql(key: str) -> str:
+    """SQL for :func:`normalize_steam_id` of the SQL expression ``key``."""
+    n = (f"try_add(try_cast(substring({key}, 9, 1) AS BIGINT), "
+         f"try_multiply(2L, try_cast(substring({key}, 11) AS BIGINT)))")
+    return (f"CASE WHEN startswith({key}, 'STEAM') THEN "
+            f"(CASE WHEN {n} IS NOT NULL THEN concat('[U:1:', CAST({n} AS STRING), ']') END) "
+            f"ELSE {key} END")
 
 
-def normalize_steam_id(key) -> Column:
-    """Normalize a raw player key to the ``[U:1:N]`` form.
+def normalize_steam_id(key: str) -> Column:
+    """Normalize a raw player key (a column name or SQL expression) to ``[U:1:N]``.
 
     A key starting with ``STEAM`` (``STEAM_u:X:Y``) becomes ``[U:1:<X + 2Y>]`` where X is the
     integer at character 9 and Y the integer formed by the text from character 11. When
     either part is not an integer the result is NULL. Any other key (``[U:1:N]``, ``BOT``)
     and NULL pass through unchanged.
     """
-    k = _col(key)
-    x = k.substr(9, 1).try_cast("bigint")
-    y = F.substring(k, 11, 1 << 30).try_cast("bigint")
-    n = F.try_add(x, F.try_multiply(F.lit(2).cast("bigint"), y))
-    steam = F.when(n.isNotNull(), F.concat(F.lit("[U:1:"), n.cast("string"), F.lit("]")))
-    return F.when(k.startswith("STEAM"), steam).otherwise(k)
-
-
-def key_sort_struct(key: Column, *fields: tuple[str, Column]) -> Column:
-    """A struct whose natural order is the archive's object key order: shorter keys
-    (in UTF-8 bytes) first, then by bytes. Sorting an array of these with ``sort_array``
-    gives the keys in that order."""
-    return F.struct(F.octet_length(key).alias("klen"), key.alias("key"),
-                    *[c.alias(n) for n, c in fields])
+    return F.expr(normalize_steam_id_sql(key))

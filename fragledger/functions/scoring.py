@@ -1,8 +1,8 @@
 """Match scoring: the stopwatch winner, team scores, win flags and drop ratios.
 
-The winner rule takes the events of a match's first two rounds as arrays of
-``struct<type, team, point: bigint, time: bigint>`` and is evaluated with higher-order
-functions, so it stays a single JVM expression per row.
+The stopwatch rule reads the events of a match's first two rounds, each an array of
+``struct<type, team, point: bigint, time: bigint>``, with higher-order functions, so it
+stays a native expression per row.
 """
 
 from __future__ import annotations
@@ -11,41 +11,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _max0(arr: Column) -> Column:
-    return F.coalesce(F.array_max(arr), F.lit(0).cast("bigint"))
+def stopwatch_measures_sql(r0_events: str, r1_events: str) -> str:
+    """SQL struct of the measures the stopwatch rule compares, from two event arrays.
 
-
-def _min0(arr: Column) -> Column:
-    return F.coalesce(F.array_min(arr), F.lit(0).cast("bigint"))
+    c1, t1: highest point and latest time over round 0's point captures. c2, t2: the same
+    over round 1's captures and Blue's round win. lo, hi: earliest and latest time of any
+    round 1 event; hi0: latest time of any round 0 event. Every one defaults to 0.
+    """
+    e0 = f"coalesce({r0_events}, array())"
+    e1 = f"coalesce({r1_events}, array())"
+    caps0 = f"filter({e0}, e -> e.type = 'pointcap')"
+    caps1 = (f"filter({e1}, e -> e.type = 'pointcap' "
+             f"OR (e.type = 'round_win' AND e.team = 'Blue'))")
+
+    def agg(fn, arr, field):
+        return f"coalesce({fn}(transform({arr}, e -> e.{field})), 0L)"
+    return ("named_struct("
+            f"'c1', {agg('array_max', caps0, 'point')}, 't1', {agg('array_max', caps0, 'time')}, "
+            f"'c2', {agg('array_max', caps1, 'point')}, 't2', {agg('array_max', caps1, 'time')}, "
+            f"'lo', {agg('array_min', e1, 'time')}, 'hi', {agg('array_max', e1, 'time')}, "
+            f"'hi0', {agg('array_max', e0, 'time')})")
+
+
+def stopwatch_decision_sql(measures: str, r1_winner: str, corrected: bool = False) -> str:
+    """SQL for the winner from :func:`stopwatch_measures_sql` and round 1's winner.
+
+    When round 1 was won by Blue with fewer captures, one more capture is credited (the
+    last one is not logged). When round 1's first event comes after t1 the clock kept
+    running, so a round length is taken off t2: by default the latest time of round 1 (as
+    the archive has always scored it); with ``corrected`` the latest time of round 0. Blue
+    wins on more captures, or equal captures in less time; otherwise Red; never a draw.
+    """
+    m = measures
+    hi = f"{m}.hi0" if corrected else f"{m}.hi"
+    c2 = f"(CASE WHEN {r1_winner} = 'Blue' AND {m}.c2 < {m}.c1 THEN {m}.c2 + 1 ELSE {m}.c2 END)"
+    t2 = f"(CASE WHEN {m}.lo > {m}.t1 THEN {m}.t2 - {hi} ELSE {m}.t2 END)"
+    return (f"CASE WHEN {m}.c1 > {c2} OR ({m}.c1 = {c2} AND {m}.t1 < {t2}) "
+            f"THEN 'Blue' ELSE 'Red' END")
 
 
-def stopwatch_winner(r0_events: Column, r1_events: Column, r1_winner: Column,
+def stopwatch_winner(r0_events: str, r1_events: str, r1_winner: str,
                      corrected: bool = False) -> Column:
-    """Winner of an attack/defend match from its first two rounds; never a draw.
-
-    c1, t1: highest point and latest time over round 0's point captures. c2, t2: the same
-    over round 1's captures and Blue's round win. When round 1 was won by Blue with fewer
-    captures, one more capture is credited (the last one is not logged). When round 1's
-    first event comes after t1 the clock kept running, so the round's length is taken off
-    t2: by default the latest time of round 1 (as the archive has always scored it); with
-    ``corrected`` the latest time of round 0. Blue wins on more captures, or equal captures
-    in less time; otherwise Red.
-    """
-    e0 = F.coalesce(r0_events, F.array())
-    e1 = F.coalesce(r1_events, F.array())
-    caps0 = F.filter(e0, lambda e: e["type"] == "pointcap")
-    caps1 = F.filter(e1, lambda e: (e["type"] == "pointcap")
-                     | ((e["type"] == "round_win") & (e["team"] == "Blue")))
-    c1 = _max0(F.transform(caps0, lambda e: e["point"]))
-    t1 = _max0(F.transform(caps0, lambda e: e["time"]))
-    c2_raw = _max0(F.transform(caps1, lambda e: e["point"]))
-    t2_raw = _max0(F.transform(caps1, lambda e: e["time"]))
-    lo = _min0(F.transform(e1, lambda e: e["time"]))
-    hi = _max0(F.transform(e0 if corrected else e1, lambda e: e["time"]))
-    c2 = F.when((r1_winner == "Blue") & (c2_raw < c1), c2_raw + 1).otherwise(c2_raw)
-    t2 = F.when(lo > t1, t2_raw - hi).otherwise(t2_raw)
-    blue = (c1 > c2) | ((c1 == c2) & (t1 < t2))
-    return F.when(blue, F.lit("Blue")).otherwise(F.lit("Red"))
+    """Winner of an attack/defend match from the event arrays of its first two rounds and
+    round 1's recorded winner (column names or SQL expressions)."""
+    measures = stopwatch_measures_sql(r0_events, r1_events)
+    return F.expr(stopwatch_decision_sql(f"({measures})", r1_winner, corrected))
 
 
 def team_scores(is_stopwatch: Column, ad_scoring: Column, winner: Column, red_score: Column,

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fragledger.functions.maps import clean_map_name, is_stopwatch_map
-from fragledger.functions.players import key_sort_struct, normalize_steam_id
-from fragledger.functions.scoring import stopwatch_winner, team_scores, win_flags
+from fragledger.functions.players import normalize_steam_id_sql
+from fragledger.functions.scoring import (stopwatch_decision_sql, stopwatch_measures_sql,
+                                          team_scores, win_flags)
 from fragledger.schema import CLASS_PREFIX, CLASSES
 from fragledger.session import configure
 
@@ -64,65 +65,66 @@ def _not_object(x: Column) -> Column:
 ROUNDS_TYPE = ("array<struct<winner:string,firstcap:string,"
                "events:array<struct<type:string,team:string,point:bigint,time:bigint>>>>")
 
-
 # Shape the players object is cast to in one step. Counters stay VARIANT so their JSON type
 # can be checked; class statistics are read as text, a number's literal or a string's content.
 # An entry or field of another shape becomes NULL on its own, leaving the rest intact.
 PLAYERS_TYPE = ("map<string,struct<drops:variant,ubers:variant,heal:variant,"
                 "class_stats:array<struct<type:string,kills:string,deaths:string,dmg:string>>>>")
 
+# The typing step is written as SQL expressions: each column is one expression handed to
+# the JVM whole, rather than thousands of small calls from Python.
 
-def _player_entry(key: Column, val: Column) -> Column:
-    """A players entry as a struct of typed counters and capped class statistics;
-    ``n_present`` counts the counters present, to spot one that is not an integer."""
-    class_stats = F.transform(val["class_stats"], lambda c: F.struct(
-        c["type"].alias("type"),
-        _capped(c["kills"], 3).alias("kills"),
-        _capped(c["deaths"], 3).alias("deaths"),
-        _capped(c["dmg"], 5).alias("dmg")))
-    fields = [val[f] for f in ("drops", "ubers", "heal")]
-    values = [_int_value(x) for x in fields]
-    present = [_present(x) for x in fields]
-    return key_sort_struct(
-        key,
-        ("steam_id", normalize_steam_id(key)),
-        ("drops", values[0]),
-        ("ubers", values[1]),
-        ("heal", values[2]),
-        ("n_present", sum((p.cast("int") for p in present), F.lit(0))),
-        ("class_stats", class_stats),
-    )
 
+def _int_sql(x: str) -> str:
+    return (f"CASE WHEN schema_of_variant({x}) = 'BIGINT' "
+            f"OR schema_of_variant({x}) LIKE 'DECIMAL(%,0)' "
+            f"THEN try_variant_get({x}, '$', 'bigint') END")
 
-def _capped(text: Column, max_len: int) -> Column:
-    """A class statistic counts only when its JSON text is shorter than ``max_len``
-    characters: a guard against implausible values (kills of 100 or more, damage of
-    10000 or more). Values that are not integers are skipped."""
-    return F.when(F.length(text) < max_len, text.try_cast("bigint"))
 
+def _present_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NOT NULL AND NOT is_variant_null({x}) THEN 1 ELSE 0 END"
 
-def _has_bad_counter(p: Column) -> Column:
-    # A counter that is present but did not read as an integer.
-    valid = sum((p[f].isNotNull().cast("int") for f in ("drops", "ubers", "heal")), F.lit(0))
-    return p["n_present"] > valid
 
+def _capped_sql(text: str, max_len: int) -> str:
+    # A class statistic counts only when its JSON text is shorter than max_len characters:
+    # a guard against implausible values (kills of 100 or more, damage of 10000 or more).
+    return f"CASE WHEN length({text}) < {max_len} THEN try_cast({text} AS BIGINT) END"
 
-def _is_medic_row(p: Column) -> Column:
-    # drops > 0 OR (ubers > 0 AND drops < 15); a missing drops makes both false.
-    return (p["drops"] > 0) | ((p["ubers"] > 0) & (p["drops"] < 15))
 
+_PLAYER_ENTRY_SQL = (
+    "named_struct("
+    "'klen', octet_length(e.key), 'key', e.key, "
+    f"'steam_id', {normalize_steam_id_sql('e.key')}, "
+    f"'drops', {_int_sql('e.value.drops')}, "
+    f"'ubers', {_int_sql('e.value.ubers')}, "
+    f"'heal', {_int_sql('e.value.heal')}, "
+    f"'n_present', {_present_sql('e.value.drops')} + {_present_sql('e.value.ubers')} "
+    f"+ {_present_sql('e.value.heal')}, "
+    "'class_stats', transform(e.value.class_stats, c -> named_struct("
+    f"'type', c.type, 'kills', {_capped_sql('c.kills', 3)}, "
+    f"'deaths', {_capped_sql('c.deaths', 3)}, 'dmg', {_capped_sql('c.dmg', 5)})))")
 
-def _carried_charge(p: Column) -> Column:
-    return (p["drops"] > 0) | (p["ubers"] > 0)
+PLAYERS_SQL = (f"sort_array(coalesce(transform(map_entries("
+               f"try_variant_get(v, '$.players', '{PLAYERS_TYPE}')), e -> {_PLAYER_ENTRY_SQL}), "
+               f"array()))")
 
+NAMES_SQL = ("sort_array(coalesce(transform(map_entries("
+             "try_variant_get(v, '$.names', 'map<string,string>')), e -> named_struct("
+             "'klen', octet_length(e.key), 'key', e.key, "
+             f"'steam_id', {normalize_steam_id_sql('e.key')}, 'name', e.value)), array()))")
 
-def _is_class(cls: str):
-    return lambda c: c["type"] == cls
+# drops > 0 OR (ubers > 0 AND drops < 15); a missing drops makes both false.
+MEDIC_ROW_SQL = "p.drops > 0 OR (p.ubers > 0 AND p.drops < 15)"
 
+_BAD_COUNTER_SQL = ("exists(_players, p -> p.n_present > "
+                    "(CASE WHEN p.drops IS NOT NULL THEN 1 ELSE 0 END) "
+                    "+ (CASE WHEN p.ubers IS NOT NULL THEN 1 ELSE 0 END) "
+                    "+ (CASE WHEN p.heal IS NOT NULL THEN 1 ELSE 0 END))")
 
-def _summer(field: str):
-    zero = F.lit(0).cast("bigint")
-    return lambda acc, c: acc + F.coalesce(c[field], zero)
+
+def _class_total_sql(cls: str, field: str) -> str:
+    return (f"coalesce(aggregate(_class_{CLASS_PREFIX[cls]}, 0L, "
+            f"(acc, c) -> acc + coalesce(c.{field}, 0L)), 0L)")
 
 
 def type_documents(archived: DataFrame) -> DataFrame:
@@ -139,9 +141,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
     body = F.col("json")
     looks_like_object = (body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*\z"))
     doc = F.when(looks_like_object, F.try_parse_json(body))
-
-    stage1 = archived.select(
-        "id", "time", "json", doc.alias("v"))
+    stage1 = archived.select("id", "time", "json", doc.alias("v"))
 
     v = F.col("v")
     info_v = F.try_variant_get(v, "$.info", "variant")
@@ -150,18 +150,17 @@ def type_documents(archived: DataFrame) -> DataFrame:
     length_v = F.try_variant_get(v, "$.info.total_length", "variant")
     red_v = F.try_variant_get(v, "$.teams.Red.score", "variant")
     blue_v = F.try_variant_get(v, "$.teams.Blue.score", "variant")
-    pmap = F.try_variant_get(v, "$.players", PLAYERS_TYPE)
-    nmap = F.try_variant_get(v, "$.names", "map<string,string>")
     has_rounds = F.try_variant_get(v, "$.rounds", "variant").isNotNull()
-    top_rounds = F.try_variant_get(v, "$.rounds", ROUNDS_TYPE)
-    rounds = F.when(has_rounds, top_rounds).otherwise(
-        F.try_variant_get(v, "$.info.rounds", ROUNDS_TYPE))
-    firstcaps = F.transform(F.coalesce(top_rounds, F.array()), lambda r: r["firstcap"])
+    rounds = (f"CASE WHEN try_variant_get(v, '$.rounds', 'variant') IS NOT NULL "
+              f"THEN try_variant_get(v, '$.rounds', '{ROUNDS_TYPE}') "
+              f"ELSE try_variant_get(v, '$.info.rounds', '{ROUNDS_TYPE}') END")
+    firstcaps = (f"transform(coalesce(try_variant_get(v, '$.rounds', '{ROUNDS_TYPE}'), array()), "
+                 f"r -> r.firstcap)")
 
     stage2 = stage1.select(
         "id", "time", "json",
         v.isNull().alias("_not_json"),
-        ((_present(players_v) & pmap.isNull()) | _not_object(teams_v) | _not_object(info_v)
+        (_not_object(players_v) | _not_object(teams_v) | _not_object(info_v)
          | _bad_int(length_v) | _bad_int(red_v) | _bad_int(blue_v)).alias("_bad_top"),
         _text(F.try_variant_get(v, "$.success", "variant")).alias("success"),
         _text(F.try_variant_get(v, "$.info.map", "variant")).alias("map"),
@@ -169,65 +168,60 @@ def type_documents(archived: DataFrame) -> DataFrame:
         _text(F.try_variant_get(v, "$.info.AD_scoring", "variant")).alias("ad_scoring"),
         _int_value(red_v).alias("raw_red_score"),
         _int_value(blue_v).alias("raw_blue_score"),
-        F.coalesce(F.size(pmap), F.lit(0)).alias("n_players"),
-        F.coalesce(F.size(nmap), F.lit(0)).alias("n_names"),
+        F.expr("coalesce(size(try_variant_get(v, '$.players', 'map<string,variant>')), 0)")
+        .alias("n_players"),
+        F.expr("coalesce(size(try_variant_get(v, '$.names', 'map<string,variant>')), 0)")
+        .alias("n_names"),
         F.when(v.isNotNull(), has_rounds).alias("has_rounds"),
-        F.sort_array(F.coalesce(
-            F.transform(F.map_entries(pmap), lambda e: _player_entry(e["key"], e["value"])),
-            F.array())).alias("_players"),
-        F.sort_array(F.coalesce(
-            F.transform(F.map_entries(nmap), lambda e: key_sort_struct(
-                e["key"], ("steam_id", normalize_steam_id(e["key"])),
-                ("name", e["value"]))),
-            F.array())).alias("names"),
-        F.get(rounds, 0)["events"].alias("_r0"),
-        F.get(rounds, 1)["events"].alias("_r1"),
-        F.get(rounds, 1)["winner"].alias("_r1_winner"),
-        F.size(F.filter(firstcaps, lambda x: x == "Red")).cast("bigint").alias("midfight_red"),
-        F.size(F.filter(firstcaps, lambda x: x == "Blue")).cast("bigint").alias("midfight_blue"),
+        F.expr(PLAYERS_SQL).alias("_players"),
+        F.expr(NAMES_SQL).alias("names"),
+        F.expr(stopwatch_measures_sql(f"get({rounds}, 0).events", f"get({rounds}, 1).events"))
+        .alias("_sw"),
+        F.expr(f"get({rounds}, 1).winner").alias("_r1_winner"),
+        F.expr(f"CAST(size(filter({firstcaps}, x -> x = 'Red')) AS BIGINT)").alias("midfight_red"),
+        F.expr(f"CAST(size(filter({firstcaps}, x -> x = 'Blue')) AS BIGINT)").alias("midfight_blue"),
     )
 
-    players = F.col("_players")
-    medics = F.filter(players, _is_medic_row)
-    medic_ids = F.transform(medics, lambda p: p["steam_id"])
+    # Shared pieces, computed once: the medic rows and every player's class statistics.
+    stage3 = stage2.select(
+        "*",
+        F.expr(f"filter(_players, p -> {MEDIC_ROW_SQL})").alias("_medics"),
+        F.expr("flatten(transform(_players, p -> coalesce(p.class_stats, array())))")
+        .alias("_stats"))
+    stage4 = stage3.select(
+        "*", *[F.expr(f"filter(_stats, c -> c.type = '{cls}')").alias(f"_class_{CLASS_PREFIX[cls]}")
+               for cls in CLASSES])
+
     reason = (
         F.when(F.col("_not_json"), "not_json")
-        .when(F.col("_bad_top") | F.exists(players, _has_bad_counter), "bad_shape")
-        .when(F.exists(medics, lambda p: p["key"].startswith("STEAM") & p["steam_id"].isNull()),
+        .when(F.col("_bad_top") | F.expr(_BAD_COUNTER_SQL), "bad_shape")
+        .when(F.expr("exists(_medics, p -> startswith(p.key, 'STEAM') AND p.steam_id IS NULL)"),
               "bad_steam_id")
-        .when(F.exists(medics, lambda p: p["heal"].isNull() | p["ubers"].isNull())
-              | ((F.size(medics) > 0) & F.col("total_length").isNull()), "missing_counter")
-        .when(F.size(F.array_distinct(medic_ids)) < F.size(medic_ids), "duplicate_medic")
+        .when(F.expr("exists(_medics, p -> p.heal IS NULL OR p.ubers IS NULL) "
+                     "OR (size(_medics) > 0 AND total_length IS NULL)"), "missing_counter")
+        .when(F.expr("size(array_distinct(transform(_medics, p -> p.steam_id))) < size(_medics)"),
+              "duplicate_medic")
         .when((F.coalesce(clean_map_name("map"), F.lit("")) != "")
               & F.col("total_length").isNull(), "missing_length")
     )
+    class_cols = [F.expr(_class_total_sql(c, field)).alias(f"{CLASS_PREFIX[c]}_{m}")
+                  for m, field in (("kills", "kills"), ("deaths", "deaths"), ("damage", "dmg"))
+                  for c in CLASSES]
 
-    # Class statistics of every player, flattened once; per class, the matching elements
-    # are selected once and their three measures summed.
-    all_stats = F.flatten(F.transform(players, lambda p: F.coalesce(p["class_stats"], F.array())))
-    zero = F.lit(0).cast("bigint")
-    per_class = {}
-    for cls in CLASSES:
-        chosen = F.filter(all_stats, _is_class(cls))
-        for measure, field in (("kills", "kills"), ("deaths", "deaths"), ("damage", "dmg")):
-            per_class[f"{CLASS_PREFIX[cls]}_{measure}"] = F.coalesce(
-                F.aggregate(chosen, zero, _summer(field)), zero)
-    class_cols = [per_class[f"{CLASS_PREFIX[c]}_{m}"].alias(f"{CLASS_PREFIX[c]}_{m}")
-                  for m in ("kills", "deaths", "damage") for c in CLASSES]
-
-    stage3 = stage2.select(
+    stage5 = stage4.select(
         "id", "time", "json", reason.alias("reason"),
         "success", "map", clean_map_name("map").alias("clean_map"), "total_length",
         "ad_scoring", "raw_red_score", "raw_blue_score", "n_players", "n_names", "has_rounds",
-        F.transform(players, lambda p: F.struct(
-            p["klen"], p["key"], p["steam_id"], p["drops"], p["ubers"], p["heal"]))
+        F.expr("transform(_players, p -> named_struct('klen', p.klen, 'key', p.key, "
+               "'steam_id', p.steam_id, 'drops', p.drops, 'ubers', p.ubers, 'heal', p.heal))")
         .alias("players"),
         "names",
-        F.transform(F.filter(players, _carried_charge), lambda p: p["key"]).alias("medic_keys"),
-        F.transform(players, lambda p: p["steam_id"]).alias("player_ids"),
+        F.expr("transform(filter(_players, p -> p.drops > 0 OR p.ubers > 0), p -> p.key)")
+        .alias("medic_keys"),
+        F.expr("transform(_players, p -> p.steam_id)").alias("player_ids"),
         is_stopwatch_map("map").alias("is_stopwatch"),
-        stopwatch_winner(F.col("_r0"), F.col("_r1"), F.col("_r1_winner")).alias("winner"),
-        stopwatch_winner(F.col("_r0"), F.col("_r1"), F.col("_r1_winner"), corrected=True)
+        F.expr(stopwatch_decision_sql("_sw", "_r1_winner")).alias("winner"),
+        F.expr(stopwatch_decision_sql("_sw", "_r1_winner", corrected=True))
         .alias("winner_corrected"),
         "midfight_red", "midfight_blue",
         *class_cols,
@@ -238,7 +232,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
     red_c, blue_c = team_scores(F.col("is_stopwatch"), F.col("ad_scoring"),
                                 F.col("winner_corrected"), F.col("raw_red_score"),
                                 F.col("raw_blue_score"))
-    out = stage3.withColumns({"red_score": red, "blue_score": blue,
+    out = stage5.withColumns({"red_score": red, "blue_score": blue,
                               "red_score_corrected": red_c, "blue_score_corrected": blue_c})
     rw, bw = win_flags(F.col("red_score"), F.col("blue_score"))
     rwc, bwc = win_flags(F.col("red_score_corrected"), F.col("blue_score_corrected"))

@@ -59,24 +59,19 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder and return it."""
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    path = os.path.join(store_root(spark), "checkpoints")
-    sc.setCheckpointDir(path)
-    return path
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared store for one run of a job."""
     return os.path.join(store_root(spark), "fragledger", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to reliable storage so later stages neither recompute it nor
-    depend on executors that may be lost."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in the shared store and read it back.
+
+    The plan runs once; later stages read the written table (with column pruning and
+    filter pushdown) instead of recomputing it, and no longer depend on executors that
+    may be lost.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
