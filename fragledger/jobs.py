@@ -225,6 +225,26 @@ def rebuild_stats_after_edits(spark: SparkSession, folder: str, store: str | Non
                        os.path.join(root, "medic_stats"))
 
 
+def player_map_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player and clean map: matches played and charge totals."""
+    return stats.player_map_stats(typed_logs(spark, folder))
+
+
+def medic_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player and month of the fetch: medic games, drops and ubers."""
+    return stats.medic_activity_by_month(typed_logs(spark, folder))
+
+
+def class_stats_by_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean map: charge carriers, heals, ubers and win flags from log_class_stats."""
+    return stats.class_stats_by_map(typed_logs(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reject reason and week of the fetch: refused documents."""
+    return stats.quarantine_summary(typed_logs(spark, folder))
+
+
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_distinct_players(typed_logs(spark, folder))
 

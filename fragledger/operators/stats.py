@@ -200,3 +200,54 @@ SELECT steam_id, name, games, ubers, drops, medic_time, dps, dpu, dpg,
        rank() OVER (ORDER BY dpg DESC) AS dpg_rank
 FROM kept
 """
+
+
+def player_map_stats(typed: DataFrame) -> DataFrame:
+    """Per player and clean map ('' and NULL maps left out): matches, the number of logs
+    the player appears in there (once per log, whatever the number of keys), and the sums
+    of their drops, ubers and heals (missing counters as 0). Summed per task before the
+    shuffle, so a hot player or map arrives pre-aggregated."""
+    rows = (accepted(typed)
+            .where(F.col("clean_map").isNotNull() & (F.col("clean_map") != ""))
+            .select("id", F.col("clean_map").alias("map"), F.explode("players").alias("p"))
+            .where(F.col("p.steam_id").isNotNull()))
+    per_log = rows.groupBy("p.steam_id", "map", "id").agg(
+        F.sum(F.coalesce("p.drops", F.lit(0))).alias("drops"),
+        F.sum(F.coalesce("p.ubers", F.lit(0))).alias("ubers"),
+        F.sum(F.coalesce("p.heal", F.lit(0))).alias("heals"))
+    return per_log.groupBy("steam_id", "map").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("drops").alias("drops"),
+        F.sum("ubers").alias("ubers"), F.sum("heals").alias("heals"))
+
+
+def medic_activity_by_month(typed: DataFrame) -> DataFrame:
+    """Per player and calendar month (UTC) of the archived fetch: medic games, drops and
+    ubers, counted from the same medic rows as medic_stats."""
+    rows = (accepted(typed)
+            .select(F.date_trunc("month", F.col("time").cast("timestamp")).cast("date")
+                    .alias("month"),
+                    F.explode(F.filter("players",
+                                       lambda p: (p["drops"] > 0)
+                                       | ((p["ubers"] > 0) & (p["drops"] < 15)))).alias("p")))
+    return rows.groupBy(F.col("p.steam_id").alias("steam_id"), "month").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("p.drops").alias("drops"),
+        F.sum("p.ubers").alias("ubers"))
+
+
+def class_stats_by_map(typed: DataFrame) -> DataFrame:
+    """Per clean map (NULL left out): the charge-carrier rows of log_class_stats summed:
+    carriers (rows), heals, ubers, and the win flags of their matches."""
+    from fragledger.operators.views import log_class_stats
+    rows = log_class_stats(typed).where(F.col("map").isNotNull())
+    return rows.groupBy("map").agg(
+        F.count(F.lit(1)).alias("carriers"), F.sum("heals").alias("heals"),
+        F.sum("ubers").alias("ubers"), F.sum("red_wins").alias("red_wins"),
+        F.sum("blue_wins").alias("blue_wins"))
+
+
+def quarantine_summary(typed: DataFrame) -> DataFrame:
+    """Per reject reason and week of the fetch (the Monday, UTC): refused documents."""
+    refused = typed.where(F.col("reason").isNotNull())
+    week = F.date_trunc("week", F.col("time").cast("timestamp")).cast("date")
+    return refused.groupBy("reason", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("documents"))
