@@ -19,7 +19,7 @@ from fragledger.session import cut_lineage
 from fragledger.operators.parse import ACCEPTED_DOCS_SQL
 from fragledger.operators.views import (LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE, log_map_stats,
                                         log_medic_stats)
-from fragledger.schema import (CLASS_COLUMNS, MAP_STATS_COLUMNS, MEDIC_STATS_COLUMNS,
+from fragledger.schema import (CLASS_COLUMNS, MAP_STATS_COLUMNS,
                                MIN_LEADERBOARD_DROPS, MIN_MEDIC_NAME_COUNT,
                                RANKED_MEDIC_STATS_COLUMNS)
 
