@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.scoring import dpx
 from fragledger.operators.parse import accepted
-from fragledger.operators.ranking import rank_desc
+from fragledger.operators.ranking import value_ranks
 from fragledger.session import cut_lineage
 from fragledger.operators.parse import ACCEPTED_DOCS_SQL
 from fragledger.operators.views import (LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE, log_map_stats,
@@ -121,11 +121,13 @@ def ranked_medic_stats(medic: DataFrame, display: DataFrame,
     drops, dpu, dps and dpg (ties share a rank and leave gaps)."""
     kept = cut_lineage(medic.join(display, "steam_id")
                        .where(~F.col("steam_id").startswith("BOT") & (F.col("drops") > min_drops)))
-    # Each rank reads its input twice (rows and per-range counts); materializing between
-    # measures keeps the plan linear instead of doubling it per measure.
+    # The kept rows are written once; each measure's ranks are computed from them per
+    # distinct value and joined back on that value.
+    board = kept
     for metric in ("drops", "dpu", "dps", "dpg"):
-        kept = cut_lineage(rank_desc(kept, metric, f"{metric}_rank"))
-    return kept.select(*RANKED_MEDIC_STATS_COLUMNS)
+        ranks = value_ranks(kept, metric, f"{metric}_rank").withColumnRenamed(metric, "_value")
+        board = board.join(ranks, board[metric].eqNullSafe(ranks["_value"])).drop("_value")
+    return board.select(*RANKED_MEDIC_STATS_COLUMNS)
 
 
 def approx_distinct_players(typed: DataFrame, rsd: float = 0.005) -> DataFrame:
