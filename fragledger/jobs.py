@@ -240,6 +240,16 @@ def class_stats_by_map(spark: SparkSession, folder: str) -> DataFrame:
     return stats.class_stats_by_map(typed_logs(spark, folder))
 
 
+def name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player and name: first and last fetch time of a log using it, and log count."""
+    return stats.name_history(typed_logs(spark, folder))
+
+
+def map_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean map: shares of matches won by Red, by Blue and drawn."""
+    return stats.map_win_rates(stats.map_stats(typed_logs(spark, folder)))
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per reject reason and week of the fetch: refused documents."""
     return stats.quarantine_summary(typed_logs(spark, folder))

@@ -253,3 +253,25 @@ def quarantine_summary(typed: DataFrame) -> DataFrame:
     week = F.date_trunc("week", F.col("time").cast("timestamp")).cast("date")
     return refused.groupBy("reason", week.alias("week")).agg(
         F.count(F.lit(1)).alias("documents"))
+
+
+def name_history(typed: DataFrame) -> DataFrame:
+    """Per player and name: the first and last fetch time of an accepted log using it, and
+    the number of such logs (each log once, whatever the number of raw keys)."""
+    pairs = F.array_distinct(F.transform(
+        F.filter("names", lambda n: n["steam_id"].isNotNull() & n["name"].isNotNull()),
+        lambda n: F.struct(n["steam_id"].alias("steam_id"), n["name"].alias("name"))))
+    rows = accepted(typed).select("id", "time", F.explode(pairs).alias("n"))
+    return rows.groupBy("n.steam_id", "n.name").agg(
+        F.min("time").alias("first_seen"), F.max("time").alias("last_seen"),
+        F.count(F.lit(1)).alias("logs"))
+
+
+def map_win_rates(maps: DataFrame) -> DataFrame:
+    """Per clean map of map_stats: the share of matches won by Red, by Blue, and drawn."""
+    n = F.col("count").cast("double")
+    return maps.select(
+        "map", "count",
+        (F.col("red_wins") / n).alias("red_win_rate"),
+        (F.col("blue_wins") / n).alias("blue_win_rate"),
+        ((F.col("count") - F.col("red_wins") - F.col("blue_wins")) / n).alias("draw_rate"))

@@ -104,3 +104,27 @@ def test_quarantine_summary(case):
         want[(reason, monday)] += 1
     got = {(r.reason, r.week): r.documents for r in jobs.quarantine_summary(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_name_history(case):
+    spark, folder, model = case
+    want = {}
+    for i, doc in model.docs.items():
+        names = doc.get("names") if isinstance(doc.get("names"), dict) else {}
+        t = model.archived[i][1]
+        for sid, name in {(normalize(k), text(v)) for k, v in names.items()}:
+            if sid is None or name is None:
+                continue
+            first, last, n = want.get((sid, name), (t, t, 0))
+            want[(sid, name)] = (min(first, t), max(last, t), n + 1)
+    got = {(r.steam_id, r.name): (r.first_seen, r.last_seen, r.logs)
+           for r in jobs.name_history(spark, folder).collect()}
+    assert got == want
+
+
+def test_map_win_rates(case):
+    spark, folder, model = case
+    for r in jobs.map_win_rates(spark, folder).collect():
+        m = model.map_stats()[r.map]
+        assert r.red_win_rate == pytest.approx(m["red_wins"] / m["count"])
+        assert r.red_win_rate + r.blue_win_rate + r.draw_rate == pytest.approx(1.0)
