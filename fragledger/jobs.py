@@ -490,35 +490,46 @@ def backfill_log_archives(spark: SparkSession, folder: str, lo: int | None = Non
 
 # Incremental ---------------------------------------------------------------------------
 
-def _split(spark: SparkSession, folder: str):
-    typed = typed_logs(spark, folder)
-    mark = _median_accepted_id(spark, folder)
-    return typed.where(F.col("id") <= mark), typed.where(F.col("id") > mark)
-
-
-def _store_state(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    path = os.path.join(new_run_dir(spark, name), "state")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def merge_medic_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """State over logs up to the median id, stored, then merged with the later logs."""
-    old, new = _split(spark, folder)
-    state = _store_state(spark, "medic_stats", stats.medic_stats(old))
-    return _store_state(spark, "medic_stats", merge.merge_medic_stats(state, new))
+def _merge_job(spark: SparkSession, folder: str, name: str, compute, merge_into,
+               store: str | None) -> DataFrame:
+    """Keep ``name`` in a table store whose commits record the highest log id merged.
 
-
-def merge_player_names(spark: SparkSession, folder: str) -> DataFrame:
-    old, new = _split(spark, folder)
-    state = _store_state(spark, "player_names", stats.player_names(old))
-    return _store_state(spark, "player_names", merge.merge_player_names(state, new))
-
-
-def merge_map_stats(spark: SparkSession, folder: str) -> DataFrame:
-    old, new = _split(spark, folder)
-    state = _store_state(spark, "map_stats", stats.map_stats(old))
-    return _store_state(spark, "map_stats", merge.merge_map_stats(state, new))
+    A new store starts from the statistics of the accepted logs up to the median id; each
+    run then merges the accepted logs above the recorded id and replaces the stored table
+    whole. A rerun with nothing new changes nothing, so no log is counted twice.
+    """
+    typed = typed_logs(spark, folder)
+    table_store = TableStore(spark, store or new_run_dir(spark, name))
+    last = table_store.last_commit()
+    if last is None:
+        mark = _median_accepted_id(spark, folder)
+        first = table_store.write(name, 0, compute(typed.where(F.col("id") <= mark)))
+        table_store.commit(0, {name: first}, {}, {"through": mark})
+        last = table_store.last_commit()
+    new = parse.accepted(typed).where(F.col("id") > last["through"])
+    top = new.agg(F.max("id")).first()[0]
+    if top is not None:
+        number = last["number"] + 1
+        merged = table_store.write(name, number, merge_into(table_store.read(name), new))
+        table_store.commit(number, {name: merged}, {}, {"through": int(top)})
+    return table_store.read(name)
+
+
+def merge_medic_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fold newly archived logs into stored medic statistics (additive upsert per player)."""
+    return _merge_job(spark, folder, "medic_stats", stats.medic_stats, merge.merge_medic_stats,
+                      store)
+
+
+def merge_player_names(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fold newly archived logs into stored name counts (additive upsert per pair)."""
+    return _merge_job(spark, folder, "player_names", stats.player_names,
+                      merge.merge_player_names, store)
+
+
+def merge_map_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fold newly archived logs into stored per-map totals (additive upsert per map)."""
+    return _merge_job(spark, folder, "map_stats", stats.map_stats, merge.merge_map_stats, store)
 
 
 # Continuous maintenance ------------------------------------------------------------------

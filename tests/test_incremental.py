@@ -144,3 +144,20 @@ def test_append_is_idempotent(spark):
     earlier = {r.id for r in raw.where(F.col("time") < F.lit(cutoff)).select("id").collect()}
     assert not {r.id for r in added.collect()} & earlier
     assert _as_set(store.read("archive"), ["id"]) == _as_set(logs, ["id"])
+
+
+def test_merge_jobs_rerun_changes_nothing(spark):
+    folder = data_dir("odd")
+    store = tempfile.mkdtemp(prefix="merge-")
+    first = _as_set(jobs.merge_medic_stats(spark, folder, store), ["steam_id"])
+    again = _as_set(jobs.merge_medic_stats(spark, folder, store), ["steam_id"])
+    full = _as_set(jobs.medic_stats(spark, folder), ["steam_id"])
+    assert first == again == full
+    maps_store = tempfile.mkdtemp(prefix="merge-maps-")
+    assert _as_set(jobs.merge_map_stats(spark, folder, maps_store), ["map"]) == _as_set(
+        jobs.map_stats(spark, folder), ["map"])
+    names_store = tempfile.mkdtemp(prefix="merge-names-")
+    jobs.merge_player_names(spark, folder, names_store)
+    assert _as_set(jobs.merge_player_names(spark, folder, names_store),
+                   ["steam_id", "name"]) == _as_set(jobs.player_names(spark, folder),
+                                                    ["steam_id", "name"])
