@@ -17,7 +17,8 @@ from fragledger.operators.parse import accepted
 from fragledger.operators.ranking import value_ranks
 from fragledger.session import cut_lineage
 from fragledger.operators.parse import ACCEPTED_DOCS_SQL
-from fragledger.operators.views import (LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE, log_map_stats,
+from fragledger.operators.views import (LOG_MAP_STATS_CTE, LOG_MEDIC_STATS_CTE,
+                                        LOG_PLAYER_NAMES_CTE, log_class_stats, log_map_stats,
                                         log_medic_stats)
 from fragledger.schema import (CLASS_COLUMNS, MAP_STATS_COLUMNS,
                                MIN_LEADERBOARD_DROPS, MIN_MEDIC_NAME_COUNT,
@@ -239,7 +240,6 @@ def medic_activity_by_month(typed: DataFrame) -> DataFrame:
 def class_stats_by_map(typed: DataFrame) -> DataFrame:
     """Per clean map (NULL left out): the charge-carrier rows of log_class_stats summed:
     carriers (rows), heals, ubers, and the win flags of their matches."""
-    from fragledger.operators.views import log_class_stats
     rows = log_class_stats(typed).where(F.col("map").isNotNull())
     return rows.groupBy("map").agg(
         F.count(F.lit(1)).alias("carriers"), F.sum("heals").alias("heals"),
@@ -275,3 +275,21 @@ def map_win_rates(maps: DataFrame) -> DataFrame:
         (F.col("red_wins") / n).alias("red_win_rate"),
         (F.col("blue_wins") / n).alias("blue_win_rate"),
         ((F.col("count") - F.col("red_wins") - F.col("blue_wins")) / n).alias("draw_rate"))
+
+_SUMS = ", ".join(f"sum({c}) AS {c}" for c in CLASS_COLUMNS)
+
+MAP_STATS_SQL = ACCEPTED_DOCS_SQL + LOG_MAP_STATS_CTE + f"""
+SELECT map, count(*) AS count, sum(red_wins) AS red_wins, sum(blue_wins) AS blue_wins,
+       sum(red_score) AS red_score, sum(blue_score) AS blue_score,
+       sum(midfight_red) AS midfight_blue, sum(midfight_blue) AS midfight_red,
+       {_SUMS}, sum(length) AS play_time
+FROM lmap WHERE map IS NOT NULL AND map <> '' GROUP BY map
+"""
+
+MAP_STATS_CORRECTED_SQL = ACCEPTED_DOCS_SQL + LOG_MAP_STATS_CTE + f"""
+SELECT map, count(*) AS count, sum(red_wins_c) AS red_wins, sum(blue_wins_c) AS blue_wins,
+       sum(red_score_c) AS red_score, sum(blue_score_c) AS blue_score,
+       sum(midfight_blue) AS midfight_blue, sum(midfight_red) AS midfight_red,
+       {_SUMS}, sum(length) AS play_time
+FROM lmap WHERE map IS NOT NULL AND map <> '' GROUP BY map
+"""

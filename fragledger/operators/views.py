@@ -176,3 +176,198 @@ LOG_PLAYER_NAMES_CTE = """
 
 LOG_MEDIC_STATS_SQL = ACCEPTED_DOCS_SQL + LOG_MEDIC_STATS_CTE + "SELECT * FROM lms\n"
 LOG_PLAYER_NAMES_SQL = ACCEPTED_DOCS_SQL + LOG_PLAYER_NAMES_CTE + "SELECT * FROM lpn\n"
+
+_NORMALIZED_KEY = """CASE WHEN starts_with(key, 'STEAM') THEN
+                CASE WHEN TRY_CAST(substr(key, 9, 1) AS BIGINT) IS NOT NULL
+                      AND TRY_CAST(substr(key, 11) AS BIGINT) IS NOT NULL
+                     THEN '[U:1:' || CAST(TRY_CAST(substr(key, 9, 1) AS BIGINT)
+                                          + 2 * TRY_CAST(substr(key, 11) AS BIGINT) AS VARCHAR) || ']'
+                END
+                ELSE key END"""
+
+# Stopwatch measures of each accepted log, from the first two rounds' events.
+_EVENT_TYPE = '[{"type":"VARCHAR","team":"VARCHAR","point":"BIGINT","time":"BIGINT"}]'
+STOPWATCH_CTE = f"""
+, round_src AS (
+    SELECT id, json,
+           CASE WHEN json_type(json, '$.rounds') IS NOT NULL THEN json_extract(json, '$.rounds')
+                ELSE json_extract(json, '$.info.rounds') END AS r
+    FROM accepted),
+round_events AS (
+    SELECT id,
+           coalesce(json_transform(json_extract(r, '$[0].events'), '{_EVENT_TYPE}'), []) AS e0,
+           coalesce(json_transform(json_extract(r, '$[1].events'), '{_EVENT_TYPE}'), []) AS e1,
+           json_extract_string(r, '$[1].winner') AS w1
+    FROM round_src),
+sw_measures AS (
+    SELECT id, w1,
+           coalesce(list_max(list_transform(list_filter(e0, lambda x: x.type = 'pointcap'),
+                                            lambda x: x.point)), 0) AS c1,
+           coalesce(list_max(list_transform(list_filter(e0, lambda x: x.type = 'pointcap'),
+                                            lambda x: x.time)), 0) AS t1,
+           coalesce(list_max(list_transform(list_filter(e1, lambda x: x.type = 'pointcap'
+                     OR (x.type = 'round_win' AND x.team = 'Blue')), lambda x: x.point)), 0) AS c2r,
+           coalesce(list_max(list_transform(list_filter(e1, lambda x: x.type = 'pointcap'
+                     OR (x.type = 'round_win' AND x.team = 'Blue')), lambda x: x.time)), 0) AS t2r,
+           coalesce(list_min(list_transform(e1, lambda x: x.time)), 0) AS lo,
+           coalesce(list_max(list_transform(e1, lambda x: x.time)), 0) AS hi1,
+           coalesce(list_max(list_transform(e0, lambda x: x.time)), 0) AS hi0
+    FROM round_events),
+sw_adjusted AS (
+    SELECT id, c1, t1,
+           CASE WHEN w1 = 'Blue' AND c2r < c1 THEN c2r + 1 ELSE c2r END AS c2,
+           CASE WHEN lo > t1 THEN t2r - hi1 ELSE t2r END AS t2,
+           CASE WHEN lo > t1 THEN t2r - hi0 ELSE t2r END AS t2c
+    FROM sw_measures),
+winners AS (
+    SELECT id,
+           CASE WHEN c1 > c2 OR (c1 = c2 AND t1 < t2) THEN 'Blue' ELSE 'Red' END AS winner,
+           CASE WHEN c1 > c2 OR (c1 = c2 AND t1 < t2c) THEN 'Blue' ELSE 'Red' END
+               AS winner_corrected
+    FROM sw_adjusted)
+"""
+
+STOPWATCH_MAP_EXPR = ("coalesce(map LIKE 'pl_%' OR map LIKE 'cp_steel%' OR map LIKE 'cp_gravelpit%' "
+                      "OR map LIKE 'cp_dustbowl%' OR map LIKE 'cp_egypt%' "
+                      "OR map LIKE 'cp_degrootkeep%' OR map LIKE 'cp_gorge%' "
+                      "OR map LIKE 'cp_junction%' OR map LIKE 'cp_mossrock%' "
+                      "OR map LIKE 'cp_manor%' OR map LIKE 'cp_snowplow%' OR map LIKE 'cp_alloy%', "
+                      "false)")
+
+SCORES_CTE = f"""
+, scores AS (
+    SELECT a.id,
+           {STOPWATCH_MAP_EXPR} AND coalesce(json_extract_string(a.json, '$.info.AD_scoring'),
+                                             'false') <> 'true' AS by_winner,
+           w.winner, w.winner_corrected,
+           coalesce(a.red_score, 0) AS rec_red, coalesce(a.blue_score, 0) AS rec_blue
+    FROM accepted a JOIN winners w ON w.id = a.id),
+scored AS (
+    SELECT id,
+           CASE WHEN by_winner THEN CAST(winner = 'Red' AS BIGINT) ELSE rec_red END AS red_score,
+           CASE WHEN by_winner THEN CAST(winner = 'Blue' AS BIGINT) ELSE rec_blue END AS blue_score,
+           CASE WHEN by_winner THEN CAST(winner_corrected = 'Red' AS BIGINT) ELSE rec_red END
+               AS red_score_c,
+           CASE WHEN by_winner THEN CAST(winner_corrected = 'Blue' AS BIGINT) ELSE rec_blue END
+               AS blue_score_c
+    FROM scores)
+"""
+
+MIDFIGHTS_CTE = """
+, firstcaps AS (
+    SELECT a.id, json_extract_string(r.value, '$.firstcap') AS cap
+    FROM accepted a, json_each(a.json, '$.rounds') r
+    WHERE json_type(a.json, '$.rounds') = 'ARRAY'),
+midfights AS (
+    SELECT a.id,
+           count(f.cap) FILTER (WHERE f.cap = 'Red') AS midfight_red,
+           count(f.cap) FILTER (WHERE f.cap = 'Blue') AS midfight_blue
+    FROM accepted a LEFT JOIN firstcaps f ON f.id = a.id GROUP BY a.id)
+"""
+
+CLASS_NAMES_CTE = """
+, classes(class, prefix) AS (VALUES ('scout', 'scout'), ('soldier', 'soldier'), ('pyro', 'pyro'),
+    ('demoman', 'demoman'), ('heavyweapons', 'heavy'), ('engineer', 'engineer'),
+    ('medic', 'medic'), ('sniper', 'sniper'), ('spy', 'spy'))
+, class_rows AS (
+    SELECT a.id, json_extract_string(c.value, '$.type') AS class,
+           json_extract_string(c.value, '$.kills') AS k, json_extract_string(c.value, '$.deaths') AS d,
+           json_extract_string(c.value, '$.dmg') AS g
+    FROM accepted a, json_each(a.json, '$.players') p, json_each(p.value, '$.class_stats') c
+    WHERE json_type(a.json, '$.players') = 'OBJECT'
+      AND json_type(p.value, '$.class_stats') = 'ARRAY' AND json_type(c.value) = 'OBJECT')
+, class_sums AS (
+    SELECT a.id, cl.class, cl.prefix,
+           coalesce(sum(CASE WHEN length(r.k) < 3 THEN TRY_CAST(r.k AS BIGINT) END), 0) AS kills,
+           coalesce(sum(CASE WHEN length(r.d) < 3 THEN TRY_CAST(r.d AS BIGINT) END), 0) AS deaths,
+           coalesce(sum(CASE WHEN length(r.g) < 5 THEN TRY_CAST(r.g AS BIGINT) END), 0) AS damage
+    FROM accepted a CROSS JOIN classes cl
+    LEFT JOIN class_rows r ON r.id = a.id AND r.class = cl.class
+    GROUP BY a.id, cl.class, cl.prefix)
+"""
+
+_CLASS_PIVOT = ",\n".join(
+    f"       sum(CASE WHEN cs.prefix = '{CLASS_PREFIX[c]}' THEN cs.{m} END) AS {CLASS_PREFIX[c]}_{col}"
+    for m, col in (("kills", "kills"), ("deaths", "deaths"), ("damage", "damage")) for c in CLASSES)
+
+LOG_MAP_STATS_CTE = (STOPWATCH_CTE + SCORES_CTE + MIDFIGHTS_CTE + CLASS_NAMES_CTE + f"""
+, lmap AS (
+    SELECT a.id, a.clean_map AS map, s.red_score, s.blue_score,
+           CAST(s.red_score > s.blue_score AS BIGINT) AS red_wins,
+           CAST(s.blue_score > s.red_score AS BIGINT) AS blue_wins,
+           s.red_score_c, s.blue_score_c,
+           CAST(s.red_score_c > s.blue_score_c AS BIGINT) AS red_wins_c,
+           CAST(s.blue_score_c > s.red_score_c AS BIGINT) AS blue_wins_c,
+           m.midfight_red, m.midfight_blue,
+{_CLASS_PIVOT},
+           a.total_length AS length
+    FROM accepted a JOIN scored s ON s.id = a.id JOIN midfights m ON m.id = a.id
+    JOIN class_sums cs ON cs.id = a.id
+    GROUP BY a.id, a.clean_map, s.red_score, s.blue_score, s.red_score_c, s.blue_score_c,
+             m.midfight_red, m.midfight_blue, a.total_length)
+""")
+
+_CLASS_COLS = ", ".join(CLASS_COLUMNS)
+
+NORMALIZE_PLAYER_IDS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT p.id, p.key AS raw_key, p.steam_id FROM players p JOIN accepted a ON a.id = p.id
+"""
+
+LOG_PLAYER_LISTS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT a.id,
+       coalesce(list(p.steam_id ORDER BY strlen(p.key), p.key) FILTER (WHERE p.key IS NOT NULL),
+                []) AS players
+FROM accepted a LEFT JOIN players p ON p.id = a.id GROUP BY a.id
+"""
+
+LOG_MEDIC_LISTS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT a.id,
+       coalesce(list(p.key ORDER BY strlen(p.key), p.key) FILTER (WHERE p.key IS NOT NULL), [])
+           AS medics
+FROM accepted a
+LEFT JOIN (SELECT * FROM players WHERE coalesce(drops > 0 OR ubers > 0, false)) p ON p.id = a.id
+GROUP BY a.id
+"""
+
+RAW_PLAYER_KEYS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT p.id, p.steam_id, arg_min(p.key, (strlen(p.key), p.key)) AS raw_key
+FROM players p JOIN accepted a ON a.id = p.id
+WHERE p.steam_id IS NOT NULL GROUP BY p.id, p.steam_id
+"""
+
+CLEAN_MAP_NAMES_SQL = ACCEPTED_DOCS_SQL + """
+SELECT DISTINCT map, clean_map FROM accepted WHERE map IS NOT NULL
+"""
+
+STOPWATCH_MAPS_SQL = ACCEPTED_DOCS_SQL + f"""
+SELECT DISTINCT map, {STOPWATCH_MAP_EXPR} AS is_stopwatch FROM accepted
+"""
+
+STOPWATCH_WINNERS_SQL = ACCEPTED_DOCS_SQL + STOPWATCH_CTE + "SELECT id, winner FROM winners\n"
+STOPWATCH_WINNERS_CORRECTED_SQL = (ACCEPTED_DOCS_SQL + STOPWATCH_CTE
+                                   + "SELECT id, winner_corrected AS winner FROM winners\n")
+
+MATCH_SCORES_SQL = ACCEPTED_DOCS_SQL + STOPWATCH_CTE + SCORES_CTE + """
+SELECT id, red_score, blue_score, CAST(red_score > blue_score AS BIGINT) AS red_wins,
+       CAST(blue_score > red_score AS BIGINT) AS blue_wins
+FROM scored
+"""
+
+MIDFIGHT_WINS_SQL = ACCEPTED_DOCS_SQL + MIDFIGHTS_CTE + "SELECT * FROM midfights\n"
+
+CLASS_TOTALS_SQL = (ACCEPTED_DOCS_SQL + CLASS_NAMES_CTE
+                    + "SELECT id, class, kills, deaths, damage FROM class_sums\n")
+
+LOG_CLASS_STATS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT a.id, a.clean_map AS map, CAST(a.red_score > a.blue_score AS BIGINT) AS red_wins,
+       CAST(a.red_score < a.blue_score AS BIGINT) AS blue_wins, p.heal AS heals, p.ubers,
+       a.total_length AS length
+FROM players p JOIN accepted a ON a.id = p.id
+WHERE coalesce(p.drops > 0 OR p.ubers > 0, false)
+"""
+
+LOG_MAP_STATS_SQL = ACCEPTED_DOCS_SQL + LOG_MAP_STATS_CTE + f"""
+SELECT id, map, red_score, blue_score, red_wins, blue_wins, midfight_red, midfight_blue,
+       {_CLASS_COLS}, length
+FROM lmap
+"""
