@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragledger.functions.players import normalize_steam_id
-from fragledger.operators.parse import accepted
+from fragledger.operators.parse import ACCEPTED_DOCS_SQL, accepted
+from fragledger.operators.stats import (MAP_STATS_SQL, MEDIC_STATS_CTE, PLAYER_NAMES_CTE,
+                                        USER_NAMES_CTE)
+from fragledger.operators.views import LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE
 from fragledger.schema import MEDIC_METRICS, MEDIC_STATS_COLUMNS
 
 _FIELD = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -216,3 +219,49 @@ owners AS (
 SELECT r.request_id, r.url, o.steam_id
 FROM profile_requests r LEFT JOIN owners o ON o.url = r.url
 """
+
+# Reference SQL (DuckDB) over a view named match_logs (and vanity_urls where read), built on
+# the statistics blocks of operators.stats.
+_MEDICS = ACCEPTED_DOCS_SQL + LOG_MEDIC_STATS_CTE + MEDIC_STATS_CTE
+_NAMES = LOG_PLAYER_NAMES_CTE + PLAYER_NAMES_CTE
+
+TOP_MEDICS_SQL = _MEDICS + """
+SELECT CAST(row_number() OVER (ORDER BY drops DESC, steam_id) AS INTEGER) AS position, *
+FROM ms ORDER BY drops DESC, steam_id LIMIT 10
+"""
+
+TOP_NAMES_SQL = ACCEPTED_DOCS_SQL + _NAMES + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, steam_id, name) AS INTEGER) AS position,
+       steam_id, name, count, use_time
+FROM pn ORDER BY count DESC, steam_id, name LIMIT 10
+"""
+
+TOP_MAPS_SQL = MAP_STATS_SQL.replace("SELECT map, count(*) AS count", ", mstats AS (SELECT map, count(*) AS count", 1).rstrip() + """)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, map) AS INTEGER) AS position, map, count,
+       play_time, red_wins, blue_wins
+FROM mstats ORDER BY count DESC, map LIMIT 10
+"""
+
+LOOKUP_PLAYER_STATS_SQL = _MEDICS + _NAMES + USER_NAMES_CTE + """
+, claimed AS (
+    SELECT DISTINCT CASE WHEN starts_with(steam_id, 'STEAM') THEN
+                CASE WHEN TRY_CAST(substr(steam_id, 9, 1) AS BIGINT) IS NOT NULL
+                      AND TRY_CAST(substr(steam_id, 11) AS BIGINT) IS NOT NULL
+                     THEN '[U:1:' || CAST(TRY_CAST(substr(steam_id, 9, 1) AS BIGINT)
+                                          + 2 * TRY_CAST(substr(steam_id, 11) AS BIGINT) AS VARCHAR) || ']'
+                END
+                ELSE steam_id END AS steam_id
+    FROM vanity_urls)
+SELECT ms.*, un.name FROM ms LEFT JOIN un USING (steam_id)
+WHERE ms.steam_id IN (SELECT steam_id FROM claimed)
+"""
+
+PLAYER_PROFILE_SQL = _MEDICS + _NAMES + USER_NAMES_CTE + RESOLVE_VANITY_URLS_SQL.split(
+    "SELECT r.request_id", 1)[0].replace("WITH claims AS (", ", claims AS (", 1) + """
+, ids AS (SELECT steam_id FROM pn UNION SELECT steam_id FROM ms)
+SELECT ids.steam_id, un.name,
+       (SELECT count(*) FROM pn WHERE pn.steam_id = ids.steam_id) AS names_used,
+       ms.games, ms.drops, ms.ubers, ms.medic_time, cu.url AS vanity_url
+FROM ids LEFT JOIN un USING (steam_id) LEFT JOIN ms USING (steam_id)
+LEFT JOIN current_urls cu USING (steam_id)
+"""

@@ -268,12 +268,16 @@ WITH ordered AS (
     SELECT id, json, time,
            row_number() OVER (PARTITION BY id ORDER BY time, json) AS rn
     FROM match_logs),
-archived AS (
+valid AS (
     SELECT id, json, time,
            CASE WHEN json_valid(json) THEN json_type(json) = 'OBJECT' ELSE false END AS is_obj
     FROM ordered WHERE rn = 1),
+archived AS (
+    -- doc is NULL unless the body is a JSON object, so JSON functions applied to it are safe
+    -- in whatever order the planner evaluates them.
+    SELECT id, json, time, is_obj, CASE WHEN is_obj THEN json END AS doc FROM valid),
 doc_fields AS (
-    SELECT id, time, json, is_obj,
+    SELECT id, time, json, doc, is_obj,
            CASE WHEN is_obj THEN json_type(json, '$.players') END AS t_players,
            CASE WHEN is_obj THEN json_type(json, '$.teams') END AS t_teams,
            CASE WHEN is_obj THEN json_type(json, '$.info') END AS t_info,
@@ -303,7 +307,7 @@ entries AS (
            json_type(p.value, '$.drops') AS t_drops, json_extract_string(p.value, '$.drops') AS s_drops,
            json_type(p.value, '$.ubers') AS t_ubers, json_extract_string(p.value, '$.ubers') AS s_ubers,
            json_type(p.value, '$.heal') AS t_heal, json_extract_string(p.value, '$.heal') AS s_heal
-    FROM doc_typed d, json_each(d.json, '$.players') p
+    FROM doc_typed d, json_each(d.doc, '$.players') p
     WHERE d.t_players = 'OBJECT'),
 players AS (
     SELECT id, key,

@@ -293,3 +293,65 @@ SELECT map, count(*) AS count, sum(red_wins_c) AS red_wins, sum(blue_wins_c) AS
        {_SUMS}, sum(length) AS play_time
 FROM lmap WHERE map IS NOT NULL AND map <> '' GROUP BY map
 """
+
+LOG_MEDIC_STATS_CORRECTED_CTE = """
+, lms AS (
+    SELECT p.id, p.steam_id AS steamid, p.drops, p.heal AS heals, p.ubers,
+           a.total_length AS length
+    FROM players p JOIN accepted a ON a.id = p.id
+    WHERE coalesce((p.drops > 0 OR p.ubers > 0) AND p.drops < 15, false))
+"""
+LOG_MEDIC_STATS_CORRECTED_SQL = (ACCEPTED_DOCS_SQL + LOG_MEDIC_STATS_CORRECTED_CTE
+                                 + "SELECT * FROM lms\n")
+MEDIC_STATS_CORRECTED_SQL = (ACCEPTED_DOCS_SQL + LOG_MEDIC_STATS_CORRECTED_CTE + MEDIC_STATS_CTE
+                             + "SELECT * FROM ms\n")
+
+PLAYER_MAP_STATS_SQL = ACCEPTED_DOCS_SQL + """
+, per_log AS (
+    SELECT p.steam_id, a.clean_map AS map, p.id, sum(coalesce(p.drops, 0)) AS drops,
+           sum(coalesce(p.ubers, 0)) AS ubers, sum(coalesce(p.heal, 0)) AS heals
+    FROM players p JOIN accepted a ON a.id = p.id
+    WHERE a.clean_map IS NOT NULL AND a.clean_map <> '' AND p.steam_id IS NOT NULL
+    GROUP BY p.steam_id, a.clean_map, p.id)
+SELECT steam_id, map, count(*) AS matches, sum(drops) AS drops, sum(ubers) AS ubers,
+       sum(heals) AS heals
+FROM per_log GROUP BY steam_id, map
+"""
+
+MEDIC_ACTIVITY_BY_MONTH_SQL = ACCEPTED_DOCS_SQL + """
+SELECT m.steam_id, CAST(date_trunc('month', a.time) AS DATE) AS month, count(*) AS games,
+       sum(m.drops) AS drops, sum(m.ubers) AS ubers
+FROM medic_rows m JOIN accepted a ON a.id = m.id
+GROUP BY m.steam_id, CAST(date_trunc('month', a.time) AS DATE)
+"""
+
+QUARANTINE_SUMMARY_SQL = ACCEPTED_DOCS_SQL + """
+SELECT reason, CAST(date_trunc('week', time) AS DATE) AS week, count(*) AS documents
+FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+NAME_HISTORY_SQL = ACCEPTED_DOCS_SQL + LOG_PLAYER_NAMES_CTE + """
+SELECT l.steam_id, l.name, min(a.time) AS first_seen, max(a.time) AS last_seen,
+       count(DISTINCT l.id) AS logs
+FROM lpn l JOIN accepted a ON a.id = l.id
+WHERE l.steam_id IS NOT NULL AND l.name IS NOT NULL
+GROUP BY l.steam_id, l.name
+"""
+
+CLASS_STATS_BY_MAP_SQL = ACCEPTED_DOCS_SQL + """
+SELECT a.clean_map AS map, count(*) AS carriers, sum(p.heal) AS heals, sum(p.ubers) AS ubers,
+       sum(CAST(a.red_score > a.blue_score AS BIGINT)) AS red_wins,
+       sum(CAST(a.red_score < a.blue_score AS BIGINT)) AS blue_wins
+FROM players p JOIN accepted a ON a.id = p.id
+WHERE coalesce(p.drops > 0 OR p.ubers > 0, false) AND a.clean_map IS NOT NULL
+GROUP BY a.clean_map
+"""
+
+MAP_WIN_RATES_SQL = ACCEPTED_DOCS_SQL + LOG_MAP_STATS_CTE + """
+, ms_maps AS (
+    SELECT map, count(*) AS count, sum(red_wins) AS red_wins, sum(blue_wins) AS blue_wins
+    FROM lmap WHERE map IS NOT NULL AND map <> '' GROUP BY map)
+SELECT map, count, red_wins / count AS red_win_rate, blue_wins / count AS blue_win_rate,
+       (count - red_wins - blue_wins) / count AS draw_rate
+FROM ms_maps
+"""

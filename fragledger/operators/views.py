@@ -157,8 +157,8 @@ LOG_MEDIC_STATS_CTE = """
 LOG_PLAYER_NAMES_CTE = """
 , name_entries AS (
     SELECT a.id, n.key, n.value, a.total_length
-    FROM accepted a, json_each(a.json, '$.names') n
-    WHERE json_type(a.json, '$.names') = 'OBJECT')
+    FROM accepted a, json_each(a.doc, '$.names') n
+    WHERE json_type(a.doc, '$.names') = 'OBJECT')
 , lpn AS (
     SELECT id,
            CASE WHEN starts_with(key, 'STEAM') THEN
@@ -189,9 +189,9 @@ _NORMALIZED_KEY = """CASE WHEN starts_with(key, 'STEAM') THEN
 _EVENT_TYPE = '[{"type":"VARCHAR","team":"VARCHAR","point":"BIGINT","time":"BIGINT"}]'
 STOPWATCH_CTE = f"""
 , round_src AS (
-    SELECT id, json,
-           CASE WHEN json_type(json, '$.rounds') IS NOT NULL THEN json_extract(json, '$.rounds')
-                ELSE json_extract(json, '$.info.rounds') END AS r
+    SELECT id, doc,
+           CASE WHEN json_type(doc, '$.rounds') IS NOT NULL THEN json_extract(doc, '$.rounds')
+                ELSE json_extract(doc, '$.info.rounds') END AS r
     FROM accepted),
 round_events AS (
     SELECT id,
@@ -237,7 +237,7 @@ STOPWATCH_MAP_EXPR = ("coalesce(map LIKE 'pl_%' OR map LIKE 'cp_steel%' OR map L
 SCORES_CTE = f"""
 , scores AS (
     SELECT a.id,
-           {STOPWATCH_MAP_EXPR} AND coalesce(json_extract_string(a.json, '$.info.AD_scoring'),
+           {STOPWATCH_MAP_EXPR} AND coalesce(json_extract_string(a.doc, '$.info.AD_scoring'),
                                              'false') <> 'true' AS by_winner,
            w.winner, w.winner_corrected,
            coalesce(a.red_score, 0) AS rec_red, coalesce(a.blue_score, 0) AS rec_blue
@@ -256,8 +256,8 @@ scored AS (
 MIDFIGHTS_CTE = """
 , firstcaps AS (
     SELECT a.id, json_extract_string(r.value, '$.firstcap') AS cap
-    FROM accepted a, json_each(a.json, '$.rounds') r
-    WHERE json_type(a.json, '$.rounds') = 'ARRAY'),
+    FROM accepted a, json_each(a.doc, '$.rounds') r
+    WHERE json_type(a.doc, '$.rounds') = 'ARRAY'),
 midfights AS (
     SELECT a.id,
            count(f.cap) FILTER (WHERE f.cap = 'Red') AS midfight_red,
@@ -273,8 +273,8 @@ CLASS_NAMES_CTE = """
     SELECT a.id, json_extract_string(c.value, '$.type') AS class,
            json_extract_string(c.value, '$.kills') AS k, json_extract_string(c.value, '$.deaths') AS d,
            json_extract_string(c.value, '$.dmg') AS g
-    FROM accepted a, json_each(a.json, '$.players') p, json_each(p.value, '$.class_stats') c
-    WHERE json_type(a.json, '$.players') = 'OBJECT'
+    FROM accepted a, json_each(a.doc, '$.players') p, json_each(p.value, '$.class_stats') c
+    WHERE json_type(a.doc, '$.players') = 'OBJECT'
       AND json_type(p.value, '$.class_stats') = 'ARRAY' AND json_type(c.value) = 'OBJECT')
 , class_sums AS (
     SELECT a.id, cl.class, cl.prefix,
