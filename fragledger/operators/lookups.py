@@ -265,3 +265,52 @@ SELECT ids.steam_id, un.name,
 FROM ids LEFT JOIN un USING (steam_id) LEFT JOIN ms USING (steam_id)
 LEFT JOIN current_urls cu USING (steam_id)
 """
+
+# Membership lookups with the parameters their jobs derive: the most frequent players,
+# charge carriers, raw keys and clean map (ties to the smallest value).
+_FREQUENT_PLAYERS = """
+, frequent_players AS (
+    SELECT steam_id, count(DISTINCT p.id) AS n FROM players p JOIN accepted a ON a.id = p.id
+    WHERE p.steam_id IS NOT NULL GROUP BY steam_id)
+"""
+
+LOGS_WITH_PLAYERS_SQL = ACCEPTED_DOCS_SQL + _FREQUENT_PLAYERS + """
+, wanted_ids AS (SELECT steam_id FROM frequent_players ORDER BY n DESC, steam_id LIMIT 2)
+SELECT a.id FROM accepted a
+WHERE (SELECT count(*) FROM wanted_ids w
+       WHERE w.steam_id IN (SELECT p.steam_id FROM players p WHERE p.id = a.id))
+      = (SELECT count(*) FROM wanted_ids)
+"""
+
+PLAYER_STAT_HISTORY_SQL = ACCEPTED_DOCS_SQL + _FREQUENT_PLAYERS + """
+, wanted_id AS (SELECT steam_id FROM frequent_players ORDER BY n DESC, steam_id LIMIT 1)
+, firsts AS (
+    SELECT p.id, arg_min(p.key, (strlen(p.key), p.key)) AS raw_key
+    FROM players p JOIN accepted a ON a.id = p.id
+    WHERE p.steam_id = (SELECT steam_id FROM wanted_id) GROUP BY p.id)
+SELECT f.id, f.raw_key, p.drops AS value
+FROM firsts f JOIN players p ON p.id = f.id AND p.key = f.raw_key
+"""
+
+LOGS_WITH_MEDICS_SQL = ACCEPTED_DOCS_SQL + """
+, carriers AS (
+    SELECT p.id, p.key FROM players p JOIN accepted a ON a.id = p.id
+    WHERE coalesce(p.drops > 0 OR p.ubers > 0, false))
+, wanted_key AS (SELECT key FROM carriers GROUP BY key ORDER BY count(*) DESC, key LIMIT 1)
+SELECT DISTINCT id FROM carriers WHERE key = (SELECT key FROM wanted_key)
+"""
+
+LOGS_WITH_PLAYER_ENTRY_SQL = ACCEPTED_DOCS_SQL + """
+, keyed AS (SELECT p.id, p.key FROM players p JOIN accepted a ON a.id = p.id)
+, wanted_key AS (SELECT key FROM keyed GROUP BY key ORDER BY count(*) DESC, key LIMIT 1)
+SELECT DISTINCT id FROM keyed WHERE key = (SELECT key FROM wanted_key)
+"""
+
+FILTER_LOGS_SQL = ACCEPTED_DOCS_SQL + """
+, top_map AS (
+    SELECT clean_map FROM accepted WHERE clean_map IS NOT NULL AND clean_map <> ''
+    GROUP BY clean_map ORDER BY count(*) DESC, clean_map LIMIT 1)
+SELECT id, json_extract_string(doc, '$.success') AS success, clean_map AS map
+FROM accepted
+WHERE json_extract_string(doc, '$.success') = 'true' AND clean_map = (SELECT clean_map FROM top_map)
+"""

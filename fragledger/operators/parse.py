@@ -353,3 +353,14 @@ accepted AS (SELECT * FROM checked WHERE reason IS NULL)
 REJECT_MATCH_LOGS_SQL = ACCEPTED_DOCS_SQL + """
 SELECT id, time, reason FROM checked WHERE reason IS NOT NULL
 """
+
+PARSE_MATCH_LOGS_SQL = ACCEPTED_DOCS_SQL + """
+SELECT id, json_extract_string(doc, '$.success') AS success, map, total_length,
+       json_extract_string(doc, '$.info.AD_scoring') AS ad_scoring, red_score, blue_score,
+       CAST(CASE WHEN json_type(doc, '$.players') = 'OBJECT'
+                 THEN len(json_keys(doc, '$.players')) ELSE 0 END AS INTEGER) AS players,
+       CAST(CASE WHEN json_type(doc, '$.names') = 'OBJECT'
+                 THEN len(json_keys(doc, '$.names')) ELSE 0 END AS INTEGER) AS names,
+       json_type(doc, '$.rounds') IS NOT NULL AS has_rounds
+FROM accepted
+"""
