@@ -355,3 +355,16 @@ SELECT map, count, red_wins / count AS red_win_rate, blue_wins / count AS blue_w
        (count - red_wins - blue_wins) / count AS draw_rate
 FROM ms_maps
 """
+
+# The same statistics with each id's latest fetch archived instead of its first.
+_LATEST_DOCS_SQL = ACCEPTED_DOCS_SQL.replace("ORDER BY time, json)", "ORDER BY time DESC, json DESC)")
+REBUILD_STATS_AFTER_EDITS_SQL = (_LATEST_DOCS_SQL + LOG_MEDIC_STATS_CTE + MEDIC_STATS_CTE
+                                 + "SELECT * FROM ms\n")
+
+SEARCH_MEDIC_NAMES_SQL = MEDIC_NAMES_SQL.replace(
+    "SELECT steam_id, name, count, use_time FROM pn\nWHERE count > 10",
+    ", mn AS (SELECT steam_id, name, count, use_time FROM pn\nWHERE count > 10", 1).rstrip() + """)
+SELECT * FROM mn
+WHERE contains(lower(name), lower((SELECT text FROM name_searches WHERE trim(text) <> ''
+                                   ORDER BY search_id LIMIT 1)))
+"""
