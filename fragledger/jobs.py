@@ -240,6 +240,11 @@ def class_stats_by_map(spark: SparkSession, folder: str) -> DataFrame:
     return stats.class_stats_by_map(typed_logs(spark, folder))
 
 
+def map_stats_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean map and month of the fetch: the per-map counters."""
+    return stats.map_stats_by_month(typed_logs(spark, folder))
+
+
 def name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per player and name: first and last fetch time of a log using it, and log count."""
     return stats.name_history(typed_logs(spark, folder))

@@ -368,3 +368,31 @@ SELECT * FROM mn
 WHERE contains(lower(name), lower((SELECT text FROM name_searches WHERE trim(text) <> ''
                                    ORDER BY search_id LIMIT 1)))
 """
+
+
+def map_stats_by_month(typed: DataFrame) -> DataFrame:
+    """Per clean map and calendar month (UTC) of the archived fetch: the map_stats
+    counters, midfight columns swapped as stored there."""
+    rows = log_map_stats(typed).join(
+        accepted(typed).select("id", F.date_trunc("month", F.col("time").cast("timestamp"))
+                               .cast("date").alias("month")), "id")
+    named = rows.where(F.col("map").isNotNull() & (F.col("map") != ""))
+    out = named.groupBy("map", "month").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum("red_wins").alias("red_wins"), F.sum("blue_wins").alias("blue_wins"),
+        F.sum("red_score").alias("red_score"), F.sum("blue_score").alias("blue_score"),
+        F.sum("midfight_red").alias("midfight_blue"), F.sum("midfight_blue").alias("midfight_red"),
+        *[F.sum(c).alias(c) for c in CLASS_COLUMNS],
+        F.sum("length").alias("play_time"))
+    return out.select("map", "month", *MAP_STATS_COLUMNS[1:])
+
+
+MAP_STATS_BY_MONTH_SQL = ACCEPTED_DOCS_SQL + LOG_MAP_STATS_CTE + f"""
+SELECT l.map, CAST(date_trunc('month', a.time) AS DATE) AS month, count(*) AS count,
+       sum(red_wins) AS red_wins, sum(blue_wins) AS blue_wins, sum(l.red_score) AS red_score,
+       sum(l.blue_score) AS blue_score, sum(midfight_red) AS midfight_blue,
+       sum(midfight_blue) AS midfight_red, {_SUMS}, sum(length) AS play_time
+FROM lmap l JOIN accepted a ON a.id = l.id
+WHERE l.map IS NOT NULL AND l.map <> ''
+GROUP BY l.map, CAST(date_trunc('month', a.time) AS DATE)
+"""
