@@ -462,9 +462,11 @@ def log_text_paths(spark: SparkSession, folder: str, target: str | None = None)
     """Extract every landed zip once, write the members under their shard folders in
     ``target`` (or a fresh folder) and return where each member went."""
     target = target or os.path.join(new_run_dir(spark, "texts"), "texts")
-    members = cut_lineage(extract_log_archives(spark, folder))
-    archives.write_sharded(members, target)
-    return archives.log_text_paths(members)
+    archives.write_sharded(extract_log_archives(spark, folder), target)
+    written = archives.read_sharded(spark, target)
+    shard = F.concat_ws("/", "shard_parent", "shard_leaf")
+    return written.select("path", "member", "id", shard.alias("shard"),
+                          F.concat_ws("/", shard, F.col("member")).alias("log_path"))
 
 
 def backfill_log_archives(spark: SparkSession, folder: str, lo: int | None = None,

@@ -15,6 +15,7 @@ neither loses nor repeats a batch, however the stream is split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,14 +188,16 @@ class ArchiveExtractor:
         number = 0 if last is None else last["number"] + 1
         appended = {t: list((last or {}).get("appended", {}).get(t, []))
                     for t in ("texts", "archive_errors")}
-        members = zips.extract_log_archives(batch)
+        # Unzipped once per batch and kept until both writes are done; a lost partition is
+        # unzipped again from the batch's files.
+        members = zips.extract_log_archives(batch).persist(StorageLevel.MEMORY_AND_DISK)
         folder = self.store.folder("texts", number)
-        stored = self.spark.read.parquet(self.store.write("extracted", number, members))
-        zips.write_sharded(stored, folder)
+        zips.write_sharded(members, folder)
         appended["texts"].append(folder)
         appended["archive_errors"].append(self.store.write(
             "archive_errors", number,
-            stored.where(F.col("error").isNotNull()).select("path", "id", "error")))
+            members.where(F.col("error").isNotNull()).select("path", "id", "error")))
+        members.unpersist()
         self.store.commit(number, {}, appended, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:

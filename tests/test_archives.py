@@ -85,3 +85,22 @@ def test_write_sharded_rerun_replaces(spark, zips):
     row = again.where("id = 2123456").first()
     assert (row.shard_parent, row.shard_leaf) == ("2000000", "2123000")
     assert os.path.isdir(os.path.join(root, "shard_parent=2000000", "shard_leaf=2123000"))
+
+
+def test_log_text_paths_job_matches_extraction(spark):
+    from fragledger import jobs
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    written = {tuple(r) for r in jobs.log_text_paths(spark, folder).collect()}
+    direct = {tuple(r) for r in archives.log_text_paths(jobs.extract_log_archives(spark, folder)).collect()}
+    assert written == direct and written
+
+
+def test_stream_extraction_reports_members_and_errors(spark):
+    from fragledger import jobs
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    streamed = jobs.stream_extract_archives(spark, folder).collect()
+    direct = archives.extract_log_archives(jobs.read_table(spark, folder, "log_archives")).collect()
+    assert {(r.path, r.member, r.error is None) for r in streamed} == {
+        (r.path, r.member, r.error is None) for r in direct}
