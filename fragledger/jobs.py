@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -618,10 +619,12 @@ def archive_cycle(spark: SparkSession, folder: str, store_root: str | None = Non
     maintainer = maintain.StatsMaintainer(spark, os.path.join(root, "archive"))
     last = maintainer.store.last_commit()
     maintainer.apply(logs, 0 if last is None else last.get("batch_id", -1) + 1)
-    members = cut_lineage(archives.extract_log_archives(zips))
+    # Unzipped once and kept until the text layout and the error report are written.
+    members = archives.extract_log_archives(zips).persist(StorageLevel.MEMORY_AND_DISK)
     archives.write_sharded(members, os.path.join(root, "texts"))
     members.where(F.col("error").isNotNull()).select("path", "id", "error").write.mode(
         "overwrite").parquet(os.path.join(root, "archive_errors"))
+    members.unpersist()
     typed = maintainer.table("typed")
     status = ingest.archive_text_status(zips).select("id", "has_text")
     return (typed.select("id", "time", F.col("reason").isNull().alias("accepted"), "reason")
