@@ -10,6 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Texts and nesting of any length are accepted; a VARIANT value itself holds up to 128 MB.
+_JSON_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "1000000"}
+_VARIANT_BYTES = 100_000_000
+
+
+def json_object(body, fields: tuple[str, ...] = ()):
+    """VARIANT of a JSON object text, NULL for any other text.
+
+    Documents too large for one value are reduced to the named top-level ``fields`` first.
+    """
+    looks_like_object = body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*\z")
+    whole = F.from_json(body, "variant", _JSON_LIMITS)
+    if fields:
+        schema = ", ".join(f"{name} variant" for name in fields) + ", _corrupt string"
+        picked = F.from_json(body, schema, {**_JSON_LIMITS, "columnNameOfCorruptRecord": "_corrupt"})
+        whole = F.when(F.octet_length(body) < _VARIANT_BYTES, whole).otherwise(
+            F.when(picked["_corrupt"].isNull(), F.from_json(F.to_json(picked), "variant", _JSON_LIMITS)))
+    return F.when(looks_like_object, whole)
+
 WORD = r"[\p{L}\p{N}]+"
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from fragledger.operators import lookups, merge, parse, search, stats, views
 from fragledger.plans import ingest
 from fragledger.session import configure, cut_lineage, new_run_dir
 from fragledger.sources import archives, listings, match_logs, vanity
-from fragledger.sources.tables import read_table
+from fragledger.sources.tables import read_table, table_version
 from fragledger.streaming import maintain
 from fragledger.streaming.store import TableStore
 
@@ -31,12 +30,14 @@ _TYPED: dict[tuple, DataFrame] = {}
 
 
 def typed_logs(spark: SparkSession, folder: str, latest: bool = False) -> DataFrame:
-    """The typed archive of ``folder``'s match_logs, stored once per session.
+    """The typed archive of ``folder``'s match_logs, stored once per session and again
+    whenever the table's files change.
 
     ``latest=False`` archives each id's first fetch; ``latest=True`` its latest fetch.
     """
     configure(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), latest)
+    key = (spark.sparkContext.applicationId, latest, folder,
+           table_version(spark, folder, "match_logs"))
     if key not in _TYPED:
         logs = match_logs.read_match_logs(spark, folder)
         archived = match_logs.latest_fetches(logs) if latest else match_logs.first_fetches(logs)
@@ -112,6 +113,11 @@ def log_medic_lists(spark: SparkSession, folder: str) -> DataFrame:
     return views.log_medic_lists(typed_logs(spark, folder))
 
 
+def log_medic_lists_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted log, the normalized ids of players who carried a charge."""
+    return views.log_medic_lists_corrected(typed_logs(spark, folder))
+
+
 def raw_player_keys(spark: SparkSession, folder: str) -> DataFrame:
     return views.raw_player_keys(typed_logs(spark, folder))
 
@@ -215,15 +221,15 @@ def ranked_medic_stats(spark: SparkSession, folder: str, store: str | None = Non
 def rebuild_stats_after_edits(spark: SparkSession, folder: str, store: str | None = None
                               ) -> DataFrame:
     """Recount with each match in its latest fetched version, so edited logs replace
-    rather than add: the medic, map and name totals are rewritten under ``store`` (or a
-    fresh folder) and the medic statistics returned."""
-    root = store or new_run_dir(spark, "rebuild")
+    rather than add: new versions of the medic, map and name totals are committed to the table
+    store ``store`` (or a fresh one) and the medic statistics returned."""
+    table_store = TableStore(spark, store or new_run_dir(spark, "rebuild"))
     typed = typed_logs(spark, folder, latest=True)
-    store_table(spark, "map_stats", stats.map_stats(typed), os.path.join(root, "map_stats"))
-    store_table(spark, "player_names", stats.player_names(typed),
-                os.path.join(root, "player_names"))
-    return store_table(spark, "medic_stats", stats.medic_stats(typed),
-                       os.path.join(root, "medic_stats"))
+    number = table_store.next_number()
+    table_store.commit(number, {name: table_store.write(name, number, compute(typed)) for name, compute in
+                                (("medic_stats", stats.medic_stats), ("map_stats", stats.map_stats),
+                                 ("player_names", stats.player_names))}, {})
+    return table_store.read("medic_stats")
 
 
 def player_map_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +395,32 @@ def lookup_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.lookup_player_stats(_medic(spark, folder), _display(spark, folder), claimed)
 
 
+def lookup_maps(spark: SparkSession, folder: str, maps: list[str] | None = None) -> DataFrame:
+    """All-time totals of the given maps; by default the ten most played."""
+    totals = stats.map_stats(typed_logs(spark, folder))
+    maps = [r["map"] for r in lookups.top_maps(totals, 10).collect()] if maps is None else maps
+    return lookups.lookup_rows(totals, maps, "map")
+
+
+def lookup_player_names(spark: SparkSession, folder: str,
+                        pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """How often and how long players used names, for given (player, name) pairs; by default
+    the ten most used."""
+    names = _names(spark, folder)
+    if pairs is None:
+        pairs = [(r["steam_id"], r["name"]) for r in lookups.top_names(names, 10).collect()]
+    return lookups.lookup_rows(names, pairs, "steam_id", "name")
+
+
+def lookup_ranked_medics(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
+    """Leaderboard rows of the given players with their ranks among all medics; by default
+    of the ten medics with most drops."""
+    medic = _medic(spark, folder)
+    if ids is None:
+        ids = [r["steam_id"] for r in medic.orderBy(F.desc("drops"), "steam_id").limit(10).collect()]
+    return lookups.lookup_rows(stats.ranked_medic_stats(medic, _display(spark, folder)), ids, "steam_id")
+
+
 def player_profile(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.player_profile(_names(spark, folder), _display(spark, folder),
                                   _medic(spark, folder), vanity.read_vanity_urls(spark, folder))
@@ -500,26 +532,35 @@ def backfill_log_archives(spark: SparkSession, folder: str, lo: int | None = Non
 
 def _merge_job(spark: SparkSession, folder: str, name: str, compute, merge_into,
                store: str | None) -> DataFrame:
-    """Keep ``name`` in a table store whose commits record the highest log id merged.
+    """Keep ``name`` in a table store beside the ids of the logs it counts.
 
-    A new store starts from the statistics of the accepted logs up to the median id; each
-    run then merges the accepted logs above the recorded id and replaces the stored table
-    whole. A rerun with nothing new changes nothing, so no log is counted twice.
+    A new store starts from the statistics of the logs up to the median accepted id; each run
+    then types and merges the archived logs whose id is not among those counted, however late
+    they came. A rerun with nothing new changes nothing, so no log is counted twice.
     """
-    typed = typed_logs(spark, folder)
+    configure(spark)
     table_store = TableStore(spark, store or new_run_dir(spark, name))
-    last = table_store.last_commit()
-    if last is None:
-        mark = _median_accepted_id(spark, folder)
-        first = table_store.write(name, 0, compute(typed.where(F.col("id") <= mark)))
-        table_store.commit(0, {name: first}, {}, {"through": mark})
-        last = table_store.last_commit()
-    new = parse.accepted(typed).where(F.col("id") > last["through"])
-    top = new.agg(F.max("id")).first()[0]
-    if top is not None:
-        number = last["number"] + 1
+    ids = f"{name}_merged_ids"
+    counted = table_store.read(ids, "id bigint")
+    typed = None
+    if counted is None or table_store.read(name) is None:
+        typed, number = typed_logs(spark, folder), table_store.next_number()
+        early = typed.where(F.col("id") <= _median_accepted_id(spark, folder))
+        table_store.commit(number, {name: table_store.write(name, number, compute(early))},
+                           {ids: [table_store.write(ids, number, early.select("id"))]})
+        counted = table_store.read(ids, "id bigint")
+    if typed is None:
+        fetched = match_logs.read_match_logs(spark, folder).join(counted, "id", "left_anti")
+        new = parse.type_documents(match_logs.first_fetches(fetched)).drop("json")
+        new = cut_lineage(new, f"{name}-new")
+    else:
+        new = typed.join(counted, "id", "left_anti")
+    if not new.isEmpty():
+        number = table_store.next_number()
         merged = table_store.write(name, number, merge_into(table_store.read(name), new))
-        table_store.commit(number, {name: merged}, {}, {"through": int(top)})
+        folders = table_store.last_commit()["appended"][ids]
+        table_store.commit(number, {name: merged},
+                           {ids: folders + [table_store.write(ids, number, new.select("id"))]})
     return table_store.read(name)
 
 
@@ -619,12 +660,11 @@ def archive_cycle(spark: SparkSession, folder: str, store_root: str | None = Non
     maintainer = maintain.StatsMaintainer(spark, os.path.join(root, "archive"))
     last = maintainer.store.last_commit()
     maintainer.apply(logs, 0 if last is None else last.get("batch_id", -1) + 1)
-    # Unzipped once and kept until the text layout and the error report are written.
-    members = archives.extract_log_archives(zips).persist(StorageLevel.MEMORY_AND_DISK)
+    # Unzipped once, for the text layout and the error report.
+    members = cut_lineage(archives.extract_log_archives(zips), "members")
     archives.write_sharded(members, os.path.join(root, "texts"))
     members.where(F.col("error").isNotNull()).select("path", "id", "error").write.mode(
         "overwrite").parquet(os.path.join(root, "archive_errors"))
-    members.unpersist()
     typed = maintainer.table("typed")
     status = ingest.archive_text_status(zips).select("id", "has_text")
     return (typed.select("id", "time", F.col("reason").isNull().alias("accepted"), "reason")

@@ -158,6 +158,15 @@ def lookup_player_stats(medic: DataFrame, display: DataFrame, ids: Iterable[str]
     return rows.join(display, "steam_id", "left").select(*MEDIC_STATS_COLUMNS, "name")
 
 
+def lookup_rows(table: DataFrame, keys: Iterable, *columns: str) -> DataFrame:
+    """Rows of ``table`` whose ``columns`` equal one of ``keys`` exactly: single values, or
+    tuples for several columns. Repeated keys don't repeat rows; keys with a NULL match none."""
+    rows = {key if isinstance(key, tuple) else (key,) for key in keys}
+    wanted = table.sparkSession.createDataFrame(
+        sorted(row for row in rows if None not in row), table.select(*columns).schema)
+    return table.join(wanted, list(columns), "left_semi").select(*table.columns)
+
+
 def current_vanity_urls(vanity: DataFrame) -> DataFrame:
     """(steam_id, url, time): each player's latest claimed URL, ties to the greatest url.
     Ids are normalized first, so both key formats of a player count as one."""

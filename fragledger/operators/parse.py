@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 
 from fragledger.functions.maps import clean_map_name, is_stopwatch_map
 from fragledger.functions.players import normalize_steam_id_sql
+from fragledger.functions.text import json_object
 from fragledger.functions.scoring import (stopwatch_decision_sql, stopwatch_measures_sql,
                                           team_scores, win_flags)
 from fragledger.schema import CLASS_PREFIX, CLASSES
 from fragledger.session import configure
 
+# What is read of a document; the rest, such as chat, may be of any size.
+DOCUMENT_FIELDS = ("success", "info", "teams", "players", "names", "rounds")
+
 _INTEGRAL_DECIMAL = r"^DECIMAL\(\d+,0\)$"
 
 
@@ -138,10 +142,13 @@ def type_documents(archived: DataFrame) -> DataFrame:
     totals.
     """
     configure(archived.sparkSession)
-    body = F.col("json")
-    looks_like_object = (body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*\z"))
-    doc = F.when(looks_like_object, F.try_parse_json(body))
+    doc = json_object(F.col("json"), DOCUMENT_FIELDS)
     stage1 = archived.select("id", "time", "json", doc.alias("v"))
+    own_rounds = f"try_variant_get(v, '$.rounds', '{ROUNDS_TYPE}')"
+    stage1 = stage1.select("*", F.expr(own_rounds).alias("_own_rounds"))
+    stage1 = stage1.select("*", F.expr(
+        f"CASE WHEN try_variant_get(v, '$.rounds', 'variant') IS NOT NULL THEN _own_rounds "
+        f"ELSE try_variant_get(v, '$.info.rounds', '{ROUNDS_TYPE}') END").alias("_rounds"))
 
     v = F.col("v")
     info_v = F.try_variant_get(v, "$.info", "variant")
@@ -151,11 +158,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
     red_v = F.try_variant_get(v, "$.teams.Red.score", "variant")
     blue_v = F.try_variant_get(v, "$.teams.Blue.score", "variant")
     has_rounds = F.try_variant_get(v, "$.rounds", "variant").isNotNull()
-    rounds = (f"CASE WHEN try_variant_get(v, '$.rounds', 'variant') IS NOT NULL "
-              f"THEN try_variant_get(v, '$.rounds', '{ROUNDS_TYPE}') "
-              f"ELSE try_variant_get(v, '$.info.rounds', '{ROUNDS_TYPE}') END")
-    firstcaps = (f"transform(coalesce(try_variant_get(v, '$.rounds', '{ROUNDS_TYPE}'), array()), "
-                 f"r -> r.firstcap)")
+    firstcaps = "transform(coalesce(_own_rounds, array()), r -> r.firstcap)"
 
     stage2 = stage1.select(
         "id", "time", "json",
@@ -175,9 +178,9 @@ def type_documents(archived: DataFrame) -> DataFrame:
         F.when(v.isNotNull(), has_rounds).alias("has_rounds"),
         F.expr(PLAYERS_SQL).alias("_players"),
         F.expr(NAMES_SQL).alias("names"),
-        F.expr(stopwatch_measures_sql(f"get({rounds}, 0).events", f"get({rounds}, 1).events"))
+        F.expr(stopwatch_measures_sql("get(_rounds, 0).events", "get(_rounds, 1).events"))
         .alias("_sw"),
-        F.expr(f"get({rounds}, 1).winner").alias("_r1_winner"),
+        F.expr("get(_rounds, 1).winner").alias("_r1_winner"),
         F.expr(f"CAST(size(filter({firstcaps}, x -> x = 'Red')) AS BIGINT)").alias("midfight_red"),
         F.expr(f"CAST(size(filter({firstcaps}, x -> x = 'Blue')) AS BIGINT)").alias("midfight_blue"),
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fragledger.session import cut_lineage
+
 
 def value_ranks(df: DataFrame, metric: str, out: str,
                 num_partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,9 @@ def value_ranks(df: DataFrame, metric: str, out: str,
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(metric).agg(F.count(F.lit(1)).alias("_rows"))
     order = F.col(metric).desc_nulls_last()
-    ranged = counts.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    # Range borders are sampled, so the ranges are stored: planned twice, they could differ.
+    ranged = cut_lineage(counts.repartitionByRange(n, order)
+                         .withColumn("_range", F.spark_partition_id()), "ranges")
     greater_here = Window.partitionBy("_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_rows").over(greater_here), F.lit(0)))

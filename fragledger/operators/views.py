@@ -42,7 +42,7 @@ def log_player_names(typed: DataFrame) -> DataFrame:
     rows = accepted(typed).select("id", "total_length", F.explode("names").alias("n"))
     return rows.select(
         "id", F.col("n.steam_id").alias("steam_id"), F.col("n.name").alias("name"),
-        F.col("total_length").cast("int").alias("length"))
+        F.col("total_length").try_cast("int").alias("length"))
 
 
 def normalize_player_ids(typed: DataFrame) -> DataFrame:
@@ -61,6 +61,12 @@ def log_medic_lists(typed: DataFrame) -> DataFrame:
     return accepted(typed).select("id", F.col("medic_keys").alias("medics"))
 
 
+def log_medic_lists_corrected(typed: DataFrame) -> DataFrame:
+    """(id, medics): normalized ids of the players in :func:`log_medic_lists`, in key order."""
+    carried = F.filter("players", lambda p: (p["drops"] > 0) | (p["ubers"] > 0))
+    return accepted(typed).select("id", F.transform(carried, lambda p: p["steam_id"]).alias("medics"))
+
+
 def raw_player_keys(typed: DataFrame) -> DataFrame:
     """(id, steam_id, raw_key): per accepted log and distinct normalized id, the first key
     in key order that normalizes to it."""

@@ -42,39 +42,27 @@ def settled_log_ids(responses: DataFrame, min_age_seconds: int = SETTLE_SECONDS)
             .select("response_id", "fetched_at", F.col("first.id").alias("settled_id")))
 
 
-def _minute(c: Column) -> Column:
-    return F.floor(_utc(c) / F.lit(60_000_000)).cast("bigint")
-
-
 def archive_marks(responses: DataFrame, logs: DataFrame) -> DataFrame:
     """(response_id, mark): per response, the greatest archived id fetched strictly before
     the response's fetched_at, or 0.
 
-    An as-of lookup built from equi-joins: fetches are reduced to the greatest id per
-    minute, a running maximum is carried over a dense calendar of minutes (its size is
-    bounded by the time span, not by the data), and only the rows of the response's own
-    minute are compared one by one.
+    Fetches and responses are put in order of time within each day, where a running maximum
+    is carried along; the maximum of all earlier days is added from one row for each day.
     """
-    per_time = logs.groupBy("time").agg(F.max("id").alias("max_id"))
-    per_minute = per_time.groupBy(_minute(F.col("time")).alias("minute")).agg(
-        F.max("max_id").alias("max_id"))
-    resp = responses.select("response_id", "fetched_at", _minute(F.col("fetched_at")).alias("minute"))
-    bounds = per_minute.select("minute").unionByName(resp.select("minute")).agg(
-        F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    calendar = expand_ranges(bounds, "lo", "hi", "minute").select("minute")
-    running = (calendar.join(per_minute, "minute", "left")
-               .select("minute", F.max("max_id").over(
-                   Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0))
-                   .alias("upto")))
-    before = resp.join(running.select((F.col("minute") + 1).alias("minute"), "upto"),
-                       "minute", "left")
-    same = (resp.join(per_time.select(_minute(F.col("time")).alias("minute"), "time", "max_id"),
-                      "minute")
-            .where(_utc(F.col("time")) < _utc(F.col("fetched_at")))
-            .groupBy("response_id").agg(F.max("max_id").alias("same")))
-    return (before.join(same, "response_id", "left")
-            .select("response_id",
-                    F.coalesce(F.greatest("upto", "same"), F.lit(0).cast("bigint")).alias("mark")))
+    fetches = logs.groupBy("time").agg(F.max("id").alias("id"))
+    points = (fetches.select("time", "id", F.lit(None).cast("bigint").alias("response_id"))
+              .union(responses.select("fetched_at", F.lit(None).cast("bigint"), "response_id"))
+              .withColumn("day", F.to_date("time")))
+    # A response comes before the fetches of its own instant.
+    in_day = (Window.partitionBy("day").orderBy("time", F.col("response_id").isNull())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    so_far = (points.withColumn("same_day", F.max("id").over(in_day))
+              .where(F.col("response_id").isNotNull()))
+    days = points.groupBy("day").agg(F.max("id").alias("id")).select(
+        "day", F.max("id").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("earlier"))
+    mark = F.coalesce(F.greatest("same_day", "earlier"), F.lit(0).cast("bigint"))
+    return so_far.join(days, "day").select("response_id", mark.alias("mark"))
 
 
 def pending_log_ids(responses: DataFrame, logs: DataFrame, corrected: bool = False) -> DataFrame:

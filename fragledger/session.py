@@ -49,13 +49,14 @@ def store_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write: the cluster's checkpoint folder.
 
     ``spark.checkpoint.dir`` names a folder every executor can reach. When a session has
-    none (a single-machine test run), the warehouse folder is used instead.
+    none, the warehouse folder is used instead, but only on a local master: on a cluster it
+    may be each machine's own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 

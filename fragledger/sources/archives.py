@@ -38,71 +38,42 @@ def archive_id(path) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def _open(content: bytes | None):
-    """Open bytes as a zip archive, or return the error message."""
+def _members(content: bytes | None) -> tuple[list[tuple[str, bytes]], str | None]:
+    """(members with their content, error). An archive is readable if every member is; damage
+    can surface as almost any exception, so each one makes the archive an error, not the job."""
     if content is None:
-        return None, "no content"
+        return [], "no content"
     try:
-        return zipfile.ZipFile(io.BytesIO(content)), None
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError) as exc:
-        return None, f"{type(exc).__name__}: {exc}" or "unreadable archive"
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            return [(i.filename, archive.read(i)) for i in archive.infolist() if not i.is_dir()], None
+    except Exception as exc:
+        return [], f"{type(exc).__name__}: {exc}"
+
+
+def _archives(batches: Iterator[pa.RecordBatch]):
+    for batch in batches:
+        for path, log_id, content in zip(*(batch.column(c).to_pylist() for c in ("path", "id", "content"))):
+            yield path, log_id, *_members(content)
 
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("path", pa.string()), ("id", pa.int64()), ("member", pa.string()),
                         ("content", pa.binary()), ("error", pa.string())])
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        ids = batch.column("id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, log_id, content in zip(paths, ids, contents):
-            rows = {"path": [], "id": [], "member": [], "content": [], "error": []}
-            archive, error = _open(content)
-            if archive is None:
-                rows["path"].append(path)
-                rows["id"].append(log_id)
-                rows["member"].append(None)
-                rows["content"].append(None)
-                rows["error"].append(error)
-            else:
-                try:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        rows["path"].append(path)
-                        rows["id"].append(log_id)
-                        rows["member"].append(info.filename)
-                        rows["content"].append(archive.read(info))
-                        rows["error"].append(None)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError,
-                        NotImplementedError) as exc:
-                    rows = {"path": [path], "id": [log_id], "member": [None], "content": [None],
-                            "error": [f"{type(exc).__name__}: {exc}"]}
-            if rows["path"]:
-                yield pa.RecordBatch.from_pydict(rows, schema=schema)
+    for path, log_id, members, error in _archives(batches):
+        rows = [(path, log_id, name, data, None) for name, data in members]
+        if error is not None:
+            rows = [(path, log_id, None, None, error)]
+        if rows:
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
 
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("path", pa.string()), ("id", pa.int64()), ("readable", pa.bool_()),
                         ("members", pa.list_(pa.string())), ("error", pa.string())])
-    for batch in batches:
-        rows = {"path": [], "id": [], "readable": [], "members": [], "error": []}
-        for path, log_id, content in zip(batch.column("path").to_pylist(),
-                                         batch.column("id").to_pylist(),
-                                         batch.column("content").to_pylist()):
-            archive, error = _open(content)
-            members = None
-            if archive is not None:
-                try:
-                    members = [i.filename for i in archive.infolist() if not i.is_dir()]
-                except (zipfile.BadZipFile, OSError, ValueError) as exc:
-                    archive, error = None, f"{type(exc).__name__}: {exc}"
-            rows["path"].append(path)
-            rows["id"].append(log_id)
-            rows["readable"].append(archive is not None)
-            rows["members"].append(members)
-            rows["error"].append(error)
-        yield pa.RecordBatch.from_pydict(rows, schema=schema)
+    for path, log_id, members, error in _archives(batches):
+        names = None if error else [name for name, _ in members]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (
+            path, log_id, error is None, names, error)))], schema)
 
 
 def extract_log_archives(archives: DataFrame) -> DataFrame:
@@ -113,8 +84,8 @@ def extract_log_archives(archives: DataFrame) -> DataFrame:
 
 
 def list_log_archives(archives: DataFrame) -> DataFrame:
-    """(path, id, readable, members, error) per archive, reading only the zip directory;
-    member contents are never decompressed or moved."""
+    """(path, id, readable, members, error) per archive. Members are read to check them, but
+    only their names are returned."""
     src = archives.select("path", archive_id("path").alias("id"), "content")
     return src.mapInArrow(_list_members, LISTING_SCHEMA)
 

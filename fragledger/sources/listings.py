@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragledger.functions.text import json_object
 from fragledger.session import configure
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
     configure(responses.sparkSession)
-    body = F.col("body")
-    looks_like_object = body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*\z")
-    v = F.when(looks_like_object, F.try_parse_json(body))
-    return responses.select("*", v.alias("_v"))
+    return responses.select("*", json_object(F.col("body")).alias("_v"))
 
 
 def _usable(v) -> F.Column:

@@ -24,7 +24,7 @@ def read_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     """Load landed match documents from ``path``.
 
     ``fmt="parquet"`` reads (id, json, time) rows. ``fmt="text"`` reads one document per
-    file named ``<id>.json`` (or ``log_<id>.json``), the id taken from the file name and
+    file named ``<id>.json`` (or ``log_<id>.json``), other files left out; the id taken from the file name and
     the ingest time from the file's modification time.
     """
     if fmt == "parquet":
@@ -32,9 +32,10 @@ def read_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     raw = spark.read.option("wholetext", "true").text(path)
     name = F.col("_metadata.file_name")
     return raw.select(
-        F.regexp_extract(name, r"(\d+)\.json$", 1).cast("bigint").alias("id"),
+        F.regexp_extract(name, r"(\d+)\.json$", 1).try_cast("bigint").alias("id"),
         F.col("value").alias("json"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("time"))
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("time")).where(
+        "id IS NOT NULL")
 
 
 def first_fetches(logs: DataFrame) -> DataFrame:

@@ -7,6 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Names, sizes and change times of a table's files, which tell whether it has changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``. Column pruning and filters reach the scan."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))

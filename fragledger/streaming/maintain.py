@@ -15,12 +15,12 @@ neither loses nor repeats a batch, however the stream is split.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragledger.operators import merge, parse, stats
 from fragledger.plans import ingest
+from fragledger.session import cut_lineage
 from fragledger.sources import archives as zips
 from fragledger.sources.listings import listing_errors
 from fragledger.sources.match_logs import first_fetches
@@ -108,15 +108,16 @@ def append_to_archive(store: TableStore, batch: DataFrame, batch_key: str) -> Da
     return spark.read.schema(MATCH_LOG_SCHEMA).parquet(folders[-1])
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | None = None) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | None = None):
     """Run ``handler(batch_df, batch_id)`` over ``stream``. With ``trigger=None`` the query
     processes everything available and stops; otherwise it runs every ``trigger``
-    (for example ``"300 seconds"``) until stopped."""
+    (for example ``"300 seconds"``) until stopped. Returns the streaming query, on which to wait for its end or its error."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     query = writer.start()
     if trigger is None:
         query.awaitTermination()
+    return query
 
 
 def file_stream(spark: SparkSession, source: str, schema: str, pattern: str | None = None,
@@ -137,7 +138,7 @@ def maintain_stats(spark: SparkSession, source: str, store_root: str, checkpoint
     """Stream landed match-log Parquet files in ``source`` into the store at ``store_root``."""
     maintainer = StatsMaintainer(spark, store_root)
     stream = file_stream(spark, source, MATCH_LOG_SCHEMA, pattern, max_files_per_trigger)
-    run_stream(stream, maintainer.apply, checkpoint, trigger)
+    maintainer.query = run_stream(stream, maintainer.apply, checkpoint, trigger)
     return maintainer
 
 
@@ -170,7 +171,7 @@ def stream_pending_ids(spark: SparkSession, source: str, logs: DataFrame, store_
     """Stream landed listing-response files in ``source``; ``logs`` is the archive."""
     planner = PendingIdPlanner(spark, store_root, logs)
     stream = file_stream(spark, source, LISTING_SCHEMA, pattern, max_files_per_trigger)
-    run_stream(stream, planner.apply, checkpoint, trigger)
+    planner.query = run_stream(stream, planner.apply, checkpoint, trigger)
     return planner
 
 
@@ -188,16 +189,13 @@ class ArchiveExtractor:
         number = 0 if last is None else last["number"] + 1
         appended = {t: list((last or {}).get("appended", {}).get(t, []))
                     for t in ("texts", "archive_errors")}
-        # Unzipped once per batch and kept until both writes are done; a lost partition is
-        # unzipped again from the batch's files.
-        members = zips.extract_log_archives(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        members = cut_lineage(zips.extract_log_archives(batch), "members")  # unzipped once
         folder = self.store.folder("texts", number)
         zips.write_sharded(members, folder)
         appended["texts"].append(folder)
         appended["archive_errors"].append(self.store.write(
             "archive_errors", number,
             members.where(F.col("error").isNotNull()).select("path", "id", "error")))
-        members.unpersist()
         self.store.commit(number, {}, appended, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
@@ -229,5 +227,5 @@ def stream_extract_archives(spark: SparkSession, source: str, store_root: str, c
     """Stream landed zip-file tables in ``source`` into the sharded text layout."""
     extractor = ArchiveExtractor(spark, store_root)
     stream = file_stream(spark, source, ARCHIVE_FILE_SCHEMA, pattern, max_files_per_trigger)
-    run_stream(stream, extractor.apply, checkpoint, trigger)
+    extractor.query = run_stream(stream, extractor.apply, checkpoint, trigger)
     return extractor

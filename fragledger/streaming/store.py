@@ -42,9 +42,12 @@ class TableStore:
 
     def commit(self, number: int, tables: dict[str, str], appended: dict[str, list[str]],
                extra: dict | None = None) -> None:
-        """Record commit ``number``: the current folder of each replaced table and the full
-        list of committed folders of each appended table."""
-        record = {"number": number, "tables": tables, "appended": appended, **(extra or {})}
+        """Record commit ``number``: the new folder of each replaced table and the full list of
+        committed folders of each appended table. Whatever the last commit recorded besides
+        stays, so jobs that share a store keep each other's tables and marks."""
+        last = self.last_commit() or {}
+        record = {**last, "number": number, "tables": {**last.get("tables", {}), **tables},
+                  "appended": {**last.get("appended", {}), **appended}, **(extra or {})}
         final = self._Path(f"{self._commit_dir()}/{number}.json")
         tmp = self._Path(f"{self._commit_dir()}/.{number}.json.tmp")
         self._fs.mkdirs(self._Path(self._commit_dir()))
@@ -67,6 +70,10 @@ class TableStore:
         reader.close()
         return json.loads("\n".join(lines))
 
+    def next_number(self) -> int:
+        last = self.last_commit()
+        return 0 if last is None else last["number"] + 1
+
     # Tables ---------------------------------------------------------------------------
 
     def folder(self, table: str, number: int) -> str:
