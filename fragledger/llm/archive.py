@@ -39,10 +39,16 @@ RECORD = ("key string, record_id string, record_type string, refers_to string, u
           "payload_bytes long, payload_digest string, payload binary")
 
 
+# Archived bytes that one task looks up and reads.
+TASK_BYTES = 32 << 20
+
+
 @dataclass
 class Archive:
-    """Where an archive's index is: one row per shard with its first and last key."""
+    """Where an archive's index is, one row per shard with its first and last key, and into how
+    many tasks reading all of the archive should be split."""
     shards: DataFrame
+    tasks: int
 
 
 def url_key(url: Column) -> Column:
@@ -169,8 +175,10 @@ def write_archive(pages: DataFrame, folder: str | None = None, key: str = "page_
 
     captures = stored(rows.withColumn("key", url_key(F.col("url"))).mapInArrow(write_records, CAPTURE), "captures")
     order = ["key", "file", "offset"]
-    shards = captures.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_blocks, BLOCK)
-    return Archive(stored(shards, "shards"))
+    size = captures.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    shards = captures.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write_blocks, BLOCK)
+    return Archive(stored(shards, "shards"), tasks)
 
 
 def find(blocks: list, key: str) -> range:
@@ -236,7 +244,7 @@ def lookup(archive: Archive, urls: DataFrame, url: str = "url") -> DataFrame:
 
     keys = urls.select(url_key(F.col(url)).alias("key")).distinct()
     placed = keys.mapInArrow(choose_shards, "shard string, key string")
-    captures = (placed.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key")
+    captures = (placed.repartitionByRange(archive.tasks, "shard", "key").sortWithinPartitions("shard", "key")
                 .mapInArrow(search_blocks, CAPTURE))
-    return (captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    return (captures.repartitionByRange(archive.tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(read_records, RECORD))
