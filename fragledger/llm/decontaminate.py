@@ -8,6 +8,7 @@ document, and comparing the words settles the rest. All steps are built-in Spark
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from fragledger.llm.runtime import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Windows broadcast at once. Longer lists are joined block by block, each under this bound.
+# Windows or words broadcast at once. Longer lists are joined block by block, so that no
+# document's words are ever shuffled.
 BLOCK = 200_000
 
 
@@ -30,6 +32,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def blocks(table: DataFrame, column: str) -> list[DataFrame]:
+    """A stored table in parts of about ``BLOCK`` rows, marked for broadcasting."""
+    n = max(1, ceil(table.count() / BLOCK))
+    return [F.broadcast(table.where(F.pmod(F.xxhash64(column), F.lit(n)) == i)) for i in range(n)]
+
+
 def item_windows(benchmark: DataFrame, item: str, text: str, size: int) -> DataFrame:
     """(window, items): the distinct windows of all items, each with the items that have it.
     An item of fewer words, but not none, is one window."""
@@ -45,11 +53,12 @@ def item_windows(benchmark: DataFrame, item: str, text: str, size: int) -> DataF
 def rarest_words(documents: DataFrame, windows: DataFrame, text: str) -> DataFrame:
     """``windows`` with the key and the place of each window's rarest word in ``documents``.
     The counts cover every document; ties go to the longer word."""
-    used = windows.select(F.explode("window").alias("word")).distinct().select(
-        F.lower("word").alias("key")).distinct()
-    counts = (documents.select(F.explode(words(F.col(text))).alias("word"))
-              .select(F.lower("word").alias("key")).join(used, "key", "left_semi")
-              .groupBy("key").count())
+    used = stored(windows.select(F.explode("window").alias("word"))
+                  .select(F.lower("word").alias("key")).distinct(), "item-words")
+    spoken = (documents.select(F.explode(words(F.col(text))).alias("word"))
+              .select(F.lower("word").alias("key")))
+    counts = reduce(DataFrame.unionAll, [spoken.join(part, "key").groupBy("key").count()
+                                         for part in blocks(used, "key")])
     placed = (windows.select("id", F.posexplode("window").alias("place", "word"))
               .withColumn("key", F.lower("word")).join(counts, "key", "left"))
     rank = F.struct(F.coalesce("count", F.lit(0)), -F.char_length("word"), "place", "key")
@@ -75,20 +84,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
                    .select("place", F.col("key").alias("rarest"), "items",
                            F.size("window").alias("length"),
                            F.array_join("window", " ").alias("passage")), "keyed-windows")
-    blocks = max(1, ceil(keyed.count() / BLOCK))
     tokens = source.select("key", words(F.col("text")).alias("words"))
     placed = (tokens.select("key", "words", F.posexplode("words").alias("at", "word"))
               .withColumn("word", F.lower("word")))
-    found = None
-    for block in range(blocks):
-        part = keyed.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block)
-        start, length = F.col("at") - F.col("place"), F.col("length")
-        fits = (start >= 0) & (start + length <= F.size("words"))
-        same = lower_ascii(F.array_join(F.slice("words", start + 1, length), " ")) == F.col("passage")
-        hits = (placed.join(F.broadcast(part), F.col("word") == F.col("rarest"))
-                .where(F.when(fits, same))
-                .select("key", start.alias("start"), (start + length).alias("end"), "items"))
-        found = hits if found is None else found.unionAll(hits)
+    start, length = F.col("at") - F.col("place"), F.col("length")
+    fits = (start >= 0) & (start + length <= F.size("words"))
+    same = lower_ascii(F.array_join(F.slice("words", start + 1, length), " ")) == F.col("passage")
+    found = reduce(DataFrame.unionAll, [
+        placed.join(part, F.col("word") == F.col("rarest")).where(F.when(fits, same))
+        .select("key", start.alias("start"), (start + length).alias("end"), "items")
+        for part in blocks(keyed, "passage")])
 
     def cover(state: Column, span: Column) -> Column:
         fresh = F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], state["end"]))
