@@ -97,8 +97,7 @@ def held_out() -> Column:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> tuple:
     """A model of ``labels.quality`` from all labelled documents that are not held out."""
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return quality.train(documents.where(~held_out()).select("doc_id", "text").join(known, "doc_id"))
+    return quality.train(documents.where(~held_out()), labels.where(~held_out()), label="quality")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragledger.llm.runtime import bounded_batches, ship
+from fragledger.llm.runtime import bounded_batches, ship, stored
 from fragledger.llm.textbytes import (BASE, NOT_SPACE, gram_hashes, hashes, later, mix, owner,
                                       pieces, spans, sum_by, windows)
 
@@ -110,22 +110,25 @@ def score(column: pa.Array, folded: np.ndarray, bias: float) -> np.ndarray:
     return np.concatenate(out)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label",
-          most: int = MOST_EXAMPLES) -> tuple[np.ndarray, float]:
-    """A folded model learned from the rows of ``labelled``.
+def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+          label: str = "label", most: int = MOST_EXAMPLES) -> tuple[np.ndarray, float]:
+    """A folded model learned from the texts of ``documents`` that ``labels`` marks 0 or 1.
 
-    Only labels 0 and 1 count, and null texts are left out. Without rows of both labels, every
+    At most ``most`` labelled keys are drawn, by their hash, before any text is read; of rows
+    that repeat a key, one counts. Null texts are left out. Without texts of both labels, every
     text scores the smoothed share of label 1 among those there are.
     """
-    bounded_batches(labelled.sparkSession)
+    bounded_batches(documents.sparkSession)
 
     @F.arrow_udf("buckets array<int>, weights array<float>")
     def bags(column: pa.Array) -> pa.Array:
         return bag(column)
 
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-            .select(F.col(text).alias("text"), F.col(label).alias("label"),
-                    F.xxhash64(F.col(text)).alias("order")).orderBy("order", "label").limit(most))
+    marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(
+        F.col(key).alias("key")).agg(F.max(label).alias("label"))
+    drawn = stored(marked.orderBy(F.xxhash64("key"), "key").limit(most), "examples")
+    rows = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
+            .join(F.broadcast(drawn), "key").dropDuplicates(["key"]).orderBy("key"))
     table = rows.select("label", bags("text").alias("bag")).toArrow()
     labels = table["label"].to_pylist()
     examples = []

@@ -126,13 +126,14 @@ def test_contamination_matches_brute_force(spark, texts):
 def test_quality_model_separates_held_out_texts(spark):
     good = [sentence(i, 40) for i in range(60)]
     bad = [sentence(i, 40).replace(" ", "&& ") for i in range(100, 160)]
-    labelled = spark.createDataFrame([(t, 1) for t in good[:40]] + [(t, 0) for t in bad[:40]] + [(None, 1)],
-                                     "text string, label int")
-    model = quality.train(labelled)
+    known = table(spark, good[:40] + bad[:40] + [None])
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)] + [(80, 1), (81, 0), (None, 0)],
+                                   "doc_id long, label int")
+    model = quality.train(known, labels)
     rows = quality.quality_scores(table(spark, good[40:] + bad[40:] + ODD), model).orderBy("doc_id").collect()
     assert all(r["score"] > 0.5 for r in rows[:20]) and all(r["score"] < 0.5 for r in rows[20:40])
     assert all(0 <= r["score"] <= 1 for r in rows)
-    only_good = quality.train(labelled.where("label = 1"))
+    only_good = quality.train(known, labels.where("label = 1"))
     assert quality.quality_scores(table(spark, ["any"]), only_good).first()["score"] > 0.9
 
 
