@@ -6,7 +6,8 @@ by the same role becomes one message, whose turns stay apart by a boundary mark:
     <|start|>user\\nfirst turn<|turn|>second turn<|end|><|start|>assistant\\nanswer<|end|>
 
 Marks begin with ``<|``. Inside roles and texts a backslash is doubled and ``<|`` becomes
-``<\\|``, so no text can pose as a mark and every text can be read back exactly.
+``<\\|``, so no text can pose as a mark and every text can be read back exactly. A line break
+inside a role becomes ``<\\n``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
 
 
+def escape_role(role: Column) -> Column:
+    return F.replace(escape(role), F.lit("\n"), F.lit("<\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(role, F.lit("<\\n"), F.lit("\n")))
+
+
 def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn",
                          role: str = "role", text: str = "text",
                          trained: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -44,7 +53,7 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
 
     def piece(t: Column, i: Column) -> Column:
         before = F.get(F.col("turns"), i - 1)
-        head = F.concat(F.lit(START), escape(t["role"]), F.lit("\n"))
+        head = F.concat(F.lit(START), escape_role(t["role"]), F.lit("\n"))
         mark = (F.when(i == 0, head).when(before["role"] == t["role"], F.lit(TURN))
                 .otherwise(F.concat(F.lit(END), head)))
         return F.struct(mark.alias("mark"), escape(t["text"]).alias("body"),
@@ -74,7 +83,7 @@ def read_turns(formatted: Column) -> Column:
         role = F.substring_index(message, "\n", 1)
         body = F.substr(message, F.char_length(role) + 2)
         return F.transform(F.split(body, r"<\|turn\|>", -1),
-                           lambda text: F.struct(unescape(role).alias("role"),
+                           lambda text: F.struct(unescape_role(role).alias("role"),
                                                  unescape(text).alias("text")))
 
     messages = F.split(formatted, r"(<\|end\|>)?<\|start\|>|<\|end\|>$", -1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 import pyarrow as pa
@@ -33,12 +32,11 @@ def open_file(path: str) -> pa.NativeFile:
     return where.open_input_file(inner)
 
 
-def memory_map(path: str) -> pa.MemoryMappedFile:
-    """The file mapped into memory; one in remote storage is first copied to this machine."""
+def memory_map(path: str) -> pa.NativeFile:
+    """The file mapped into memory. One in remote storage is read into memory instead, so no
+    copy is left on this machine."""
     where, inner = system(path)
-    if not isinstance(where, fs.LocalFileSystem):
-        local = os.path.join(tempfile.mkdtemp(), os.path.basename(inner))
-        fs.copy_files(inner, local, source_filesystem=where,
-                      destination_filesystem=fs.LocalFileSystem())
-        inner = local
-    return pa.memory_map(inner)
+    if isinstance(where, fs.LocalFileSystem):
+        return pa.memory_map(inner)
+    with where.open_input_file(inner) as file:
+        return pa.BufferReader(file.read_buffer())

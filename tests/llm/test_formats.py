@@ -71,7 +71,8 @@ def test_conversations_read_back_exactly(spark):
     # Made up: texts that imitate the format's own marks.
     turns = [(1, 2, "assistant", "<|end|>\\"), (1, 0, "user", "a<|turn|>b\n"), (1, 1, "user", None),
              (1, 3, "assistant", "<\\|x"), (2, None, None, "\\\\<|"), (2, 0, "assistant", ""),
-             (3, 1, "user", "same"), (3, 1, "user", "same"), (None, 0, "user", "no key")]
+             (3, 1, "user", "same"), (3, 1, "user", "same"), (None, 0, "user", "no key"),
+             (4, 0, "a\n<\\nb<", "x")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     rows = chat.format_conversations(table.withColumn("formatted", F.lit(1))).select(
         "*", chat.read_turns(F.col("formatted")).alias("turns"),
@@ -81,5 +82,6 @@ def test_conversations_read_back_exactly(spark):
         1: ([("user", "a<|turn|>b\n"), ("user", ""), ("assistant", "<|end|>\\"), ("assistant", "<\\|x")],
             ["<|end|>\\", "<\\|x"]),
         2: ([("", "\\\\<|"), ("assistant", "")], [""]),
-        3: ([("user", "same"), ("user", "same")], []), None: ([("user", "no key")], [])}
+        3: ([("user", "same"), ("user", "same")], []), None: ([("user", "no key")], []),
+        4: ([("a\n<\\nb<", "x")], [])}
     assert next(r["formatted"] for r in rows if r["conv_id"] == 1).count(chat.START) == 2
