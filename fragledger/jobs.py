@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.operators import lookups, merge, parse, search, stats, views
+from fragledger.operators import corrections, lookups, merge, parse, search, stats, views
 from fragledger.plans import ingest
 from fragledger.session import configure, cut_lineage, new_run_dir
 from fragledger.sources import archives, listings, match_logs, vanity
@@ -218,20 +218,63 @@ def ranked_medic_stats(spark: SparkSession, folder: str, store: str | None = Non
     return store_table(spark, "ranked_medic_stats", board, store)
 
 
+def _commit_totals(table_store: TableStore, typed: DataFrame, **more: DataFrame) -> None:
+    """Commit new versions of the medic, map and name totals over ``typed``, and of the tables in
+    ``more``, in one step."""
+    number = table_store.next_number()
+    tables = {"medic_stats": stats.medic_stats(typed), "map_stats": stats.map_stats(typed),
+              "player_names": stats.player_names(typed), **more}
+    table_store.commit(number, {name: table_store.write(name, number, table)
+                                for name, table in tables.items()}, {})
+
+
 def rebuild_stats_after_edits(spark: SparkSession, folder: str, store: str | None = None
                               ) -> DataFrame:
     """Recount with each match in its latest fetched version, so edited logs replace
     rather than add: new versions of the medic, map and name totals are committed to the table
     store ``store`` (or a fresh one) and the medic statistics returned."""
     table_store = TableStore(spark, store or new_run_dir(spark, "rebuild"))
-    typed = typed_logs(spark, folder, latest=True)
-    number = table_store.next_number()
-    table_store.commit(number, {name: table_store.write(name, number, compute(typed)) for name, compute in
-                                (("medic_stats", stats.medic_stats), ("map_stats", stats.map_stats),
-                                 ("player_names", stats.player_names))}, {})
+    _commit_totals(table_store, typed_logs(spark, folder, latest=True))
     return table_store.read("medic_stats")
 
 
+def reuploaded_matches(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Find matches uploaded again under another id. Medic, map and name totals that count each
+    match once are committed to the table store ``store`` (or a fresh one)."""
+    typed = typed_logs(spark, folder)
+    found = cut_lineage(corrections.reuploaded_matches(typed, match_logs.read_match_logs(spark, folder)),
+                        "reuploads")
+    copies = found.where("id != original_id")
+    _commit_totals(TableStore(spark, store or new_run_dir(spark, "each-match-once")),
+                   typed.join(copies, "id", "left_anti"))
+    return found
+
+
+def repair_archive(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """List the unusable archived documents and when a usable one was fetched, if ever. The
+    repaired archive and its medic, map and name totals are committed to the table store
+    ``store`` (or a fresh one)."""
+    typed, logs = typed_logs(spark, folder), match_logs.read_match_logs(spark, folder)
+    fixed = corrections.repairs(typed, logs)
+    repaired = (match_logs.first_fetches(logs).join(fixed, "id", "left_anti")
+                .unionByName(fixed.select("id", "json", "time")))
+    _commit_totals(TableStore(spark, store or new_run_dir(spark, "repair")),
+                   typed.join(fixed, "id", "left_anti").unionByName(fixed.drop("json")),
+                   repaired_archive=repaired)
+    return (corrections.unusable(typed)
+            .join(fixed.select("id", F.col("time").alias("repaired_time")), "id", "left"))
+
+
+def player_class_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player and class: matches, kills, deaths, damage and time played."""
+    return stats.player_class_stats(typed_logs(spark, folder))
+
+
+def medic_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of medics, the matches they played on opposite teams."""
+    return stats.medic_partners(typed_logs(spark, folder))
+
+
 def player_map_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per player and clean map: matches played and charge totals."""
     return stats.player_map_stats(typed_logs(spark, folder))
@@ -431,6 +474,11 @@ def resolve_vanity_urls(spark: SparkSession, folder: str) -> DataFrame:
                                        vanity.read_vanity_urls(spark, folder))
 
 
+def profile_medic_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every profile request, the logs in which that player carried a charge."""
+    return lookups.profile_medic_matches(resolve_vanity_urls(spark, folder), typed_logs(spark, folder))
+
+
 # Listings and ingest planning -----------------------------------------------------------
 
 def read_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,6 +539,12 @@ def extract_log_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.extract_log_archives(read_table(spark, folder, "log_archives"))
 
 
+def text_log_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write and return the timed events of all zipped text logs, one row per line."""
+    return store_table(spark, "text_log_events",
+                       archives.text_log_events(extract_log_archives(spark, folder)), store)
+
+
 def log_text_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Extract every landed zip once, write the members under their shard folders in
     ``target`` (or a fresh folder) and return where each member went."""

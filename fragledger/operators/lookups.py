@@ -12,7 +12,8 @@ from fragledger.functions.players import normalize_steam_id
 from fragledger.operators.parse import ACCEPTED_DOCS_SQL, accepted
 from fragledger.operators.stats import (MAP_STATS_SQL, MEDIC_STATS_CTE, PLAYER_NAMES_CTE,
                                         USER_NAMES_CTE)
-from fragledger.operators.views import LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE
+from fragledger.operators.views import (LOG_MEDIC_STATS_CTE, LOG_PLAYER_NAMES_CTE,
+                                        log_medic_lists_corrected)
 from fragledger.schema import MEDIC_METRICS, MEDIC_STATS_COLUMNS
 
 _FIELD = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -189,6 +190,17 @@ def resolve_vanity_urls(requests: DataFrame, vanity: DataFrame) -> DataFrame:
             .select("request_id", "url", "steam_id"))
 
 
+def profile_medic_matches(resolved: DataFrame, typed: DataFrame) -> DataFrame:
+    """(request_id, id, steam_id, map): for each resolved profile request, the accepted logs in
+    which its player carried a charge, under whichever key."""
+    asked = resolved.where("steam_id IS NOT NULL").select("request_id", "steam_id")
+    carriers = log_medic_lists_corrected(typed).select(
+        "id", F.explode(F.array_distinct("medics")).alias("steam_id"))
+    maps = accepted(typed).select("id", F.col("clean_map").alias("map"))
+    return (carriers.join(asked, "steam_id").join(maps, "id")
+            .select("request_id", "id", "steam_id", "map"))
+
+
 def player_profile(names: DataFrame, display: DataFrame, medic: DataFrame,
                    vanity: DataFrame) -> DataFrame:
     """One row per player in player_names or medic_stats: display name, names used,

@@ -72,8 +72,9 @@ ROUNDS_TYPE = ("array<struct<winner:string,firstcap:string,"
 # Shape the players object is cast to in one step. Counters stay VARIANT so their JSON type
 # can be checked; class statistics are read as text, a number's literal or a string's content.
 # An entry or field of another shape becomes NULL on its own, leaving the rest intact.
-PLAYERS_TYPE = ("map<string,struct<drops:variant,ubers:variant,heal:variant,"
-                "class_stats:array<struct<type:string,kills:string,deaths:string,dmg:string>>>>")
+PLAYERS_TYPE = ("map<string,struct<team:string,drops:variant,ubers:variant,heal:variant,"
+                "class_stats:array<struct<type:string,kills:string,deaths:string,dmg:string,"
+                "total_time:variant>>>>")
 
 # The typing step is written as SQL expressions: each column is one expression handed to
 # the JVM whole, rather than thousands of small calls from Python.
@@ -104,9 +105,11 @@ _PLAYER_ENTRY_SQL = (
     f"'heal', {_int_sql('e.value.heal')}, "
     f"'n_present', {_present_sql('e.value.drops')} + {_present_sql('e.value.ubers')} "
     f"+ {_present_sql('e.value.heal')}, "
+    "'team', e.value.team, "
     "'class_stats', transform(e.value.class_stats, c -> named_struct("
     f"'type', c.type, 'kills', {_capped_sql('c.kills', 3)}, "
-    f"'deaths', {_capped_sql('c.deaths', 3)}, 'dmg', {_capped_sql('c.dmg', 5)})))")
+    f"'deaths', {_capped_sql('c.deaths', 3)}, 'dmg', {_capped_sql('c.dmg', 5)}, "
+    f"'total_time', {_int_sql('c.total_time')})))")
 
 PLAYERS_SQL = (f"sort_array(coalesce(transform(map_entries("
                f"try_variant_get(v, '$.players', '{PLAYERS_TYPE}')), e -> {_PLAYER_ENTRY_SQL}), "
@@ -136,7 +139,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
 
     Columns: id, time, json, reason, success, map, clean_map, total_length, ad_scoring,
     raw_red_score, raw_blue_score, n_players, n_names, has_rounds, players, names,
-    medic_keys, player_ids, is_stopwatch, winner, winner_corrected, red_score, blue_score,
+    medic_keys, player_ids, player_teams, class_stats, is_stopwatch, winner, winner_corrected, red_score, blue_score,
     red_wins, blue_wins, red_score_corrected, blue_score_corrected, red_wins_corrected,
     blue_wins_corrected, midfight_red, midfight_blue and the 27 ``<class>_<measure>``
     totals.
@@ -189,7 +192,9 @@ def type_documents(archived: DataFrame) -> DataFrame:
     stage3 = stage2.select(
         "*",
         F.expr(f"filter(_players, p -> {MEDIC_ROW_SQL})").alias("_medics"),
-        F.expr("flatten(transform(_players, p -> coalesce(p.class_stats, array())))")
+        F.expr("flatten(transform(_players, p -> transform(coalesce(p.class_stats, array()), "
+               "c -> named_struct('steam_id', p.steam_id, 'type', c.type, 'kills', c.kills, "
+               "'deaths', c.deaths, 'dmg', c.dmg, 'total_time', c.total_time))))")
         .alias("_stats"))
     stage4 = stage3.select(
         "*", *[F.expr(f"filter(_stats, c -> c.type = '{cls}')").alias(f"_class_{CLASS_PREFIX[cls]}")
@@ -222,6 +227,8 @@ def type_documents(archived: DataFrame) -> DataFrame:
         F.expr("transform(filter(_players, p -> p.drops > 0 OR p.ubers > 0), p -> p.key)")
         .alias("medic_keys"),
         F.expr("transform(_players, p -> p.steam_id)").alias("player_ids"),
+        F.expr("transform(_players, p -> p.team)").alias("player_teams"),
+        F.filter("_stats", lambda c: c["type"].isin(CLASSES)).alias("class_stats"),
         is_stopwatch_map("map").alias("is_stopwatch"),
         F.expr(stopwatch_decision_sql("_sw", "_r1_winner")).alias("winner"),
         F.expr(stopwatch_decision_sql("_sw", "_r1_winner", corrected=True))

@@ -94,6 +94,46 @@ def map_stats(typed: DataFrame, corrected: bool = False) -> DataFrame:
     return map_totals(log_map_stats(typed, corrected=corrected), swap_midfights=not corrected)
 
 
+def player_class_stats(typed: DataFrame) -> DataFrame:
+    """Per player and class: matches, kills, deaths, damage and play_time.
+
+    A log counts once per player and class, however many elements it has. Both the elements and
+    one mark for each log go through the same grouped sum.
+    """
+    rows = accepted(typed).select(F.expr("""inline(concat(
+        transform(class_stats, c -> named_struct(
+            'steam_id', c.steam_id, 'class', c.type, 'matches', 0L, 'kills', c.kills,
+            'deaths', c.deaths, 'damage', c.dmg, 'play_time', c.total_time)),
+        transform(array_distinct(transform(class_stats, c -> named_struct(
+                      'steam_id', c.steam_id, 'type', c.type))),
+                  c -> named_struct(
+            'steam_id', c.steam_id, 'class', c.type, 'matches', 1L, 'kills', 0L,
+            'deaths', 0L, 'damage', 0L, 'play_time', 0L))))"""))
+    sums = ("matches", "kills", "deaths", "damage", "play_time")
+    return rows.where("steam_id IS NOT NULL").groupBy("steam_id", "class").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
+
+
+def medic_partners(typed: DataFrame) -> DataFrame:
+    """(medic_a, medic_b, matches): how often two charge carriers were on opposite teams.
+
+    Pairs are built inside each log, whose carriers are few, and counted once per log.
+    """
+    entries = F.arrays_zip("players", "player_teams")
+
+    def side(team: str):
+        carried = F.filter(entries, lambda e: (e["player_teams"] == team)
+                           & e["players"]["steam_id"].isNotNull()
+                           & ((e["players"]["drops"] > 0) | (e["players"]["ubers"] > 0)))
+        return F.array_distinct(F.transform(carried, lambda e: e["players"]["steam_id"]))
+
+    pairs = F.expr("""inline(array_distinct(flatten(transform(red, r ->
+        transform(filter(blue, b -> b != r),
+                  b -> named_struct('medic_a', least(r, b), 'medic_b', greatest(r, b)))))))""")
+    return (accepted(typed).select(side("Red").alias("red"), side("Blue").alias("blue"))
+            .select(pairs).groupBy("medic_a", "medic_b").agg(F.count(F.lit(1)).alias("matches")))
+
+
 def global_stats(medic: DataFrame) -> DataFrame:
     """One row: the sums of drops, ubers, games (player-games) and medic_time."""
     return medic.agg(F.sum("drops").alias("drops"), F.sum("ubers").alias("ubers"),

@@ -27,6 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARCHIVE_NAME = r"log_(\d+)\.log\.zip$"
 
+# An event line of a text log: time, event and, if any, details.
+EVENT_LINE = r"(?s)\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2} \| ([A-Z_]+)( \| .*)?\z"
+TIME_CHARS, BAR_CHARS = 19, 3
+
 MEMBER_SCHEMA = "path string, id bigint, member string, content binary, error string"
 LISTING_SCHEMA = "path string, id bigint, readable boolean, members array<string>, error string"
 
@@ -90,6 +94,26 @@ def list_log_archives(archives: DataFrame) -> DataFrame:
     return src.mapInArrow(_list_members, LISTING_SCHEMA)
 
 
+def text_log_events(members: DataFrame) -> DataFrame:
+    """(path, id, line, at, event, detail): every line of the extracted text logs, numbered from
+    1. Lines that are no event have their whole text as ``detail``, and neither time nor event.
+    Other members of the zips are left out."""
+    own = F.regexp_replace(F.regexp_extract("path", ARCHIVE_NAME, 0), r"\.zip$", "")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = (members.where((F.col("member") == own) & (F.length("content") > 0))
+             .select("path", "id", F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n", -1))
+                     .alias("line", "text")))
+    at = F.when(F.col("text").rlike(EVENT_LINE),
+                F.substring("text", 1, TIME_CHARS).try_cast("timestamp_ntz"))
+    event = F.when(F.col("at").isNotNull(), F.regexp_extract("text", EVENT_LINE, 1))
+    end = F.length("event") + TIME_CHARS + BAR_CHARS
+    detail = F.when(F.col("event").isNull(), F.col("text")).when(
+        F.length("text") > end, F.substr("text", end + BAR_CHARS + 1))
+    return (lines.withColumn("at", at).withColumn("event", event)
+            .select("path", "id", (F.col("line") + 1).cast("bigint").alias("line"), "at", "event",
+                    detail.alias("detail")))
+
+
 def shard(id_col) -> Column:
     """Two-level folder of an id: ``A/B`` with A the id rounded down to the million and B
     to the thousand, each zero-padded to at least 7 digits."""
