@@ -14,8 +14,10 @@ from fragledger.llm import decontaminate, jobs, language, neardup, quality, toke
 from fragledger.llm.runtime import bounded_batches, stored
 from fragledger.sources.tables import read_table
 
-# A document stays if at least this share of its words is in its main language.
-LEAST_LANGUAGE_SHARE = 0.25
+# A document stays if at least this share of its words is in its main language, and this many
+# times the share that an even mix of all learned languages would have.
+LEAST_LANGUAGE_SHARE = 0.5
+OVER_EVEN_MIX = 1.25
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,9 +30,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, and those with no main language."""
     bounded_batches(spark)
-    found = language.language_of(F.col("text"), language.train(docs.where(~jobs.held_out())))
-    return docs.where(F.when(found["lang_pred"] != language.UNDETERMINED, found["score"])
-                      >= LEAST_LANGUAGE_SHARE)
+    field = language.train(docs.where(~jobs.held_out()))
+    found = language.language_of(F.col("text"), field)
+    n = len(field.languages)
+    least = max(LEAST_LANGUAGE_SHARE, OVER_EVEN_MIX / n) if n > 1 else 0.0
+    return docs.where(F.when(found["lang_pred"] != language.UNDETERMINED, found["score"]) >= least)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
