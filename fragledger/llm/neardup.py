@@ -9,8 +9,10 @@ a long document costs about one hash a shingle, not one for every coordinate.
 
 Documents whose signatures agree in a whole band are candidates. In each band's bucket every
 document is compared with one leader, never with all others; later passes choose other
-leaders for buckets whose documents are still apart, until a pass finds no new link. Links
-are verified on the full shingle sets, and connected documents form a class.
+leaders for buckets whose documents are still apart, until a pass finds no new link. Documents
+of buckets that are apart even then go through an exact join on their rarest shingles, which
+finds every link that the leaders missed. Links are verified on the full shingle sets, and
+connected documents form a class.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ SHINGLE = 5
 BANDS, ROWS = 42, 6  # a pair of similarity 0.8 shares no band with probability 3e-6
 SIMILARITY = 0.8
 DARTS_PER_CELL = 4.0
+# Shingles are counted in CELLS cells, dealt over SLICES rows. Sizes of sets are told apart in
+# steps of STEP.
+CELLS, SLICES = 1 << 20, 256
+STEP = 1.05
 
 
 def shingle_sets(column: pa.Array, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,12 +176,98 @@ def components(links: DataFrame) -> DataFrame:
                   "components")
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall into each of ``CELLS`` cells."""
+    def count(batches):
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            total += np.bincount(values.view(np.uint32) % CELLS, minlength=CELLS)
+        if total.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(SLICES), pa.int32()),
+                 lists(total, np.arange(SLICES + 1) * (CELLS // SLICES), pa.int64())], ["slice", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        return pa.table({"slice": table["slice"][:1],
+                         "counts": lists(counts.sum(axis=0), np.array([0, counts.shape[1]]), pa.int64())})
+
+    schema = "slice int, counts array<bigint>"
+    total = np.zeros((SLICES, CELLS // SLICES), np.int64)
+    for row in sets.select("shingles").mapInArrow(count, schema).groupBy("slice").applyInArrow(
+            add, schema).collect():
+        total[row["slice"]] = row["counts"]
+    return total.ravel()
+
+
+def prefixes(column: pa.Array, counts: np.ndarray, similarity: float) -> tuple[pa.Array, pa.Array]:
+    """(as the smaller, as the larger): the keys by which a set meets similar ones in either role,
+    each with the number of its shingles from that place on.
+
+    All sets order their shingles alike, the rarest first. A pair's first shared shingle then
+    stands so early in both that enough shingles follow to make them similar. A key is a
+    shingle with the smaller set's step of size; the larger set has one for each step that is
+    in reach from that place, so frequent shingles, which stand late, meet few sets or none.
+    """
+    ratio = similarity / (1 + similarity)
+    sides = [([], [], [0]), ([], [], [0])]
+
+    def step(size: np.ndarray) -> np.ndarray:
+        return np.floor(np.log(np.maximum(size, 1)) / np.log(STEP) + 1e-9).astype(np.int64)
+
+    values, ends = column.flatten().to_numpy(zero_copy_only=False).view(np.uint32), column.offsets.to_numpy()
+    for low, high in zip((ends[:-1] - ends[0]).tolist(), (ends[1:] - ends[0]).tolist()):
+        own, n = values[low:high], high - low
+        own = own[np.lexsort((own, counts[own % CELLS]))].astype(np.uint64)
+        rest = n - np.arange(n)
+        small = np.flatnonzero(rest >= 2 * ratio * n - 1e-6)
+        most = np.minimum(rest / ratio - n, n) + 1e-6
+        large = np.flatnonzero(most >= similarity * n - 1e-6)
+        first, last = step(np.array([np.ceil(similarity * n - 1e-6)]))[0], step(most[large])
+        times = np.maximum(last - first + 1, 0)
+        place = np.repeat(large, times)
+        steps = first + np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times)
+        for (keys, left, stops), at, size in ((sides[0], small, step(np.full(len(small), n))),
+                                              (sides[1], place, steps)):
+            keys.append(mix(own[at] ^ mix(size.astype(np.uint64) + BASE)))
+            left.append(rest[at])
+            stops.append(stops[-1] + len(at))
+    return tuple(pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)),
+         pa.array(np.concatenate([np.empty(0, np.int64), *left]).astype(np.int32))], ["key", "rest"]))
+        for keys, left, stops in sides)
+
+
+def missed_links(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links (a, b) between nodes of ``apart`` (node, root) that have different roots."""
+    own = stored(sets.join(apart, "node"), "apart-sets")
+    counts = own.sparkSession.sparkContext.broadcast(shingle_counts(own))
+    side = "array<struct<key:bigint,rest:int>>"
+
+    @F.arrow_udf(f"struct<smaller:{side},larger:{side}>")
+    def placed(column: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(prefixes(column, counts.value, similarity), ["smaller", "larger"])
+
+    keyed = stored(own.select("node", "root", F.size("shingles").alias("size"),
+                              placed("shingles").alias("p")), "prefixes")
+    smaller = keyed.select("node", "root", "size", F.explode("p.smaller").alias("at")).select("*", "at.*")
+    larger = keyed.select("node", "root", "size", F.explode("p.larger").alias("at")).select("*", "at.*")
+    needed = similarity / (1 + similarity) * (F.col("s.size") + F.col("l.size")) - 1e-6
+    pairs = (smaller.alias("s").join(larger.alias("l"), F.expr(
+        "s.key = l.key AND s.root != l.root AND (s.size < l.size OR s.size = l.size AND s.node < l.node)")
+        & (F.least("s.rest", "l.rest") >= needed))
+        .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")))
+    return stored(verified(stored(pairs.distinct(), "pairs"), sets, similarity), "verified")
+
+
 def linked(members: DataFrame, buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(node, root) of all nodes that have a link, found pass by pass.
 
     The first pass compares each bucket's nodes with its smallest one. Later passes take only
     buckets that still span several components, lead by the node with most links, then by
-    random ones, and skip pairs in one component or compared before.
+    random ones, and skip pairs in one component or compared before. After a pass without new
+    links, all pairs that are left in such buckets are searched for links at once.
     """
     pairs = stored(members.join(buckets, "bucket").where("node != leader")
                    .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
@@ -201,7 +293,11 @@ def linked(members: DataFrame, buckets: DataFrame, sets: DataFrame, similarity:
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         more = stored(verified(pairs, sets, similarity), "verified")
         if more.isEmpty():
-            return roots
+            if split.isEmpty():
+                return roots
+            apart = placed.join(split, "bucket", "left_semi").select("node", "root").distinct()
+            more = missed_links(apart, sets, similarity)
+            return roots if more.isEmpty() else components(links.union(more))
         links, compared, turn = links.union(more), compared.union(pairs), turn + 1
 
 

@@ -80,6 +80,39 @@ def test_copies_linked_only_through_their_original_share_a_class(spark):
     assert {r["class_id"] for r in neardup.near_duplicates(documents).collect()} == {0}
 
 
+def test_close_pairs_among_many_pages_of_one_template_are_found(spark):
+    """Pages of a template are 0.78 alike, and pairs that also share some own words 0.81."""
+    template, pages, pairs = sentence(7, 200), 600, 60
+    texts = []
+    for i in range(pages):
+        pair = i // 2 if i < 2 * pairs else i + pages
+        texts.append(" ".join([template, *(f"both{pair}x{k}" for k in range(4)),
+                               *(f"own{i}x{k}" for k in range(24))]))
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: i // 2 * 2 if i < 2 * pairs else i for i in range(pages)}
+
+
+def test_all_similar_sets_meet_under_a_key():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 2**32, 120).astype(np.uint32)
+    sets = [np.unique(np.concatenate([rng.choice(common, rng.integers(80, 120), replace=False),
+                                      rng.integers(0, 2**32, rng.integers(0, 15)).astype(np.uint32)]))
+            for _ in range(300)]
+    values = np.concatenate(sets)
+    column = neardup.lists(values.view(np.int32), np.cumsum([0, *map(len, sets)]), neardup.pa.int32())
+    counts = np.bincount(values % neardup.CELLS, minlength=neardup.CELLS)
+    smaller, larger = ([{at["key"] for at in keys} for keys in side.to_pylist()]
+                       for side in neardup.prefixes(column, counts, 0.8))
+    similar = 0
+    for i, left in enumerate(sets):
+        for j, right in enumerate(sets):
+            both = len(np.intersect1d(left, right)) if i != j and len(left) <= len(right) else 0
+            if both and both >= 0.8 * (len(left) + len(right) - both):
+                similar += 1
+                assert smaller[i] & larger[j]
+    assert similar > 100
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_signatures_estimate_weighted_similarity(weighted):
     rng = np.random.default_rng(5)
