@@ -4,7 +4,8 @@ Rules are regular expressions over the lower-cased text. A rule runs only on tex
 its keyword, which a substring search finds far faster than the expression. Where detections
 overlap, one that lies inside another of the same or a higher priority is dropped, so
 "cc by-nc 4.0" is not also reported as "cc by 4.0"'s family. Phrases are found word by word
-and are never dropped.
+and are never dropped. A space in a rule stands for any run of white space and comment marks,
+so notices that are wrapped, indented or commented out are found too.
 """
 
 from __future__ import annotations
@@ -111,6 +112,10 @@ STATEMENTS = {
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 WORD = rb"0-9a-z\x80-\xff"
+# What a space in a rule stands for: white space and, on a new line, the marks of comments.
+MARKS = rb"""-#*;%|>!/<.\""""
+GAP = rb"(?:[^\S\n]*+\n[\s%s]*+|[^\S\n]++)" % re.escape(MARKS)
+NO_MARKS = bytes.maketrans(MARKS, b" " * len(MARKS))
 
 
 @dataclass(frozen=True)
@@ -123,9 +128,23 @@ class Rule:
     score: float
 
 
+def spaced(expression: str) -> bytes:
+    """The expression with ``GAP`` for every space. In a set of characters with a space, the other
+    characters may have a gap after them, as hyphens at the end of a line do."""
+    parts = re.split(rb"(\[[^\]]*\])", expression.encode())
+    return b"".join(b"(?:%s%s?+|%s)" % (part.replace(b" ", b""), GAP, GAP)
+                    if part[:1] == b"[" and b" " in part else part.replace(b" ", GAP)
+                    for part in parts)
+
+
+def squeezed(text: bytes) -> bytes:
+    """The text with one space for each run of white space and comment marks."""
+    return b" ".join(text.translate(NO_MARKS).split())
+
+
 def rule(label: str, expression: str, keywords: tuple[str, ...], priority: int, score: float) -> Rule:
-    whole = rb"(?<![%s])(?:%s)(?![%s])" % (WORD, expression.encode(), WORD)
-    return Rule(label, tuple(k.encode() for k in keywords), re.compile(whole), priority, score)
+    whole = rb"(?<![%s])(?:%s)(?![%s])" % (WORD, spaced(expression), WORD)
+    return Rule(label, tuple(squeezed(k.encode()) for k in keywords), re.compile(whole), priority, score)
 
 
 def signature_rules() -> list[Rule]:
@@ -170,7 +189,8 @@ def detect(text: bytes, rules: list[Rule], keywords: set[bytes]) -> list[tuple[i
     Of two detections of the same place, the one of higher priority stays, then the one whose
     rule comes first.
     """
-    present = {word for word in keywords if word in text}
+    plain = squeezed(text)
+    present = {word for word in keywords if word in plain}
     if not present:
         return []
     found = [(m.start(), -m.end(), r.priority, order) for order, r in enumerate(rules)

@@ -137,6 +137,20 @@ def test_license_phrases_and_signatures(spark):
     assert tag["labels"] == ["mit"] and plain["phrase_labels"] == ["reserved"]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("GNU Lesser General\nPublic License", {"gpl", "lgpl"}),
+    ("Licensed under the Apache License,\n    Version 2.0", {"apache-2.0"}),
+    ("# under the Mozilla\n# Public License,\r\n#\tv. 2.0", {"mpl-2.0"}),
+    (" * Creative\n * Commons Attribution-\n * ShareAlike 4.0", {"cc-by-sa-4.0"}),
+    ("// Permission is hereby\n// granted, free  of charge", {"permission-granted"}),
+    ("Apache * License", set()),
+])
+def test_wrapped_license_notices_keep_their_labels(text, labels):
+    found = licenses.scan(licenses.pa.array([text]), licenses.signature_rules(),
+                          licenses.phrase_rules(licenses.PHRASES))
+    assert set(found[0].as_py()["labels"]) == labels
+
+
 def test_contamination_matches_brute_force(spark, texts):
     items = [None, "", "ONE", texts[12][:200], texts[15][500:1500], texts[15][700:900], "ünï CØDÉ ünï"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
