@@ -37,16 +37,23 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return docs.where(F.when(found["lang_pred"] != language.UNDETERMINED, found["score"]) >= least)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row`` key of id and text, which is never null."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates, and one row of
-    each repeated id."""
-    classes = neardup.near_duplicates(docs)
-    copies = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "copies")
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
-                      .select("doc_id"), "repeated")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one row of each class of near-duplicates, that with the smallest id. Different texts
+    under one id are judged each for itself."""
+    rows = with_row_key(docs)
+    classes = neardup.near_duplicates(rows, "row").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    chosen = stored(classes.join(rows.select("row", "doc_id").distinct(), "row")
+                    .groupBy("class_id").agg(first).select("row"), "chosen")
+    repeated = stored(rows.groupBy("row").count().where("count > 1").select("row"), "repeated")
+    kept = rows.join(chosen, "row", "left_semi")
+    return (kept.join(repeated, "row", "left_anti")
+            .unionByName(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
             .select(docs.columns))
 
 

@@ -25,3 +25,12 @@ def test_texts_mixed_evenly_from_all_languages_go(spark, langs):
     documents = spark.createDataFrame(clean + mixed + [(200, "123 !", None)], SCHEMA)
     kept = corpus_pipeline.keep_known_language(spark, documents, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(80))
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(speech("aa", seed, 60)) for seed in "abc")
+    rows = [(1, a, "aa"), (5, a, "aa"), (5, b, "aa"), (7, b, "aa"), (7, b, "aa"), (None, b, "aa"),
+            (None, c, "aa"), (None, c, "aa")]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, a), (5, b), (None, c)}
+    assert kept.count() == 3
