@@ -59,9 +59,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
-    found = decontaminate.contamination(docs, read_table(spark, folder, "benchmark"))
-    leaked = stored(found.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    found = decontaminate.contamination(rows, read_table(spark, folder, "benchmark"), "row")
+    leaked = stored(found.where("n_hit > 0").select("row").distinct(), "contaminated")
+    return rows.join(leaked, "row", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,12 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     kept = corpus_pipeline.keep_one_of_each_class(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, a), (5, b), (None, c)}
     assert kept.count() == 3
+
+
+def test_benchmark_passages_go_from_rows_without_id_too(spark, tmp_path):
+    item, other = (" ".join(speech("aa", seed, 40)) for seed in "xy")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    documents = spark.createDataFrame([(None, item, "aa"), (None, other, "aa"), (3, item, "aa")], SCHEMA)
+    kept = corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path))
+    assert [r["text"] for r in kept.collect()] == [other]
