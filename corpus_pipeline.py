@@ -28,9 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those with no main language."""
+    """Drop documents without letters, and those with no main language. If no document names its
+    language, all that have letters stay."""
     bounded_batches(spark)
     field = language.train(docs.where(~jobs.held_out()))
+    if not field.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(F.col("text"), field)
     n = len(field.languages)
     least = max(LEAST_LANGUAGE_SHARE, OVER_EVEN_MIX / n) if n > 1 else 0.0

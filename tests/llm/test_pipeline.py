@@ -43,3 +43,9 @@ def test_benchmark_passages_go_from_rows_without_id_too(spark, tmp_path):
     documents = spark.createDataFrame([(None, item, "aa"), (None, other, "aa"), (3, item, "aa")], SCHEMA)
     kept = corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path))
     assert [r["text"] for r in kept.collect()] == [other]
+
+
+def test_texts_stay_if_no_language_is_known(spark):
+    documents = spark.createDataFrame([(1, "été", None), (2, "12 !", None), (3, None, None)], SCHEMA)
+    kept = corpus_pipeline.keep_known_language(spark, documents, "")
+    assert [r["doc_id"] for r in kept.collect()] == [1]
