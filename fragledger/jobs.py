@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.operators import corrections, lookups, merge, parse, search, stats, views
+from fragledger.operators import components, corrections, lookups, merge, parse, search, stats, views
 from fragledger.plans import ingest
 from fragledger.session import configure, cut_lineage, new_run_dir
 from fragledger.sources import archives, listings, match_logs, vanity
@@ -582,6 +582,11 @@ def backfill_log_archives(spark: SparkSession, folder: str, lo: int | None = Non
         "error")
 
 
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts tied together by profile URLs that more than one of them has held."""
+    return components.linked_accounts(vanity.read_vanity_urls(spark, folder))
+
+
 # Incremental ---------------------------------------------------------------------------
 
 def _merge_job(spark: SparkSession, folder: str, name: str, compute, merge_into,

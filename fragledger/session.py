@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Variant parsing must keep the last of repeated JSON keys,
@@ -76,3 +78,28 @@ def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Workspace:
+    """Tables that one run writes to the shared store and deletes when it needs them no more."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self.tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and read it back."""
+        path = f"{self.root}/{len(self.tables)}-{name}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.tables.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame, but: Iterable[DataFrame] = ()) -> None:
+        """Delete the given tables of this run, or all but some. Nothing may read them later."""
+        for table, path in self.tables:
+            chosen = any(table is t for t in tables) if tables else not any(table is t for t in but)
+            if chosen:
+                where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
