@@ -7,7 +7,8 @@ probabilities, so a text that switches languages is labelled part by part. A tex
 the one with the largest share of its words.
 
 Texts are cut into chains of ``CHAIN`` words, which bounds memory and lets numpy work on
-thousands of chains at once; every word of the text is in one.
+thousands of chains at once; every word of the text is in one. Scores and shares are added up
+as whole numbers, so a text gets the same result whatever other texts are worked on with it.
 """
 
 from __future__ import annotations
@@ -31,14 +32,19 @@ BUCKETS = 1 << 16
 AFFIXES = (2, 3)
 GRAM = 3
 UNDETERMINED = "und"
-# The training sample: texts of each language, excerpts of each text, and languages at most.
-TEXTS, EXCERPTS, LANGUAGES = 250, 4, 200
+# The training sample: about so many texts of each language, and excerpts of each text.
+TEXTS, EXCERPTS = 250, 4
+# Weights of a learned field and shares of words are counted in these units.
+WEIGHT_UNIT, SHARE_UNIT = 2.0 ** -16, 2.0 ** -36
+# Bytes, and words times languages, that are worked on at once.
+BYTE_BLOCK, SCORE_BLOCK = 1 << 16, 1 << 22
 ASCII_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
 
 
 @dataclass
 class Field:
-    """Languages, feature weights (bucket by language) and transition scores (from by to)."""
+    """Languages, feature weights (bucket by language, in ``WEIGHT_UNIT``) and transition scores
+    (from by to)."""
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
@@ -46,15 +52,15 @@ class Field:
 
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Buckets of each word's whole-word and affix features, one column for each feature.
-    Affixes of words too short for them are those of the bytes around."""
+    A word shorter than an affix is its own affix."""
     columns = [hashes(data, starts, ends).astype(np.uint32)]
     for n in AFFIXES:
         grams = gram_hashes(data, n)
-        if not len(grams):
-            grams = np.zeros(1, np.uint32)
-        last = len(grams) - 1
-        columns.append(grams[np.minimum(starts, last)] * np.uint32(5) + np.uint32(n))
-        columns.append(grams[np.clip(ends - n, 0, last)] * np.uint32(7) + np.uint32(n))
+        for factor, at in ((5, starts), (7, ends - n)):
+            affix = columns[0].copy()
+            long = np.flatnonzero(ends - starts >= n)
+            affix[long] = grams[at[long]]
+            columns.append(affix * np.uint32(factor) + np.uint32(n))
     return np.stack(columns, axis=1) % BUCKETS
 
 
@@ -65,17 +71,37 @@ def gram_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
     return grams, np.minimum(starts, len(grams)), stop
 
 
+def totals_before(grams: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums of the weights of all ``grams`` before each of the ascending ``places``."""
+    out = np.zeros((len(places), weights.shape[1]), np.result_type(weights, np.int64))
+    total = out[:0].sum(axis=0)
+    for low in range(0, len(grams) + 1, BYTE_BLOCK):
+        block = weights[grams[low:low + BYTE_BLOCK]]
+        sums = np.zeros((len(block) + 1, weights.shape[1]), out.dtype)
+        np.cumsum(block, axis=0, out=sums[1:])
+        i, j = np.searchsorted(places, [low, low + BYTE_BLOCK])
+        out[i:j] = total + sums[places[i:j] - low]
+        total = total + sums[-1]
+    return out
+
+
 def emissions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each word's score for each language."""
+    """Each word's score for each language, in the unit of ``weights``."""
     grams, low, high = gram_spans(data, starts, ends)
-    sums = np.zeros((len(grams) + 1, weights.shape[1]))
-    np.cumsum(weights[grams], axis=0, out=sums[1:])
-    out = sums[high] - sums[low]
+    out = totals_before(grams, high, weights) - totals_before(grams, low, weights)
     for column in word_features(data, starts, ends).T:
         out += weights[column]
     return out
 
 
+def times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix product, each row rounded alike whatever the number of rows."""
+    out = left[:, :1] * right[0]
+    for i in range(1, len(right)):
+        out += left[:, i:i + 1] * right[i]
+    return out
+
+
 def marginals(scores: np.ndarray, transitions: np.ndarray, begins: np.ndarray,
               lengths: np.ndarray, count_moves: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(probabilities of each word, expected transitions) by forward-backward over all chains.
@@ -94,7 +120,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, begins: np.ndarray,
     state = None
     for t in range(longest):
         at = begins[:running[t]] + t
-        state = local[at] if t == 0 else (state[:running[t]] @ move) * local[at]
+        state = local[at] if t == 0 else times(state[:running[t]], move) * local[at]
         state /= state.sum(axis=1, keepdims=True)
         forward[at] = state
     out, expected = forward.copy(), np.zeros_like(move)
@@ -103,7 +129,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, begins: np.ndarray,
         n = running[t + 1]
         at = begins[:n] + t
         ahead = local[at + 1] * back[:n]
-        back[:n] = ahead @ move.T
+        back[:n] = times(ahead, move.T)
         back[:n] /= back[:n].sum(axis=1, keepdims=True)
         both = forward[at] * back[:n]
         out[at] = both / both.sum(axis=1, keepdims=True)
@@ -170,7 +196,7 @@ def fit(excerpts: list[tuple[str, str]], rounds: int = 60, batch: int = 300, rat
         expected /= batch
         past_moves += expected ** 2
         transitions -= rate * expected / np.sqrt(past_moves)
-    return Field(languages, weights.astype(np.float32), transitions)
+    return Field(languages, np.rint(weights / WEIGHT_UNIT).astype(np.int32), transitions)
 
 
 def excerpt(column: pa.Array) -> pa.Array:
@@ -188,14 +214,14 @@ def excerpt(column: pa.Array) -> pa.Array:
 
 
 def train(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Field:
-    """A field learned from excerpts of about ``TEXTS`` texts of each of the most frequent
-    ``LANGUAGES`` values of ``lang``. Rows without text or language are left out."""
+    """A field learned from excerpts of about ``TEXTS`` texts of each value of ``lang``. Rows
+    without text or language are left out."""
     bounded_batches(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
                             F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
-        return Field([], np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0)))
+        return Field([], np.zeros((BUCKETS, 0), np.int32), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], TEXTS / r["count"])])
 
     @F.arrow_udf("array<string>")
@@ -209,6 +235,26 @@ def train(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: s
     return fit(pairs)
 
 
+def word_shares(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray,
+                field: Field) -> np.ndarray:
+    """The share of each text's words in each language, worked out for some chains at a time."""
+    k = len(field.languages)
+    begins, lengths = running_chains(first)
+    text = np.searchsorted(first, begins, "right") - 1
+    sums = np.zeros((len(first) - 1, k), np.int64)
+    step = max(1, SCORE_BLOCK // (CHAIN * k))
+    for i in range(0, len(begins), step):
+        own, long = begins[i:i + step], lengths[i:i + step]
+        low, high = own[0], own[-1] + long[-1]
+        base = starts[low]
+        scores = emissions(data[base:ends[high - 1]], starts[low:high] - base, ends[low:high] - base,
+                           field.weights) * WEIGHT_UNIT
+        found, _ = marginals(scores, field.transitions, own - low, long)
+        counted = np.rint(found / SHARE_UNIT).astype(np.int64)
+        np.add.at(sums, text[i:i + step], np.add.reduceat(counted, own - low, axis=0))
+    return sums * SHARE_UNIT / np.maximum(np.diff(first), 1)[:, None]
+
+
 def predict(column: pa.Array, field: Field) -> tuple[list[str], np.ndarray]:
     """(language, share of the words in it) of each text."""
     names, shares = [], [np.empty(0)]
@@ -219,12 +265,7 @@ def predict(column: pa.Array, field: Field) -> tuple[list[str], np.ndarray]:
             lettered[i] = regex.search(r"\p{L}", own) is not None
         data = LOWER[data]
         starts, ends, first = spans(data, offsets, ALNUM)
-        begins, lengths = running_chains(first)
-        found, _ = marginals(emissions(data, starts, ends, field.weights), field.transitions,
-                             begins, lengths)
-        sums = np.zeros((len(found) + 1, found.shape[1]))
-        np.cumsum(found, axis=0, out=sums[1:])
-        share = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
+        share = word_shares(data, starts, ends, first, field)
         best = share.argmax(axis=1)
         names += [field.languages[b] if known else UNDETERMINED for b, known in zip(best, lettered)]
         shares.append(np.where(lettered, share.max(axis=1), 0.0))

@@ -1,7 +1,9 @@
 """Quality classifier: averaged subword embeddings with a softmax output.
 
 A text is the bag of its words and of its character n-grams, each hashed to one of
-``BUCKETS`` learned vectors. The average vector goes through a softmax over the two labels.
+``BUCKETS`` learned vectors. Two vectors of their own stand for words that begin a phrase the
+text already had, and for words said twice in a row; both are common in machine-made filler.
+The average vector goes through a softmax over the two labels.
 Vectors and output weights are learned together by stochastic gradient descent in numpy, on a
 bounded sample of labelled texts. For scoring, the output layer is folded into the vectors,
 which leaves one number for each bucket: texts of any length are scored at the cost of hashing.
@@ -21,6 +23,7 @@ from fragledger.llm.textbytes import (BASE, NOT_SPACE, gram_hashes, hashes, late
 ship(__name__)
 
 BUCKETS = 1 << 15
+OWN = 2  # buckets that hold no hashed feature
 GRAMS = (2, 3, 4)
 PHRASE = 3
 # Labelled texts that a model is fitted on at most; where there are more, a fixed random sample.
@@ -35,16 +38,21 @@ def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
     words = hashes(data, starts, ends)
     text = owner(first, len(words))
     phrases = windows(words, PHRASE)
-    again = np.flatnonzero(later(mix(phrases + text[:len(phrases)].astype(np.uint64) * BASE)))
+    inside = np.flatnonzero(text[:len(phrases)] == text[len(words) - len(phrases):])
+    again = inside[later(mix(phrases[inside] + text[inside].astype(np.uint64) * BASE))]
     double = np.flatnonzero((words[1:] == words[:-1]) & (text[1:] == text[:-1]))
-    bucket = lambda h: (h & np.uint64(BUCKETS - 1)).astype(np.int64)
+    bucket = lambda h: (h % h.dtype.type(BUCKETS - OWN)).astype(np.int64) + OWN
     kinds = [(bucket(words), first),
              (np.zeros(len(again), np.int64), np.searchsorted(again, first)),
              (np.ones(len(double), np.int64), np.searchsorted(double, first))]
     for n in GRAMS:
         grams = gram_hashes(data, n)
-        kinds.append(((grams & np.uint32(BUCKETS - 1)).astype(np.int64),
-                      np.minimum(offsets, len(grams))))
+        whole = np.ones(len(grams), bool)  # n-grams that lie in one text
+        for k in range(1, n):
+            at = offsets[1:-1] - k
+            whole[at[(at >= 0) & (at < len(grams))]] = False
+        at = np.flatnonzero(whole)
+        kinds.append((bucket(grams[at]), np.searchsorted(at, offsets)))
     return kinds
 
 
