@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.llm import (archive, chat, decontaminate, language, licenses, neardup, quality,
-                            repetition, tokens)
+from fragledger.llm import (archive, audit, chat, decontaminate, language, licenses, manifest, neardup,
+                            quality, repetition, tokens)
 from fragledger.sources.tables import read_table
 
 # Texts of fewer words, or with more than half of them under repeated 3-word windows, fail.
@@ -115,3 +116,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     field = language.train(documents.where(~held_out()))
     return language.identify(documents, field).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and their fair shares."""
+    return audit.filter_audit(audit.document_failures(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Proves every document against the manifest of all, after the texts of a fifth of them were
+    lower-cased as a drill; those whose text changed by it are not verified."""
+    documents = read_table(spark, folder, "documents")
+    leaf = lambda text: manifest.leaf_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    drill = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = documents.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                            F.when(drill, leaf(lowered)).alias("tampered"))
+    proven = manifest.manifest(rows).withColumn(
+        "folded_root", manifest.folded(F.coalesce("tampered", "leaf"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
