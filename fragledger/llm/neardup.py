@@ -8,11 +8,10 @@ documents' weighted Jaccard similarity, and only darts early enough to matter ar
 a long document costs about one hash a shingle, not one for every coordinate.
 
 Documents whose signatures agree in a whole band are candidates. In each band's bucket every
-document is compared with one leader, never with all others; later passes choose other
-leaders for buckets whose documents are still apart, until a pass finds no new link. Documents
-of buckets that are apart even then go through an exact join on their rarest shingles, which
-finds every link that the leaders missed. Links are verified on the full shingle sets, and
-connected documents form a class.
+document is compared with one leader, never with all others, and then once more with another
+if the bucket's documents are still apart. Documents of buckets that are apart even then go
+through an exact join on their rarest shingles, which finds every link that the leaders
+missed. Links are verified on the full shingle sets, and connected documents form a class.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from pyspark.sql import functions as F
 
 from fragledger.llm.runtime import bounded_batches, ship, stored
 from fragledger.llm.textbytes import ALNUM, BASE, LOWER, hashes, mix, pieces, spans, windows
+from fragledger.operators.components import connected_components
+from fragledger.session import Workspace
 
 ship(__name__)
 
@@ -146,36 +147,6 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(alike).select("a", "b").distinct())
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, root): the smallest node that links connect each linked node with.
-
-    Every round merges each node into the neighbour of smallest random priority, itself
-    included, and keeps the links between the merged nodes, until none is left. Nodes at
-    least halve every few rounds whatever the graph's shape.
-    """
-    spark = links.sparkSession
-    links = stored(links.where("a != b"), "links")
-    merged = stored(links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-                    .withColumn("root", F.col("node")), "roots")
-    turn = 0
-    while not links.isEmpty():
-        turn += 1
-        priority = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("p"), F.col(c).alias("to"))
-        both = links.select("a", "b").union(links.select("b", "a"))
-        ends = both.groupBy("a").agg(F.least(F.min(priority("b")), F.first(priority("a")))["to"]
-                                     .alias("to"))
-        ends = stored(ends, "ends")
-        merged = stored(merged.join(ends.withColumnRenamed("a", "root"), "root", "left")
-                        .select("node", F.coalesce("to", "root").alias("root")), "roots")
-        links = stored(links.join(ends.withColumnRenamed("to", "x"), "a")
-                       .join(ends.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
-                       .where("x != y").select(F.least("x", "y").alias("a"),
-                                               F.greatest("x", "y").alias("b")).distinct(), "links")
-    smallest = merged.groupBy("root").agg(F.min("node").alias("smallest"))
-    return stored(merged.join(smallest, "root").select("node", F.col("smallest").alias("root")),
-                  "components")
-
-
 def shingle_counts(sets: DataFrame) -> np.ndarray:
     """How many shingles of all ``sets`` fall into each of ``CELLS`` cells."""
     def count(batches):
@@ -239,9 +210,13 @@ def prefixes(column: pa.Array, counts: np.ndarray, similarity: float) -> tuple[p
         for keys, left, stops in sides)
 
 
-def missed_links(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """All links (a, b) between nodes of ``apart`` (node, root) that have different roots."""
-    own = stored(sets.join(apart, "node"), "apart-sets")
+def missed_links(work: Workspace, apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links (a, b) between nodes of ``apart`` (node, root) that have different roots.
+
+    Most nodes under a frequent key usually have one root already, the key's main root. Only
+    the other nodes are joined with all, so a large group costs no pairs within itself.
+    """
+    own = work.store(sets.join(apart, "node"), "apart-sets")
     counts = own.sparkSession.sparkContext.broadcast(shingle_counts(own))
     side = "array<struct<key:bigint,rest:int>>"
 
@@ -249,56 +224,77 @@ def missed_links(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     def placed(column: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(prefixes(column, counts.value, similarity), ["smaller", "larger"])
 
-    keyed = stored(own.select("node", "root", F.size("shingles").alias("size"),
-                              placed("shingles").alias("p")), "prefixes")
-    smaller = keyed.select("node", "root", "size", F.explode("p.smaller").alias("at")).select("*", "at.*")
-    larger = keyed.select("node", "root", "size", F.explode("p.larger").alias("at")).select("*", "at.*")
+    placed_sets = work.store(own.select("node", "root", F.size("shingles").alias("size"),
+                                        placed("shingles").alias("p")), "prefixes")
+    members = apart.groupBy("root").count()
+    keyed = placed_sets.join(members, "root").select("node", "root", "size", "count", "p")
+    both = [keyed.select("node", "root", "size", "count", F.explode(f"p.{name}").alias("at"))
+            .select("node", "root", "size", "count", "at.*") for name in ("smaller", "larger")]
+    ends = both[0].select("key", "root", "count").union(both[1].select("key", "root", "count"))
+    split = work.store(ends.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("root", "count").alias("main"))
+        .where("low != high").select("key", "main"), "split-keys")
+    smaller, larger = (work.store(side.join(split, "key").drop("count"), "side") for side in both)
+    alike = F.expr("s.key = l.key AND s.root != l.root AND (s.size < l.size OR s.size = l.size AND s.node < l.node)")
     needed = similarity / (1 + similarity) * (F.col("s.size") + F.col("l.size")) - 1e-6
-    pairs = (smaller.alias("s").join(larger.alias("l"), F.expr(
-        "s.key = l.key AND s.root != l.root AND (s.size < l.size OR s.size = l.size AND s.node < l.node)")
-        & (F.least("s.rest", "l.rest") >= needed))
-        .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")))
-    return stored(verified(stored(pairs.distinct(), "pairs"), sets, similarity), "verified")
+    pairs = [left.alias("s").join(right.alias("l"), alike & (F.least("s.rest", "l.rest") >= needed))
+             .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b"))
+             for left, right in ((smaller.where("root != main"), larger),
+                                 (smaller.where("root = main"), larger.where("root != main")))]
+    pairs = work.store(pairs[0].union(pairs[1]).distinct(), "pairs")
+    return work.store(verified(pairs, sets, similarity), "missed")
+
+
+def regrouped(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, root) after ``links`` joined groups of ``roots``; only the links between groups
+    are worked on. Nodes that were in no group before are added."""
+    old = roots.select("node", "root")
+    ends = [old.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in "ab"]
+    between = (links.join(ends[0], "a", "left").join(ends[1], "b", "left")
+               .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
+    merged = connected_components(between)
+    now = old.join(merged.select(F.col("node").alias("root"), F.col("root").alias("into")), "root", "left")
+    now = now.select("node", F.coalesce("into", "root").alias("root"))
+    return now.union(merged.join(old, "node", "left_anti"))
 
 
 def linked(members: DataFrame, buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, root) of all nodes that have a link, found pass by pass.
+    """(node, root) of all nodes that have a link.
 
-    The first pass compares each bucket's nodes with its smallest one. Later passes take only
-    buckets that still span several components, lead by the node with most links, then by
-    random ones, and skip pairs in one component or compared before. After a pass without new
-    links, all pairs that are left in such buckets are searched for links at once.
+    First each bucket's nodes are compared with its smallest one, then those of buckets that
+    still span several groups with the one that has most links. All pairs that are left in
+    such buckets are then searched for links at once. Tables written on the way are deleted.
     """
-    pairs = stored(members.join(buckets, "bucket").where("node != leader")
-                   .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    compared = pairs
-    links = stored(verified(pairs, sets, similarity), "verified")
-    turn = 0
-    while True:
-        roots = components(links)
-        degree = (links.select(F.col("a").alias("node")).union(links.select("b"))
-                  .groupBy("node").count())
-        rank = F.coalesce("count", F.lit(0)) if turn == 0 else F.xxhash64(F.lit(turn), "node")
-        placed = (members.join(roots, "node", "left").join(degree, "node", "left")
-                  .select("bucket", "node", F.coalesce("root", "node").alias("root"),
-                          rank.alias("rank")))
-        placed = stored(placed, "placed")
-        split = stored(placed.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.max(F.struct("rank", "node", "root")).alias("leader"))
-            .where("low != high").select("bucket", "leader"), "split")
-        pairs = (placed.join(split, "bucket").where("root != leader.root")
-                 .select(F.least("node", "leader.node").alias("a"),
-                         F.greatest("node", "leader.node").alias("b")).distinct())
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        more = stored(verified(pairs, sets, similarity), "verified")
-        if more.isEmpty():
-            if split.isEmpty():
-                return roots
-            apart = placed.join(split, "bucket", "left_semi").select("node", "root").distinct()
-            more = missed_links(apart, sets, similarity)
-            return roots if more.isEmpty() else components(links.union(more))
-        links, compared, turn = links.union(more), compared.union(pairs), turn + 1
+    work = Workspace(members.sparkSession, "links")
+    pairs = work.store(members.join(buckets, "bucket").where("node != leader")
+                       .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    links = work.store(verified(pairs, sets, similarity), "verified")
+    roots = connected_components(links)
+    for leading in (True, False):
+        degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
+        placed = work.store(members.join(roots, "node", "left").join(degree, "node", "left")
+                            .select("bucket", "node", F.coalesce("root", "node").alias("root"),
+                                    F.coalesce("count", F.lit(0)).alias("links")), "placed")
+        split = work.store(placed.groupBy("bucket").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.max_by("node", "links").alias("leader"),
+            F.max_by("root", "links").alias("leader_root"))
+            .where("low != high").select("bucket", "leader", "leader_root"), "split")
+        if split.isEmpty():
+            break
+        if leading:
+            again = (placed.join(split, "bucket").where("root != leader_root")
+                     .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
+            again = work.store(again.distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
+            more = work.store(verified(again, sets, similarity), "verified")
+        else:
+            apart = work.store(placed.join(split, "bucket", "left_semi").select("node", "root").distinct(), "apart")
+            more = missed_links(work, apart, sets, similarity)
+        if not more.isEmpty():
+            roots = work.store(regrouped(roots, more), "roots")
+        links = links.union(more)
+    found = stored(roots, "roots")
+    work.drop()
+    return found
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -337,18 +333,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     source = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
     known = source.where("node IS NOT NULL AND text IS NOT NULL")
     digest = F.unhex(F.sha2("text", 256))
+    work = Workspace(documents.sparkSession, "near-duplicates")
     signed = stored(known.select("node", digest.alias("digest"), banded("text").alias("bands")), "signed")
     texts = stored(signed.groupBy("digest").agg(F.min(F.struct("node", "bands")).alias("t"))
                    .select("digest", "t.*"), "texts")
     placed = texts.select("node", F.explode("bands").alias("bucket"))
-    buckets = stored(placed.groupBy("bucket").agg(F.min("node").alias("leader"),
-                                                  F.max("node").alias("last"))
-                     .where("leader != last").drop("last"), "buckets")
-    members = stored(placed.join(buckets, "bucket", "left_semi"), "members")
-    wanted = stored(members.select("node").distinct(), "wanted")
-    sets = stored(known.join(wanted, "node", "left_semi").distinct()
-                  .select("node", expanded("text").alias("shingles")), "shingle-sets")
+    buckets = work.store(placed.groupBy("bucket").agg(F.min("node").alias("leader"),
+                                                      F.max("node").alias("last"))
+                         .where("leader != last").drop("last"), "buckets")
+    members = work.store(placed.join(buckets, "bucket", "left_semi"), "members")
+    wanted = members.select("node").distinct()
+    sets = work.store(known.join(wanted, "node", "left_semi").distinct()
+                      .select("node", expanded("text").alias("shingles")), "shingle-sets")
     roots = linked(members, buckets, sets, similarity)
+    work.drop()
     copies = texts.select("digest", F.col("node").alias("first"))
     classes = (signed.select("node", "digest").join(copies, "digest")
                .join(roots.withColumnRenamed("node", "first"), "first", "left")
