@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragledger.llm import (archive, audit, chat, decontaminate, language, licenses, manifest, neardup,
-                            quality, repetition, tokens)
+                            quality, repetition, scoring, tokens)
 from fragledger.sources.tables import read_table
 
 # Texts of fewer words, or with more than half of them under repeated 3-word windows, fail.
@@ -138,3 +138,11 @@ def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
     siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def language_model_scores(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How probable every document's text is by a model that learned from four fifths of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1
+    documents = documents.withColumn("held_out", F.coalesce(held, F.lit(False)))
+    return scoring.text_scores(documents, documents.where("NOT held_out"), vocabulary or byte_bpe_file())
