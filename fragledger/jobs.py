@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.operators import components, corrections, lookups, merge, parse, search, stats, views
+from fragledger.operators import components, corrections, lookups, merge, parse, search, stats, teams, views
 from fragledger.plans import ingest
 from fragledger.session import configure, cut_lineage, new_run_dir
 from fragledger.sources import archives, listings, match_logs, vanity
@@ -26,6 +26,9 @@ from fragledger.sources.tables import read_table, table_version
 from fragledger.streaming import maintain
 from fragledger.streaming.store import TableStore
 
+# Ids that a merge sends to every task to pick their documents: 8 MB.
+MOST_BROADCAST_IDS = 1_000_000
+
 _TYPED: dict[tuple, DataFrame] = {}
 
 
@@ -582,6 +585,16 @@ def backfill_log_archives(spark: SparkSession, folder: str, lo: int | None = Non
         "error")
 
 
+def charge_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Kills and losses of each charge's side in the ten seconds after it."""
+    return teams.charge_impact(text_log_events(spark, folder), typed_logs(spark, folder))
+
+
+def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's strength from the results of all decided matches."""
+    return teams.player_ratings(typed_logs(spark, folder))
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of accounts tied together by profile URLs that more than one of them has held."""
     return components.linked_accounts(vanity.read_vanity_urls(spark, folder))
@@ -589,6 +602,20 @@ def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Incremental ---------------------------------------------------------------------------
 
+def _fetches_of(spark: SparkSession, folder: str, counted: DataFrame) -> DataFrame:
+    """All fetches of ids that are not among those ``counted``.
+
+    The new ids are found from the id column alone. Up to ``MOST_BROADCAST_IDS`` of them then
+    pick their documents where these are read, so that no other document is moved; more are
+    joined, within the range of ids that they span.
+    """
+    ids = read_table(spark, folder, "match_logs").select("id").distinct().join(counted, "id", "left_anti")
+    ids = cut_lineage(ids, "new-ids")
+    low, high, n = ids.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
+    fetches = match_logs.read_match_logs(spark, folder).where(F.col("id").between(low, high))
+    return fetches.join(F.broadcast(ids) if n <= MOST_BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def _merge_job(spark: SparkSession, folder: str, name: str, compute, merge_into,
                store: str | None) -> DataFrame:
     """Keep ``name`` in a table store beside the ids of the logs it counts.
@@ -609,7 +636,7 @@ def _merge_job(spark: SparkSession, folder: str, name: str, compute, merge_into,
                            {ids: [table_store.write(ids, number, early.select("id"))]})
         counted = table_store.read(ids, "id bigint")
     if typed is None:
-        fetched = match_logs.read_match_logs(spark, folder).join(counted, "id", "left_anti")
+        fetched = _fetches_of(spark, folder, counted)
         new = parse.type_documents(match_logs.first_fetches(fetched)).drop("json")
         new = cut_lineage(new, f"{name}-new")
     else:
@@ -642,10 +669,10 @@ def merge_map_stats(spark: SparkSession, folder: str, store: str | None = None)
 
 # Continuous maintenance ------------------------------------------------------------------
 
-def _stream_maintain(spark: SparkSession, folder: str, name: str):
+def _stream_maintain(spark: SparkSession, folder: str, name: str, edits: bool = False):
     run = new_run_dir(spark, name)
-    return maintain.maintain_stats(spark, folder, os.path.join(run, "store"),
-                                   os.path.join(run, "checkpoint"), pattern="match_logs.parquet")
+    return maintain.maintain_stats(spark, folder, os.path.join(run, "store"), os.path.join(run, "checkpoint"),
+                                   pattern="match_logs.parquet", edits=edits)
 
 
 def maintain_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -653,6 +680,12 @@ def maintain_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_maintain(spark, folder, "maintain").table("medic_stats")
 
 
+def maintain_stats_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the fetched documents into a fresh store in which a match's newer version replaces
+    the older one; return the stored medic_stats."""
+    return _stream_maintain(spark, folder, "edits", edits=True).table("medic_stats")
+
+
 def stream_map_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_maintain(spark, folder, "map-stream").table("map_stats")
 

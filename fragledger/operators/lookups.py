@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragledger.functions.players import normalize_steam_id
+from fragledger.functions.text import json_object
 from fragledger.operators.parse import ACCEPTED_DOCS_SQL, accepted
 from fragledger.operators.stats import (MAP_STATS_SQL, MEDIC_STATS_CTE, PLAYER_NAMES_CTE,
                                         USER_NAMES_CTE)
@@ -42,8 +44,12 @@ def logs_with_medics(typed: DataFrame, ids: Iterable[str]) -> DataFrame:
     return accepted(typed).where(_all_in("medic_keys", ids)).select("id")
 
 
+# Counters that the typed copy of the archive holds; for others the documents are read.
+TYPED_COUNTERS = ("drops", "ubers", "heal")
+
+
 def _player_entry(json_col: Column, raw_key: Column) -> Column:
-    players = F.try_variant_get(F.try_parse_json(json_col), "$.players", "map<string,variant>")
+    players = F.try_variant_get(json_object(json_col, ("players",)), "$.players", "map<string,variant>")
     return F.element_at(players, raw_key)
 
 
@@ -64,11 +70,15 @@ def player_stat_history(typed: DataFrame, documents: DataFrame, player: str,
                         stat: str = "drops") -> DataFrame:
     """(id, raw_key, value): the player's ``stat`` in each accepted log they played.
 
-    The typed normalized-id lists pick the logs; only those archived documents
-    (``documents``: id, json) are parsed again to read the requested field, so any field
-    of a players entry can be asked for.
+    The typed normalized-id lists pick the logs. Charge counters come from the typed copy;
+    for any other field of a players entry, the chosen logs' archived documents (``documents``:
+    id, json) are parsed again.
     """
     path = _field_path(stat)
+    if stat in TYPED_COUNTERS:
+        own = F.get(F.filter("players", lambda p: p["steam_id"] == player), 0)
+        return (accepted(typed).where(F.array_contains("player_ids", player))
+                .select("id", own["key"].alias("raw_key"), own[stat].alias("value")))
     rows = (accepted(typed)
             .where(F.array_contains("player_ids", player))
             .select("id", F.get(F.filter("players", lambda p: p["steam_id"] == player), 0)["key"]
@@ -84,11 +94,18 @@ def player_stat_history(typed: DataFrame, documents: DataFrame, player: str,
 def logs_with_player_entry(typed: DataFrame, key: str, stats: Mapping[str, int] | None = None,
                            documents: DataFrame | None = None) -> DataFrame:
     """Ids of accepted logs with ``key`` in players whose entry holds each given number.
-    Field tests read the archived documents (``documents``: id, json) of matching logs."""
-    rows = accepted(typed).where(F.exists("players", lambda p: p["key"] == key)).select("id")
+    Tests of other fields than the charge counters read the archived documents (``documents``:
+    id, json) of matching logs."""
+    stats = dict(stats or {})
+    if stats and documents is None:
+        raise ValueError("field tests need the archived documents")
+    typed_stats = {field: stats.pop(field) for field in TYPED_COUNTERS if field in stats}
+
+    def entry_fits(p: Column) -> Column:
+        return reduce(lambda fits, item: fits & (p[item[0]] == F.lit(item[1])), typed_stats.items(), p["key"] == key)
+
+    rows = accepted(typed).where(F.exists("players", entry_fits)).select("id")
     if stats:
-        if documents is None:
-            raise ValueError("field tests need the archived documents")
         rows = _with_documents(rows, documents)
         entry = _player_entry(F.col("json"), F.lit(key))
         for field, value in stats.items():

@@ -5,12 +5,15 @@ Fetched documents arrive as files. Each micro-batch, inside ``foreachBatch``:
 1. keeps one row per id (the earliest fetch) and drops ids already archived;
 2. types and validates the new documents once, storing the typed rows;
 3. appends the new rows to the archive and the refused ones to a quarantine table;
-4. folds the accepted ones into the medic, map and name totals;
+4. adds what the accepted ones change in the medic, map and name totals;
 5. commits all of it in one step, tagged with the streaming batch id.
 
 A batch replayed after a failure finds its batch id already committed and does nothing;
 a batch that failed before its commit rewrites its own uncommitted folders. So a restart
 neither loses nor repeats a batch, however the stream is split.
+
+Totals are stored as changes: a batch writes the sums of its own documents only, and a total is
+the sum of all changes to its key. Every ``MOST_CHANGES`` batches they are added up into one.
 """
 
 from __future__ import annotations
@@ -18,27 +21,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.operators import merge, parse, stats
+from fragledger.operators import parse, stats
 from fragledger.plans import ingest
+from fragledger.schema import MAP_STATS_COLUMNS, MAP_STATS_COUNTERS, MEDIC_STATS_SUMS
 from fragledger.session import cut_lineage
 from fragledger.sources import archives as zips
 from fragledger.sources.listings import listing_errors
-from fragledger.sources.match_logs import first_fetches
+from fragledger.sources.match_logs import first_fetches, latest_fetches
 from fragledger.streaming.store import TableStore
 
 MATCH_LOG_SCHEMA = "id bigint, json string, time timestamp_ntz"
 LISTING_SCHEMA = "response_id bigint, fetched_at timestamp_ntz, body string"
 ARCHIVE_FILE_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
-MEDIC_SCHEMA = ("steam_id string, games bigint, heals bigint, drops bigint, ubers bigint, "
-                "medic_time bigint, dpu double, dps double, dpg double")
-NAMES_SCHEMA = "steam_id string, name string, count bigint, use_time bigint"
+MOST_CHANGES = 16
+# Of each total: how it is computed, its keys, and its sums, the number of matches first.
+TOTALS = {
+    "medic_stats": (stats.medic_stats, ["steam_id"], MEDIC_STATS_SUMS),
+    "map_stats": (stats.map_stats, ["map"], MAP_STATS_COUNTERS),
+    "player_names": (stats.player_names, ["steam_id", "name"], ["count", "use_time"]),
+}
 
 
 class StatsMaintainer:
     """Applies micro-batches of fetched documents to a :class:`TableStore`."""
 
-    APPENDED = ("archive", "rejects", "typed")
-    REPLACED = ("medic_stats", "map_stats", "player_names")
+    APPENDED = ("archive", "rejects", "typed", *(f"{name}_changes" for name in TOTALS))
 
     def __init__(self, spark: SparkSession, store_root: str):
         self.spark = spark
@@ -51,41 +58,80 @@ class StatsMaintainer:
             return
         number = 0 if last is None else last["number"] + 1
         appended = {t: list((last or {}).get("appended", {}).get(t, [])) for t in self.APPENDED}
+        self.fold(batch, number, appended)
+        self.store.commit(number, {}, appended, {"batch_id": batch_id})
 
-        new = first_fetches(batch)
-        archive = self.store.read("archive", MATCH_LOG_SCHEMA)
-        if archive is not None:
-            bounds = batch.agg(F.min("id"), F.max("id")).first()
-            if bounds[0] is not None:
-                # Ids rise with upload time, so the id range of the batch prunes the scan of
-                # the archive to the row groups that can hold a repeat.
-                seen = archive.where(F.col("id").between(bounds[0], bounds[1])).select("id")
-                new = new.join(seen, "id", "left_anti")
+    def within(self, table: str, schema: str | None, batch: DataFrame) -> DataFrame | None:
+        """The rows of ``table`` that can hold an id of the batch. Ids rise with upload time, so
+        the batch's id range prunes the scan to few row groups."""
+        stored = self.store.read(table, schema)
+        low, high = batch.agg(F.min("id"), F.max("id")).first()
+        return None if stored is None or low is None else stored.where(F.col("id").between(low, high))
 
+    def fold(self, batch: DataFrame, number: int, appended: dict[str, list[str]]) -> None:
+        """Write the tables of one batch and note their folders."""
+        new = first_fetches(batch)
+        seen = self.within("archive", MATCH_LOG_SCHEMA, batch)
+        if seen is not None:
+            new = new.join(seen.select("id"), "id", "left_anti")
         appended["archive"].append(self.store.write("archive", number, new))
         archived = self.spark.read.schema(MATCH_LOG_SCHEMA).parquet(appended["archive"][-1])
         appended["typed"].append(
             self.store.write("typed", number, parse.type_documents(archived).drop("json")))
         typed = self.spark.read.parquet(appended["typed"][-1])
         appended["rejects"].append(self.store.write("rejects", number, parse.rejected(typed)))
-
-        tables = {}
-        medic = self.store.read("medic_stats", MEDIC_SCHEMA)
-        names = self.store.read("player_names", NAMES_SCHEMA)
-        maps = self.store.read("map_stats")
-        tables["medic_stats"] = self.store.write(
-            "medic_stats", number,
-            stats.medic_stats(typed) if medic is None else merge.merge_medic_stats(medic, typed))
-        tables["player_names"] = self.store.write(
-            "player_names", number,
-            stats.player_names(typed) if names is None else merge.merge_player_names(names, typed))
-        tables["map_stats"] = self.store.write(
-            "map_stats", number,
-            stats.map_stats(typed) if maps is None else merge.merge_map_stats(maps, typed))
-        self.store.commit(number, tables, appended, {"batch_id": batch_id})
+        self.change_totals(number, appended, typed)
+
+    def change_totals(self, number: int, appended: dict[str, list[str]], new: DataFrame,
+                      old: DataFrame | None = None) -> None:
+        """Write what the typed documents ``new`` add to each total, less those of ``old``."""
+        for name, (compute, keys, sums) in TOTALS.items():
+            change = compute(new).select(*keys, *sums)
+            if old is not None:
+                change = change.union(compute(old).select(*keys, *[-F.col(c) for c in sums]))
+            folders = appended[f"{name}_changes"]
+            if len(folders) >= MOST_CHANGES:
+                change, folders[:] = change.unionByName(self.spark.read.parquet(*folders)), []
+            change = change.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+            folders.append(self.store.write(f"{name}_changes", number, change))
 
     def table(self, name: str) -> DataFrame | None:
-        return self.store.read(name)
+        """A stored table, or a total as the sum of its changes. Keys that no match counts for
+        any more have no row."""
+        if name not in TOTALS:
+            return self.store.read(name)
+        changes = self.store.read(f"{name}_changes")
+        if changes is None:
+            return None
+        _, keys, sums = TOTALS[name]
+        total = changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(sums[0]) > 0)
+        if name == "medic_stats":
+            return stats.with_ratios(total)
+        return total.select(*MAP_STATS_COLUMNS) if name == "map_stats" else total
+
+
+class EditsMaintainer(StatsMaintainer):
+    """Keeps the totals of every match's current version: its latest fetch so far, ties to the
+    greatest json by binary order. A newer version takes the place of the older one, whose part
+    in the totals is subtracted; a refused version counts nowhere."""
+
+    def fold(self, batch: DataFrame, number: int, appended: dict[str, list[str]]) -> None:
+        latest = latest_fetches(batch)
+        version = F.struct("time", "json")
+        known = self.within("typed", None, batch)
+        old = None
+        if known is not None:
+            latest = cut_lineage(latest, "latest")
+            old = (known.join(latest.select("id"), "id", "left_semi").groupBy("id")
+                   .agg(F.max_by(F.struct(*known.columns), version).alias("old")).select("old.*"))
+            old = cut_lineage(old, "current")
+            before = old.select("id", version.alias("before"))
+            latest = (latest.join(before, "id", "left").where(F.col("before").isNull() | (version > F.col("before")))
+                      .drop("before"))
+        appended["typed"].append(self.store.write("typed", number, parse.type_documents(latest)))
+        new = self.spark.read.parquet(appended["typed"][-1])
+        appended["rejects"].append(self.store.write("rejects", number, parse.rejected(new)))
+        self.change_totals(number, appended, new, None if old is None else old.join(new.select("id"), "id", "left_semi"))
 
 
 def append_to_archive(store: TableStore, batch: DataFrame, batch_key: str) -> DataFrame:
@@ -134,9 +180,10 @@ def file_stream(spark: SparkSession, source: str, schema: str, pattern: str | No
 
 def maintain_stats(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                    pattern: str | None = None, max_files_per_trigger: int | None = None,
-                   trigger: str | None = None) -> StatsMaintainer:
-    """Stream landed match-log Parquet files in ``source`` into the store at ``store_root``."""
-    maintainer = StatsMaintainer(spark, store_root)
+                   trigger: str | None = None, edits: bool = False) -> StatsMaintainer:
+    """Stream landed match-log Parquet files in ``source`` into the store at ``store_root``.
+    With ``edits`` the latest version of each match counts, else the first."""
+    maintainer = (EditsMaintainer if edits else StatsMaintainer)(spark, store_root)
     stream = file_stream(spark, source, MATCH_LOG_SCHEMA, pattern, max_files_per_trigger)
     maintainer.query = run_stream(stream, maintainer.apply, checkpoint, trigger)
     return maintainer
