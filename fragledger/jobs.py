@@ -18,7 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fragledger.operators import components, corrections, lookups, merge, parse, search, stats, teams, views
+from fragledger.operators import (activity, components, corrections, lookups, merge, parse, search, squads, stats,
+                                  teams, views)
 from fragledger.plans import ingest
 from fragledger.session import configure, cut_lineage, new_run_dir
 from fragledger.sources import archives, listings, match_logs, vanity
@@ -595,6 +596,16 @@ def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return teams.player_ratings(typed_logs(spark, folder))
 
 
+def regular_squads(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of three or more players who often play on the same side."""
+    return squads.regular_squads(typed_logs(spark, folder))
+
+
+def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's matches as sessions of play without a long break."""
+    return activity.player_sessions(typed_logs(spark, folder))
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of accounts tied together by profile URLs that more than one of them has held."""
     return components.linked_accounts(vanity.read_vanity_urls(spark, folder))
@@ -667,6 +678,20 @@ def merge_map_stats(spark: SparkSession, folder: str, store: str | None = None)
     return _merge_job(spark, folder, "map_stats", stats.map_stats, merge.merge_map_stats, store)
 
 
+def player_retention(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """About how many players of each month still play in each later month. The store keeps a
+    sketch of each month's players, to which new logs are added."""
+    return activity.player_retention(_merge_job(
+        spark, folder, "month_players", activity.month_players, activity.merge_month_players, store))
+
+
+def map_month_quantiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The spread of match length and healing per clean map and month. The store keeps summaries,
+    to which new logs are added."""
+    return activity.map_month_quantiles(_merge_job(
+        spark, folder, "map_month_values", activity.map_month_values, activity.merge_map_month_values, store))
+
+
 # Continuous maintenance ------------------------------------------------------------------
 
 def _stream_maintain(spark: SparkSession, folder: str, name: str, edits: bool = False):

@@ -80,7 +80,7 @@ PLAYERS_TYPE = ("map<string,struct<team:string,drops:variant,ubers:variant,heal:
 # the JVM whole, rather than thousands of small calls from Python.
 
 
-def _int_sql(x: str) -> str:
+def int_sql(x: str) -> str:
     return (f"CASE WHEN schema_of_variant({x}) = 'BIGINT' "
             f"OR schema_of_variant({x}) LIKE 'DECIMAL(%,0)' "
             f"THEN try_variant_get({x}, '$', 'bigint') END")
@@ -100,16 +100,16 @@ _PLAYER_ENTRY_SQL = (
     "named_struct("
     "'klen', octet_length(e.key), 'key', e.key, "
     f"'steam_id', {normalize_steam_id_sql('e.key')}, "
-    f"'drops', {_int_sql('e.value.drops')}, "
-    f"'ubers', {_int_sql('e.value.ubers')}, "
-    f"'heal', {_int_sql('e.value.heal')}, "
+    f"'drops', {int_sql('e.value.drops')}, "
+    f"'ubers', {int_sql('e.value.ubers')}, "
+    f"'heal', {int_sql('e.value.heal')}, "
     f"'n_present', {_present_sql('e.value.drops')} + {_present_sql('e.value.ubers')} "
     f"+ {_present_sql('e.value.heal')}, "
     "'team', e.value.team, "
     "'class_stats', transform(e.value.class_stats, c -> named_struct("
     f"'type', c.type, 'kills', {_capped_sql('c.kills', 3)}, "
     f"'deaths', {_capped_sql('c.deaths', 3)}, 'dmg', {_capped_sql('c.dmg', 5)}, "
-    f"'total_time', {_int_sql('c.total_time')})))")
+    f"'total_time', {int_sql('c.total_time')})))")
 
 PLAYERS_SQL = (f"sort_array(coalesce(transform(map_entries("
                f"try_variant_get(v, '$.players', '{PLAYERS_TYPE}')), e -> {_PLAYER_ENTRY_SQL}), "
@@ -137,7 +137,7 @@ def _class_total_sql(cls: str, field: str) -> str:
 def type_documents(archived: DataFrame) -> DataFrame:
     """Parse ``(id, json, time)`` rows into the typed document table.
 
-    Columns: id, time, json, reason, success, map, clean_map, total_length, ad_scoring,
+    Columns: id, time, json, reason, success, map, clean_map, total_length, date, ad_scoring,
     raw_red_score, raw_blue_score, n_players, n_names, has_rounds, players, names,
     medic_keys, player_ids, player_teams, class_stats, is_stopwatch, winner, winner_corrected, red_score, blue_score,
     red_wins, blue_wins, red_score_corrected, blue_score_corrected, red_wins_corrected,
@@ -158,6 +158,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
     teams_v = F.try_variant_get(v, "$.teams", "variant")
     players_v = F.try_variant_get(v, "$.players", "variant")
     length_v = F.try_variant_get(v, "$.info.total_length", "variant")
+    date_v = F.try_variant_get(v, "$.info.date", "variant")
     red_v = F.try_variant_get(v, "$.teams.Red.score", "variant")
     blue_v = F.try_variant_get(v, "$.teams.Blue.score", "variant")
     has_rounds = F.try_variant_get(v, "$.rounds", "variant").isNotNull()
@@ -171,6 +172,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
         _text(F.try_variant_get(v, "$.success", "variant")).alias("success"),
         _text(F.try_variant_get(v, "$.info.map", "variant")).alias("map"),
         _int_value(length_v).alias("total_length"),
+        _int_value(date_v).alias("date"),
         _text(F.try_variant_get(v, "$.info.AD_scoring", "variant")).alias("ad_scoring"),
         _int_value(red_v).alias("raw_red_score"),
         _int_value(blue_v).alias("raw_blue_score"),
@@ -219,7 +221,7 @@ def type_documents(archived: DataFrame) -> DataFrame:
     stage5 = stage4.select(
         "id", "time", "json", reason.alias("reason"),
         "success", "map", clean_map_name("map").alias("clean_map"), "total_length",
-        "ad_scoring", "raw_red_score", "raw_blue_score", "n_players", "n_names", "has_rounds",
+        "date", "ad_scoring", "raw_red_score", "raw_blue_score", "n_players", "n_names", "has_rounds",
         F.expr("transform(_players, p -> named_struct('klen', p.klen, 'key', p.key, "
                "'steam_id', p.steam_id, 'drops', p.drops, 'ubers', p.ubers, 'heal', p.heal))")
         .alias("players"),
