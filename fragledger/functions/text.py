@@ -29,6 +29,13 @@ def json_object(body, fields: tuple[str, ...] = ()):
             F.when(picked["_corrupt"].isNull(), F.from_json(F.to_json(picked), "variant", _JSON_LIMITS)))
     return F.when(looks_like_object, whole)
 
+
+def json_fields(body: Column, schema: str) -> Column:
+    """The named fields of a JSON object text of any size, as a struct; fields are NULL if another
+    type is found or the text is no object."""
+    return F.from_json(body, schema, _JSON_LIMITS)
+
+
 WORD = r"[\p{L}\p{N}]+"
 
 

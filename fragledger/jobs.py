@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragledger.operators import (activity, components, corrections, lookups, merge, parse, search, squads, stats,
-                                  teams, views)
+                                  teams, unfold, views)
 from fragledger.plans import ingest
-from fragledger.session import configure, cut_lineage, new_run_dir
+from fragledger.session import Workspace, configure, cut_lineage, new_run_dir
 from fragledger.sources import archives, listings, match_logs, vanity
 from fragledger.sources.tables import read_table, table_version
-from fragledger.streaming import maintain
+from fragledger.streaming import maintain, overdue
 from fragledger.streaming.store import TableStore
 
 # Ids that a merge sends to every task to pick their documents: 8 MB.
@@ -91,6 +91,18 @@ def last_archived_id(spark: SparkSession, folder: str) -> DataFrame:
     return match_logs.last_archived_id(read_table(spark, folder, "match_logs").select("id"))
 
 
+def match_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write the archive as linked tables (matches, players, rounds, round_events and chat, each a
+    folder of ``store`` or of a fresh one) and return the player table. Documents are parsed once."""
+    store = store or new_run_dir(spark, "match-tables")
+    work = Workspace(spark, "unfolded")
+    logs = work.store(unfold.unfolded(typed_logs(spark, folder), _archive(spark, folder)), "logs")
+    written = {name: store_table(spark, name, table, os.path.join(store, name))
+               for name, table in unfold.match_tables(logs).items()}
+    work.drop()
+    return written["players"]
+
+
 # Per-match views -----------------------------------------------------------------------
 
 def log_medic_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -737,6 +749,14 @@ def stream_extract_archives(spark: SparkSession, folder: str) -> DataFrame:
     return extractor.result()
 
 
+def stream_overdue_text_logs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archived matches whose text log did not land within a day, from the streams of fetched
+    documents and landed zips. What the streams have read is kept under ``root`` (or a fresh folder)."""
+    watch = overdue.watch_text_logs(spark, folder, root or new_run_dir(spark, "overdue"),
+                                    "match_logs.parquet", "log_archives.parquet")
+    return watch.report()
+
+
 def refresh_views(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the derived tables from stored totals: display names first, then the
     leaderboard, medic names and global totals, committed together."""

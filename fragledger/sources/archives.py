@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from fragledger.schema import SHARD_LEAF, SHARD_PARENT
 
@@ -94,6 +95,16 @@ def list_log_archives(archives: DataFrame) -> DataFrame:
     return src.mapInArrow(_list_members, LISTING_SCHEMA)
 
 
+@F.arrow_udf(BooleanType())
+def holds_text_log(log_id: pa.Array, content: pa.Array) -> pa.Array:
+    """Whether the zip ``content`` is readable and has the text log of ``log_id`` in it."""
+    found = []
+    for own, data in zip(log_id, content):
+        members, error = _members(data.as_py())
+        found.append(error is None and f"log_{own.as_py()}.log" in (name for name, _ in members))
+    return pa.array(found, pa.bool_())
+
+
 def text_log_events(members: DataFrame) -> DataFrame:
     """(path, id, line, at, event, detail): every line of the extracted text logs, numbered from
     1. Lines that are no event have their whole text as ``detail``, and neither time nor event.
