@@ -87,6 +87,89 @@ NAMES = {
     "osl-3.0": (r"open software licen[sc]e", "open software"),
     "openrail": (r"(?:bigscience )?(?:open)?rail[- ](?:m )?licen[sc]e", "rail"),
 }
+# Sentences of the licenses' own texts and of the headers that they ask for, by label. Each stands
+# for its license without naming it, or names its version elsewhere than the name does.
+NOTICES = (
+    ("apache-2.0", r"you may not use this file except in compliance with the license\. you may obtain a copy", "except in compliance"),
+    ("apache-2.0", r"unless required by applicable law or agreed to in writing, software distributed under the license", "required by applicable law"),
+    ("apache-2.0", r"terms and conditions for use, reproduction,? and distribution", "terms and conditions for use"),
+    ("apache-1.1", r"this product includes software developed by the apache software foundation", "apache software foundation"),
+    ("mit", r"to deal in the software without restriction, including without limitation the rights to use", "to deal in the software"),
+    ("mit", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions", "this permission notice"),
+    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided", "with or without fee"),
+    ("0bsd", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\. the software", "with or without fee"),
+    ("bsd", r"redistribution and use in source and binary forms,? with or without modification", "source and binary forms"),
+    ("bsd", r"redistributions of source code must retain the above copyright notice", "redistributions of source"),
+    ("bsd", r"redistributions in binary form must reproduce the above copyright notice", "redistributions in binary"),
+    ("bsd-3-clause", r"neither the name of [^.;]{1,200} may be used to endorse or promote products derived from this software", "to endorse or promote"),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display", "advertising materials"),
+    ("gpl-2.0", r"general public license as published by the free software foundation[;,] (?:either )?version 2", "as published by"),
+    ("gpl-3.0", r"general public license as published by the free software foundation[;,] (?:either )?version 3", "as published by"),
+    ("lgpl-2.0", r"library general public license as published by the free software foundation[;,] (?:either )?version 2", "as published by"),
+    ("lgpl-2.1", r"lesser general public license as published by the free software foundation[;,] (?:either )?version 2\.1", "as published by"),
+    ("lgpl-3.0", r"lesser general public license as published by the free software foundation[;,] (?:either )?version 3", "as published by"),
+    ("agpl-3.0", r"affero general public license as published by the free software foundation[;,] (?:either )?version 3", "as published by"),
+    ("gpl-2.0", r"general public license version 2, june 1991", "june 1991"),
+    ("gpl-3.0", r"general public license version 3, 29 june 2007", "29 june 2007"),
+    ("agpl-3.0", r"affero general public license version 3, 19 november 2007", "19 november 2007"),
+    ("lgpl-2.1", r"lesser general public license version 2\.1, february 1999", "february 1999"),
+    ("gfdl", r"permission is granted to copy, distribute and/or modify this document under the terms", "modify this document"),
+    ("mpl-2.0", r"this source code form is subject to the terms of the mozilla public license, v\. 2\.0", "source code form"),
+    ("mpl-1.1", r"the contents of this file are subject to the mozilla public license version 1\.1", "contents of this file"),
+    ("epl-1.0", r"this program and the accompanying materials are made available under the terms of the eclipse public license v1\.0", "accompanying materials"),
+    ("epl-2.0", r"this program and the accompanying materials are made available under the terms of the eclipse public license (?:v\. ?)?2\.0", "accompanying materials"),
+    ("cddl-1.0", r"the contents of this file are subject to the terms of the common development and distribution license", "contents of this file"),
+    ("bsl-1.0", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "person or organization"),
+    ("zlib", r"in no event will the authors be held liable for any damages arising from the use of this software", "authors be held liable"),
+    ("zlib", r"altered source versions must be plainly marked as such", "plainly marked"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
+    ("wtfpl", r"you just do what the fuck you want to", "do what the fuck"),
+    ("postgresql", r"permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee", "without fee"),
+    ("openssl", r"this product includes software developed by the openssl project", "openssl project"),
+    ("php-3.01", r"this product includes php software, freely available", "includes php"),
+    ("ncsa", r"to deal with the software without restriction, including without limitation", "to deal with the software"),
+    ("artistic-2.0", r"everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed\. preamble this license establishes", "license establishes"),
+    ("ofl-1.1", r"this font software is licensed under the sil open font license", "font software"),
+    ("ofl-1.1", r"the font software may be sold as part of a larger software package|reserved font name", "font software|reserved font"),
+    ("ms-pl", r"if you use the software, you accept this license\. if you do not accept the license, do not use the software", "you accept this license"),
+    ("busl-1.1", r"the licensor hereby grants you the right to copy, modify, create derivative works, redistribute, and make non-production use", "non-production use"),
+    ("elastic-2.0", r"you may not provide the software to third parties as a hosted or managed service", "hosted or managed service"),
+    ("sspl-1.0", r"if you make the functionality of the program or a modified version available to third parties as a service", "functionality of the program"),
+    ("cc0-1.0", r"has waived all copyright and related or neighboring rights", "neighboring rights"),
+)
+# Addresses at which licenses are published.
+ADDRESSES = (
+    ("apache-1.1", r"apache\.org/licenses/license-1\.1", "apache.org/licenses"),
+    ("apache-2.0", r"apache\.org/licenses/license-2\.0", "apache.org/licenses"),
+    ("gpl-2.0", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0", "gnu.org/licenses"),
+    ("gpl-3.0", r"gnu\.org/licenses/gpl-3\.0", "gnu.org/licenses"),
+    ("lgpl-2.1", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1", "gnu.org/licenses"),
+    ("lgpl-3.0", r"gnu\.org/licenses/lgpl-3\.0", "gnu.org/licenses"),
+    ("agpl-3.0", r"gnu\.org/licenses/agpl-3\.0", "gnu.org/licenses"),
+    ("gfdl", r"gnu\.org/licenses/fdl", "gnu.org/licenses"),
+    ("mpl-1.1", r"mozilla\.org/mpl/(?:mpl-)?1\.1", "mozilla.org/mpl"),
+    ("mpl-2.0", r"mozilla\.org/(?:en-us/)?mpl/2\.0", "mozilla.org"),
+    ("epl-1.0", r"eclipse\.org/legal/epl-v10", "eclipse.org/legal"),
+    ("epl-2.0", r"eclipse\.org/legal/epl-(?:v20|2\.0)", "eclipse.org/legal"),
+    ("edl-1.0", r"eclipse\.org/org/documents/edl-v10", "eclipse.org/org"),
+    ("bsl-1.0", r"boost\.org/license_1_0", "boost.org/license"),
+    ("ofl-1.1", r"scripts\.sil\.org/ofl|openfontlicense\.org", "sil.org/ofl|openfontlicense"),
+    ("cc0-1.0", r"creativecommons\.org/publicdomain/zero/1\.0", "publicdomain/zero"),
+    ("public-domain", r"creativecommons\.org/publicdomain/mark/1\.0", "publicdomain/mark"),
+    ("odbl-1.0", r"opendatacommons\.org/licenses/odbl", "opendatacommons.org"),
+    ("odc-by-1.0", r"opendatacommons\.org/licenses/by", "opendatacommons.org"),
+    ("pddl-1.0", r"opendatacommons\.org/licenses/pddl", "opendatacommons.org"),
+    ("php-3.01", r"php\.net/license/3_01", "php.net/license"),
+    ("elastic-2.0", r"elastic\.co/licensing/elastic-license", "elastic.co/licensing"),
+    ("busl-1.1", r"mariadb\.com/bsl11", "mariadb.com/bsl"),
+    ("wtfpl", r"wtfpl\.net", "wtfpl.net"),
+    ("mulan-psl-2.0", r"license\.coscl\.org\.cn/mulanpsl2", "coscl.org.cn"),
+    ("mit", r"opensource\.org/licenses?/mit", "opensource.org/license"),
+    ("isc", r"opensource\.org/licenses?/isc", "opensource.org/license"),
+    ("bsd-2-clause", r"opensource\.org/licenses?/bsd-2-clause", "opensource.org/license"),
+    ("bsd-3-clause", r"opensource\.org/licenses?/bsd-3-clause", "opensource.org/license"),
+    ("artistic-2.0", r"opensource\.org/licenses?/artistic-2\.0", "opensource.org/license"),
+)
 # Creative Commons licenses by their parts; each comes in the versions below.
 COMMONS = {
     "by": r"by|attribution", "by-sa": r"by[- ]sa|attribution[- ]share ?alike",
@@ -148,8 +231,8 @@ def rule(label: str, expression: str, keywords: tuple[str, ...], priority: int,
 
 
 def signature_rules() -> list[Rule]:
-    """All rules by priority: identifier tags, grants ("licensed under ..."), bare names,
-    then statements."""
+    """All rules by priority: identifier tags, then grants ("licensed under ..."), license texts and
+    addresses, then bare names, then statements."""
     names = [(label, name, tuple(words.split("|"))) for label, (name, words) in NAMES.items()]
     for part, name in COMMONS.items():
         any_version = rf"(?:cc|creative commons)[- ](?:{name})"
@@ -166,6 +249,7 @@ def signature_rules() -> list[Rule]:
         rules += [rule(label, tag, ("spdx-license-identifier",), 0, 1.0),
                   rule(label, rf"{grant}(?:{name})", words, 1, 0.95),
                   rule(label, name, words, 2, 0.8)]
+    rules += [rule(label, text, tuple(words.split("|")), 1, 0.95) for label, text, words in (*NOTICES, *ADDRESSES)]
     rules += [rule(label, name, tuple(words.split("|")), 3, 0.5)
               for label, (name, words) in STATEMENTS.items()]
     return sorted(rules, key=lambda r: r.priority)
