@@ -161,3 +161,19 @@ def test_merge_jobs_rerun_changes_nothing(spark):
     assert _as_set(jobs.merge_player_names(spark, folder, names_store),
                    ["steam_id", "name"]) == _as_set(jobs.player_names(spark, folder),
                                                     ["steam_id", "name"])
+
+
+@pytest.fixture(scope="module")
+def tables_of_many_files(spark, tmp_path_factory):
+    """The tables of ``odd`` that streams read, each a folder of three files."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in ("match_logs", "listings", "log_archives"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["maintain_stats", "stream_pending_ids", "stream_extract_archives",
+                                 "stream_overdue_text_logs"])
+def test_streams_read_tables_of_many_files(spark, tables_of_many_files, job):
+    rows = getattr(jobs, job)(spark, tables_of_many_files)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, getattr(jobs, job)(spark, data_dir("odd")).collect())) != []
