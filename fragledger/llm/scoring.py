@@ -4,7 +4,8 @@ A text is a row of words, each spelled by its byte-level BPE ids, and one end. E
 looks back at those before it: its id has a learned query, theirs have keys and values, and a
 learned factor for their distance says how much each counts. The sum of values goes with the last
 two ids through one hidden layer to a softmax over the most frequent ids; the others share one
-outcome, and split it by their counts. The model is trained in numpy on a sample of texts.
+outcome, and split it by their counts. The model begins with excerpts of some texts; then every
+task learns from all of its texts, and the tasks' models are averaged.
 
 A word can also be drawn whole: the model mixes its spelling with the word's share of the whole
 corpus, for which all training texts are counted. Frequent words are looked up in a table that
@@ -16,6 +17,7 @@ looked back at, so each id is scored once, with at least ``WINDOW - STEP`` ids b
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -46,8 +48,10 @@ END_WORD = np.uint64(0)
 SCORED = "n_tokens long, known long, base double, rare array<struct<word:long,times:int>>, score double"
 SCORED_ARROW = pa.struct([("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("rare", pa.list_(
     pa.struct([("word", pa.int64()), ("times", pa.int32())]))), ("score", pa.float64())])
-SAMPLE_TEXTS, SAMPLE_WORDS = 1500, 600  # training texts of the attention model, and words of each
+SAMPLE_TEXTS, SAMPLE_WORDS = 1500, 600  # texts that the attention model begins with, and words of each
 WINDOWS_AT_ONCE = 256
+LEARNED_AT_ONCE, LATER_RATE = 512, 0.002  # windows of a step over all texts, and its rate
+AVERAGED_BY = 16  # tasks that add up the models of all others
 
 
 class Speller:
@@ -237,18 +241,39 @@ class Attention:
     def fit(self, ids: np.ndarray, ends: np.ndarray, steps: int = 500, batch: int = 128,
             rate: float = 0.02, seed: int = 5) -> "Attention":
         """Learn from texts by Adam with a falling rate."""
-        random, windows = np.random.default_rng(seed), Windows(ids, ends)
-        tables = [self.query, self.key, self.value, self.last, self.before, self.near, self.group, self.member]
-        means, squares = [np.zeros_like(t) for t in tables], [np.zeros_like(t) for t in tables]
+        random, windows, learner = np.random.default_rng(seed), Windows(ids, ends), Learner(self)
         for step in range(steps if len(windows) else 0):
-            inputs, targets, places = windows[random.integers(0, len(windows), batch)]
-            now = rate * (1 - step / steps)
-            for table, mean, square, slope in zip(tables, means, squares, self.slopes(inputs, targets, places >= 0)):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope ** 2 - square)
-                table -= now * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-8)
+            learner.step(windows[random.integers(0, len(windows), batch)], rate * (1 - step / steps))
         return self
 
+    def tables(self) -> list[np.ndarray]:
+        return [self.query, self.key, self.value, self.last, self.before, self.near, self.group, self.member]
+
+
+class Learner:
+    """Steps of Adam that change a model in place."""
+
+    def __init__(self, model: Attention):
+        self.model, self.steps = model, 0
+        self.means, self.squares = ([np.zeros_like(t) for t in model.tables()] for _ in range(2))
+
+    def step(self, windows: tuple[np.ndarray, np.ndarray, np.ndarray], rate: float) -> None:
+        inputs, targets, places = windows
+        self.steps += 1
+        slopes = self.model.slopes(inputs, targets, places >= 0)
+        for table, mean, square, slope in zip(self.model.tables(), self.means, self.squares, slopes):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope ** 2 - square)
+            table -= rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)
+
+    def learn(self, ids: np.ndarray, ends: np.ndarray, rate: float = LATER_RATE) -> None:
+        """Learn once from every id of some texts, in mixed order."""
+        windows = Windows(ids, ends)
+        order = np.random.default_rng(len(ids)).permutation(len(windows))
+        for i in range(0, len(order), LEARNED_AT_ONCE):
+            chosen = order[i:i + LEARNED_AT_ONCE]
+            self.step(windows[chosen], rate * len(chosen) / LEARNED_AT_ONCE)
+
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """(words, starts, ends, first): hashes and spans of the words of lower-cased texts."""
@@ -307,6 +332,22 @@ class Model:
         outcomes[to], extra[to] = self.outcome[ids], self.share[ids]
         return outcomes, extra, begins, ends
 
+    def learned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(ids, tables): the attention model after all texts of a task, its tables in one row and
+        times the number of ids that it has learned from."""
+        learner, learned = Learner(copy.deepcopy(self.attention)), 0
+        for batch in batches:
+            for data, offsets in pieces(batch.column(0), 1 << 23):
+                data = LOWER[data]
+                words, starts, stops, first = words_of(data, offsets)
+                found, at, which = np.unique(words, return_index=True, return_inverse=True)
+                read = lambda new: [data[a:b].tobytes().decode() for a, b in zip(starts[at[new]], stops[at[new]])]
+                outcomes, _, _, ends = self.sequences(found, read, which, first)
+                learner.learn(outcomes, ends)
+                learned += len(outcomes)
+        if learned:
+            yield weighted(learned, learned * np.concatenate([t.ravel() for t in learner.model.tables()], dtype=float))
+
     def score(self, column: pa.Array) -> pa.Array:
         """What ``SCORED`` names, for each text."""
         parts = []
@@ -347,6 +388,57 @@ class Model:
         return pa.concat_arrays(parts) if parts else pa.array([], SCORED_ARROW)
 
 
+def weighted(ids: int, tables: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([ids]), pa.array([tables.tobytes()], pa.binary())], ["ids", "tables"])
+
+
+def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the sums of a task's rows of ``Model.learned``."""
+    ids, tables = 0, 0
+    for batch in batches:
+        for n, row in zip(batch["ids"], batch["tables"]):
+            ids, tables = ids + n.as_py(), tables + np.frombuffer(row.as_py())
+    if ids:
+        yield weighted(ids, tables)
+
+
+def learn_from_all(model: Model, documents: DataFrame, text: str) -> None:
+    """Every text of ``documents`` goes once into the attention model: each task goes on from the
+    same model with its own texts, and the results are averaged by the ids behind them."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    learned = documents.select(text).mapInArrow(lambda batches: shared.value.learned(batches), "ids long, tables binary")
+    rows = learned.repartition(AVERAGED_BY).mapInArrow(added_up, "ids long, tables binary").collect()
+    if rows:
+        mean = sum(np.frombuffer(r["tables"]) for r in rows) / sum(r["ids"] for r in rows)
+        tables = model.attention.tables()
+        for table, part in zip(tables, np.split(mean, np.cumsum([t.size for t in tables])[:-1])):
+            table[...] = part.reshape(table.shape)
+
+
+def id_counts(documents: DataFrame, speller: Speller, text: str) -> np.ndarray:
+    """How often the words of all texts have each id."""
+    shared = documents.sparkSession.sparkContext.broadcast(speller)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller, total = shared.value, np.zeros(len(shared.value.ranks), np.int64)
+        for batch in batches:
+            for data, offsets in pieces(batch.column(0)):
+                data = LOWER[data]
+                words, starts, stops, _ = words_of(data, offsets)
+                found, at, times = np.unique(words, return_index=True, return_counts=True)
+                ids, begins, sizes = speller.look_up(
+                    found, lambda new: [data[a:b].tobytes().decode() for a, b in zip(starts[at[new]], stops[at[new]])])
+                inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                total += np.bincount(ids[np.repeat(begins, sizes) + inside], np.repeat(times, sizes), len(total)).astype(np.int64)
+        own = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], ["id", "n"])
+
+    rows = documents.select(text).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(speller.ranks), np.int64)
+    total[rows["id"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
 def excerpts(column: pa.Array) -> pa.Array:
     """A run of up to ``SAMPLE_WORDS`` lower-cased words from anywhere in each text, and whether
     it reaches the text's end."""
@@ -383,8 +475,9 @@ def frequent_from(counts: DataFrame) -> int:
 def train(documents: DataFrame, counts: DataFrame, vocabulary: str, text: str = "text") -> Model:
     """A model of the texts in ``documents``, whose words ``counts`` (word, n) has counted.
 
-    The attention model learns from excerpts of about ``SAMPLE_TEXTS`` texts, drawn by hash from
-    all of them. ``vocabulary`` is the path of a ``.tiktoken`` rank file.
+    The attention model begins with excerpts of about ``SAMPLE_TEXTS`` texts, drawn by hash from
+    all of them, and then learns from every text. ``vocabulary`` is the path of a ``.tiktoken``
+    rank file.
     """
     bounded_batches(documents.sparkSession)
     frequent = counts.where("word != 0").where(step(F.col("n")) >= frequent_from(counts)).select("word", "n").toArrow()
@@ -406,7 +499,7 @@ def train(documents: DataFrame, counts: DataFrame, vocabulary: str, text: str =
         ids.append(np.append(own, -1) if row["whole"] else own)
         ends.append(ends[-1] + len(ids[-1]))
     ids = np.concatenate(ids)
-    seen = np.bincount(ids[ids >= 0], minlength=len(speller.ranks))
+    seen = id_counts(documents, speller, text)
     own = np.argsort(-seen, kind="stable")[:OTHER]
     outcome = np.full(len(seen) + 1, OTHER, np.int16)
     outcome[own], outcome[-1] = np.arange(len(own)), END
@@ -414,9 +507,13 @@ def train(documents: DataFrame, counts: DataFrame, vocabulary: str, text: str =
     share[own] = 0
     share = np.log(share / share.sum(), out=np.zeros(len(share)), where=share > 0)
     sample = outcome[ids].astype(np.int64)
-    attention = Attention.begin(np.bincount(sample, minlength=OUTPUTS)).fit(sample, np.array(ends))
-    return Model(speller, attention, outcome, share.astype(np.float32),
-                 np.append(END_WORD, words[order]), np.append(texts, frequent["n"].to_numpy()[order]), total)
+    counted = np.bincount(outcome[:-1], seen, OUTPUTS)
+    counted[END] = texts
+    attention = Attention.begin(counted).fit(sample, np.array(ends))
+    model = Model(speller, attention, outcome, share.astype(np.float32),
+                  np.append(END_WORD, words[order]), np.append(texts, frequent["n"].to_numpy()[order]), total)
+    learn_from_all(model, documents, text)
+    return model
 
 
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:

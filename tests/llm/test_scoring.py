@@ -1,5 +1,6 @@
 """Log-probabilities of texts against plain counts, and the attention model against plain loops."""
 
+import copy
 import math
 import os
 import random
@@ -97,3 +98,19 @@ def test_empty_tables(spark):
     row = scoring.text_scores(some, empty, jobs.byte_bpe_file()).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0)
     assert abs(row["base_score"]) < 1e-9 and row["score"] < 0
+
+
+def test_model_learns_from_texts_outside_the_first_excerpts(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "SAMPLE_TEXTS", 0)
+    texts = spark.createDataFrame(
+        [(i, "morning sunshine over quiet mountains " * 40) for i in range(400)], "doc_id long, text string")
+    started = []
+    learn = scoring.learn_from_all
+    monkeypatch.setattr(scoring, "learn_from_all", lambda model, *rest: (
+        started.append(copy.deepcopy(model)), learn(model, *rest)))
+    model = scoring.train(texts, scoring.word_counts(texts), jobs.byte_bpe_file())
+    ids, ends = model.speller.spell("morning sunshine over quiet mountains".split())
+    assert (model.outcome[ids] < scoring.OTHER).all()
+    row, ends = model.outcome[ids].astype(int), np.array([0, len(ids)])
+    before, after = (m.attention.log_probabilities(row, ends).sum() for m in (started[0], model))
+    assert after > before + 0.1

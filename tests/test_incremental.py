@@ -172,8 +172,9 @@ def tables_of_many_files(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["maintain_stats", "stream_player_names", "stream_map_stats", "maintain_stats_after_edits", "stream_pending_ids", "stream_extract_archives",
-                                 "stream_overdue_text_logs"])
+@pytest.mark.parametrize("job", [
+    "maintain_stats", "maintain_stats_after_edits", "stream_map_stats", "stream_player_names",
+    "stream_pending_ids", "stream_extract_archives", "stream_overdue_text_logs"])
 def test_streams_read_tables_of_many_files(spark, tables_of_many_files, job):
     rows = getattr(jobs, job)(spark, tables_of_many_files)
     assert sorted(map(str, rows.collect())) == sorted(map(str, getattr(jobs, job)(spark, data_dir("odd")).collect())) != []
