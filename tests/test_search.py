@@ -78,3 +78,14 @@ def test_batch_similarity_threshold_edge(spark):
                                      "search_id bigint, text string")
     got = {(r.search_id, r.steam_id) for r in search.batch_similar_names(searches, names).collect()}
     assert got == {(1, "a")}
+
+
+@pytest.mark.parametrize("answer", [search.batch_similar_names])
+def test_batch_searches_do_not_move_pairs(spark, answer):
+    # Made-up names, each of which fits both searches.
+    names = spark.createDataFrame([(f"[U:1:{i}]", f"zenith {i}", 1) for i in range(20)],
+                                  "steam_id string, name string, count bigint")
+    searches = spark.createDataFrame([(1, "zenith"), (2, "zenith"), (3, None)], "search_id bigint, text string")
+    found = answer(searches, names)
+    assert found.count() == 40
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
