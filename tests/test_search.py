@@ -80,7 +80,7 @@ def test_batch_similarity_threshold_edge(spark):
     assert got == {(1, "a")}
 
 
-@pytest.mark.parametrize("answer", [search.batch_similar_names])
+@pytest.mark.parametrize("answer", [search.batch_name_search, search.batch_similar_names])
 def test_batch_searches_do_not_move_pairs(spark, answer):
     # Made-up names, each of which fits both searches.
     names = spark.createDataFrame([(f"[U:1:{i}]", f"zenith {i}", 1) for i in range(20)],
