@@ -53,9 +53,18 @@ def unusable(typed: DataFrame) -> DataFrame:
     return typed.select("id", reason.alias("reason")).where("reason IS NOT NULL")
 
 
+def first_usable(fetches: DataFrame) -> DataFrame:
+    """(id, json, time) of each id's first usable document among ``fetches``; ids without one are left out.
+
+    A filter on typed columns would be moved below the typing step and repeat its work for every use
+    of a value, so unusable documents are passed over while the first one is chosen.
+    """
+    usable = F.when(F.expr("reason IS NULL AND NOT success <=> 'false'"), F.struct("time", "json"))
+    return (type_documents(fetches).groupBy("id").agg(F.min(usable).alias("f")).where("f IS NOT NULL")
+            .select("id", "f.json", "f.time"))
+
+
 def repairs(typed: DataFrame, logs: DataFrame) -> DataFrame:
     """Typed documents, with their JSON, that can replace unusable ones of the archive: each
     one's first usable fetch among ``logs``."""
-    fetched = type_documents(logs.join(unusable(typed), "id", "left_semi"))
-    usable = fetched.where("reason IS NULL AND NOT success <=> 'false'").select("id", "json", "time")
-    return cut_lineage(type_documents(first_fetches(usable)), "repairs")
+    return cut_lineage(type_documents(first_usable(logs.join(unusable(typed), "id", "left_semi"))), "repairs")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fragledger import jobs
 from fragledger.functions.text import json_object
-from fragledger.operators.corrections import same_json
+from fragledger.operators.corrections import first_usable, same_json
 from fragledger.streaming.store import TableStore
 from tests.conftest import data_dir
 from tests.model import (CLASSES, Archive, carried_charge, clean_map, field, is_int, normalize, parse,
@@ -81,6 +81,16 @@ def test_repair_archive(case, scratch_dir):
     assert got == totals
 
 
+def test_first_usable_fetch_is_found_without_typing_documents_again(spark):
+    start = datetime.datetime(2026, 1, 5)
+    rows = [(1, "<html>", start), (1, '{"success":true,"n":2}', start + datetime.timedelta(hours=2)),
+            (1, '{"success":true,"n":1}', start + datetime.timedelta(hours=1)), (2, '{"success":false}', start)]
+    found = first_usable(spark.createDataFrame(rows, "id long, json string, time timestamp_ntz"))
+    assert [tuple(r) for r in found.collect()] == [(1, rows[2][1], rows[2][2])]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "variant" in line]
+
+
 def test_player_class_stats(case):
     spark, folder, _, model = case
     want = defaultdict(lambda: [set(), 0, 0, 0, 0])
