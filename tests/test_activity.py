@@ -10,7 +10,7 @@ import pytest
 
 from fragledger import jobs
 from fragledger.operators import activity, parse, squads
-from fragledger.session import cut_lineage
+from fragledger.session import Workspace, cut_lineage
 from tests.conftest import data_dir
 from tests.model import normalize
 
@@ -80,6 +80,22 @@ def test_a_large_squad_is_one_row(spark):
     assert squads.regular_squads(typed(spark, logs[:9])).count() == 0
 
 
+def test_rows_of_growing_squads_hold_no_texts(spark, monkeypatch):
+    stored, store = [], Workspace.store
+
+    def noted(self, df, name):
+        stored.append((name, df.schema.simpleString()))
+        return store(self, df, name)
+
+    monkeypatch.setattr(Workspace, "store", noted)
+    a, b, c, d = (f"[U:1:{n}]" for n in range(4))
+    logs = [(datetime.datetime(2026, 1, 1), 0, 0, side, []) for side in [[a, b, c, d]] * 10 + [[c, b, a]] * 2]
+    found = squads.regular_squads(typed(spark, logs)).collect()
+    assert sorted(tuple(r) for r in found) == [([a, b, c], 12), ([a, b, c, d], 10)]
+    turns = [schema for name, schema in stored if name in ("grown", "tried", "squads")]
+    assert len(turns) > 3 and not [schema for schema in turns if "string" in schema]
+
+
 def test_returning_players_are_within_two_percent(spark):
     rng, active = random.Random(5), defaultdict(set)
     logs = []
