@@ -83,6 +83,7 @@ def test_repair_archive(case, scratch_dir):
 
 def test_first_usable_fetch_is_found_without_typing_documents_again(spark):
     start = datetime.datetime(2026, 1, 5)
+    # Fetches made up for the test, the first one deliberately no JSON.
     rows = [(1, "<html>", start), (1, '{"success":true,"n":2}', start + datetime.timedelta(hours=2)),
             (1, '{"success":true,"n":1}', start + datetime.timedelta(hours=1)), (2, '{"success":false}', start)]
     found = first_usable(spark.createDataFrame(rows, "id long, json string, time timestamp_ntz"))
