@@ -219,3 +219,9 @@ def test_odd_shapes_degrade_per_element(spark):
     assert {n.key: n.name for n in row.names} == {"a": None, "b": "5", "c": '{"x":1}'}
     assert row.winner == "Blue"
     assert row.n_players == 3
+
+
+def test_checks_of_shape_copy_no_document(spark):
+    logs = spark.createDataFrame([], "id long, json string, time timestamp_ntz")
+    plan = parse.type_documents(logs)._jdf.queryExecution().analyzed().toString()
+    assert "try_variant_get" in plan and "MapType(StringType,VariantType" not in plan
