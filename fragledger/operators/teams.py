@@ -71,11 +71,12 @@ def player_ratings(typed: DataFrame, tolerance: float = 0.004, most_turns: int =
     gives the odds of the result. All s together minimise the sum of ln(1 + exp(losing - winning
     side)) over the matches plus half the sum of s²; the rating is 1500 + 400 s / ln 10.
 
-    Each turn moves along two directions, the slope scaled by its curvature and the last move,
-    to the lowest point of the plane they span, as conjugate gradients do. A turn is two grouped
-    sums over the table of who played which match; only six numbers reach the driver. The half
-    square of s makes the length of the slope a bound for the error of every s, so the search
-    stops once it is below ``tolerance``.
+    Each turn moves along two directions, the slope scaled by a bound of its curvature and the last
+    move, to the lowest point of the plane they span, as conjugate gradients do. A turn is two grouped
+    sums over who played which match. That is stored twice, by match and by player, each with the
+    state of its side, so only the sums are shuffled; numbers stand for players, and six sums reach
+    the driver. The half square of s makes the length of the slope a bound for the error of every s,
+    so the search stops once it is below ``tolerance``.
     """
     spark = typed.sparkSession
     work = Workspace(spark, "ratings")
@@ -86,21 +87,29 @@ def player_ratings(typed: DataFrame, tolerance: float = 0.004, most_turns: int =
         F.transform("blue", lambda p: F.struct(p.alias("steam_id"), (-sign).alias("won"))))).alias("p"))
         .select("id", "p.*"), "played")
     counts = work.store(played.groupBy("steam_id").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum((F.col("won") > 0).cast("bigint")).alias("wins")), "counts")
+        F.count(F.lit(1)).alias("matches"), F.sum((F.col("won") > 0).cast("bigint")).alias("wins"))
+        .withColumn("player", F.monotonically_increasing_id()), "counts")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    careers = work.store_by(played.join(counts, "steam_id").select("player", "id", "won").repartition(parts, "player"),
+                            "careers", "player", order="id")
+    sides = work.store_by(careers.repartition(parts, "id").groupBy("id").agg(
+        F.collect_list(F.struct("player", "won")).alias("played")), "sides", "id")
     # Of players: strength s and last move q. Of matches: the lead of the winners in s and in q.
-    players = counts.select("steam_id", F.lit(0.0).alias("s"), F.lit(0.0).alias("q"))
-    matches = played.select("id").distinct().select("id", F.lit(0.0).alias("lead"), F.lit(0.0).alias("moved"))
+    players = work.store_by(counts.select("player", "matches", F.lit(0.0).alias("s"), F.lit(0.0).alias("q"))
+                            .repartition(parts, "player"), "players", "player")
+    matches = sides.select("id", F.lit(0.0).alias("lead"), F.lit(0.0).alias("moved"))
     missed = 1 / (1 + F.exp("lead"))  # the chance that was given to the losers
+    short = lambda x: x.cast("float").cast("double")  # half of its bytes are zeros, which shuffles compress
     for _ in range(most_turns):
-        slopes = (played.join(matches.select("id", missed.alias("missed")), "id").groupBy("steam_id").agg(
-            F.sum(-F.col("won") * F.col("missed")).alias("slope"),
-            F.sum(F.col("missed") * (1 - F.col("missed"))).alias("curve")))
-        now = work.store(players.join(slopes, "steam_id").select(
-            "steam_id", "s", "q", (F.col("slope") + F.col("s")).alias("slope"),
-            (-(F.col("slope") + F.col("s")) / (1 + F.col("curve"))).alias("d")), "players")
-        ahead = played.join(now.select("steam_id", "d"), "steam_id").groupBy("id").agg(
+        slopes = (sides.join(matches, "id").select(short(missed).alias("missed"), F.inline("played"))
+                  .groupBy("player").agg(F.sum(-F.col("won") * F.col("missed")).alias("slope")))
+        slope = F.col("slope") + F.col("s")
+        now = work.store_by(players.join(slopes, "player").select(
+            "player", "matches", "s", "q", slope.alias("slope"), short(-slope / (1 + F.col("matches") / 4)).alias("d")),
+            "players", "player")
+        ahead = careers.join(now.select("player", "d").hint("shuffle_hash"), "player").groupBy("id").agg(
             F.sum(F.col("won") * F.col("d")).alias("step"))
-        then = work.store(matches.join(ahead, "id"), "matches")
+        then = work.store_by(matches.join(ahead, "id"), "matches", "id")
         by_player = now.agg(*[F.sum(F.expr(e)) for e in ("slope * slope", "slope * d", "slope * q", "d * d", "d * q", "q * q")]).first()
         if by_player[0] is None or math.sqrt(by_player[0]) < tolerance:
             break
@@ -109,12 +118,12 @@ def player_ratings(typed: DataFrame, tolerance: float = 0.004, most_turns: int =
         dd, dq, qq = (a + b for a, b in zip(by_player[3:], by_match))
         a, b = np.linalg.lstsq([[dd, dq], [dq, qq]], [-by_player[1], -by_player[2]], rcond=None)[0].tolist()
         moved = a * F.col("d") + b * F.col("q")
-        players = now.select("steam_id", (F.col("s") + moved).alias("s"), moved.alias("q"))
+        players = now.select("player", "matches", (F.col("s") + moved).alias("s"), moved.alias("q"))
         moved = a * F.col("step") + b * F.col("moved")
         matches = then.select("id", (F.col("lead") + moved).alias("lead"), moved.alias("moved"))
     else:
         raise RuntimeError(f"no ratings within {tolerance} after {most_turns} turns")
-    found = work.store(counts.join(now.select("steam_id", "s"), "steam_id").select(
+    found = work.store(counts.join(now.select("player", "s"), "player").select(
         "steam_id", "matches", "wins", (1500 + 400 / math.log(10) * F.col("s")).alias("rating")), "ratings")
     work.drop(but=[found])
     return found

@@ -7,9 +7,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fragledger.operators import lookups, parse, teams
-from fragledger.session import cut_lineage
+from fragledger.session import Workspace, cut_lineage
 from tests.model import normalize
 
 START = datetime.datetime(2026, 1, 5, 18, 0, 0)
@@ -103,3 +104,15 @@ def test_lookups_read_documents_with_very_long_texts(spark):
         for asked, ids in ((value, [1]), (value + 1, [])):
             found = lookups.logs_with_player_entry(logs, "[U:1:5]", {field: asked}, documents)
             assert [r["id"] for r in found.collect()] == ids
+
+
+def test_tables_stored_by_a_key_are_joined_and_summed_where_they_are(spark):
+    work = Workspace(spark, "by-key")
+    rows = spark.range(100).select("id", (F.col("id") % 7).alias("player"))
+    stored = work.store_by(rows, "rows", "player", order="id")
+    players = work.store_by(rows.groupBy("player").count(), "players", "player")
+    summed = stored.join(players.hint("merge"), "player").groupBy("player").agg(F.sum("count").alias("n"))
+    assert "Exchange" not in summed._jdf.queryExecution().executedPlan().toString()
+    assert {r["player"]: r["n"] for r in summed.collect()} == {p: len(range(p, 100, 7)) ** 2 for p in range(7)}
+    assert not spark.catalog.listTables()
+    work.drop()
